@@ -57,15 +57,19 @@ def daily_active_users(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per day: HyperLogLog++ estimates of distinct users and sessions, exact events.
+def approx_daily_active_users(silver: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per day: HyperLogLog estimates of distinct users and sessions, exact events.
 
     Sketches merge without a shuffle of the values themselves, so the cost does
     not grow with the number of distinct users; repeats never change a sketch.
     """
+
+    def sketch(c: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
+
     return silver.groupBy("event_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-        F.approx_count_distinct("user_session", rsd).alias("approx_sessions"),
+        sketch("user_id").alias("approx_users"),
+        sketch("user_session").alias("approx_sessions"),
         F.count(F.lit(1)).alias("events"),
     )
 

@@ -39,15 +39,18 @@ def row_counts(tables: Mapping[str, DataFrame], min_rows: int = 1) -> DataFrame:
     )
 
 
+def compare_columns(columns: Sequence[str], expected: Sequence[str] = RAW_COLUMNS) -> tuple[list[str], list[str]]:
+    """Expected names absent from ``columns`` and names not expected, both sorted; case-sensitive."""
+    return sorted(set(expected) - set(columns)), sorted(set(columns) - set(expected))
+
+
 def schema_check(spark: SparkSession, tables: Mapping[str, DataFrame], expected: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Compare column names with the expected ones, case-sensitively; only missing names fail."""
     exp = sorted(expected)
     rows = []
     for name, df in tables.items():
-        actual = sorted(df.columns)
-        missing = sorted(set(exp) - set(actual))
-        extra = sorted(set(actual) - set(exp))
-        rows.append((name, exp, actual, missing, extra, not missing))
+        missing, extra = compare_columns(df.columns, expected)
+        rows.append((name, exp, sorted(df.columns), missing, extra, not missing))
     schema = "table_name string, expected array<string>, actual array<string>, missing array<string>, extra array<string>, passed boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -110,19 +113,33 @@ def _pct(n, rows):
     return F.when(rows > 0, F.round(F.lit(100.0) * n / rows, 2)).otherwise(F.lit(0.0))
 
 
-def profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+
+
+def approx_distinct(col: str, dtype: T.DataType, lg_k: int = 12):
+    """HyperLogLog estimate of distinct non-NULL values (DataSketches, ~1.6% error at lg_k 12).
+
+    The sketch is one compact binary buffer per group that merges across
+    tasks, so it stays cheap for many columns and very large tables.
+    """
+    c = F.col(col) if isinstance(dtype, SKETCH_TYPES) else F.col(col).cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
+
+
+def profile(df: DataFrame, lg_k: int = 12) -> DataFrame:
     """Per column: type, NULL count and shares, approximate distinct values; plus table size.
 
-    One scan; distinct counts use HyperLogLog++ with relative error ``rsd``.
+    One scan for every column.
     """
     cols = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+        aggs.append(approx_distinct(c, types[c], lg_k).alias(f"_d{i}"))
     wide = df.agg(*aggs)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    stack = ", ".join(f"'{c}', '{types[c]}', _n{i}, _d{i}" for i, c in enumerate(cols))
+    names = {c: t.simpleString() for c, t in types.items()}
+    stack = ", ".join(f"'{c}', '{names[c]}', _n{i}, _d{i}" for i, c in enumerate(cols))
     long = wide.select(
         F.expr(f"stack({len(cols)}, {stack}) as (column_name, data_type, null_count, approx_distinct)"),
         F.col("_rows").alias("row_count"),
@@ -138,7 +155,7 @@ def profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def profile_sampled(df: DataFrame, threshold: int = 2_000_000, fraction: float = 0.05, seed: int = 42, rsd: float = 0.02) -> DataFrame:
+def profile_sampled(df: DataFrame, threshold: int = 2_000_000, fraction: float = 0.05, seed: int = 42, lg_k: int = 12) -> DataFrame:
     """Profile, from a row sample when the table has more than ``threshold`` rows.
 
     NULL counts from the sample are scaled up by ``1 / fraction`` (truncated and
@@ -148,8 +165,8 @@ def profile_sampled(df: DataFrame, threshold: int = 2_000_000, fraction: float =
     """
     rows = df.count()
     if rows <= threshold:
-        return profile(df, rsd).withColumn("sampled", F.lit(False)).withColumn("sample_rows", F.col("row_count"))
-    sample = profile(df.sample(fraction=fraction, seed=seed), rsd)
+        return profile(df, lg_k).withColumn("sampled", F.lit(False)).withColumn("sample_rows", F.col("row_count"))
+    sample = profile(df.sample(fraction=fraction, seed=seed), lg_k)
     scaled = F.least(F.floor(F.col("null_count") / F.lit(fraction)), F.lit(rows)).cast("bigint")
     null_pct = F.round(F.lit(100.0) * F.col("null_count") / F.lit(rows), 2)
     return (

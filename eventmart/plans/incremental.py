@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, history
-from eventmart.operators.quality import schema_check
+from eventmart.operators.quality import compare_columns
 from eventmart.sources.files import read_table, write_table
 
 
 def land(spark: SparkSession, lines: DataFrame, bronze_path: str, load_date: dt.date | str) -> None:
     """Append a delivery to bronze under its load date; reloading a date replaces only that date."""
-    check = schema_check(spark, {"delivery": lines}).first()
-    if not check.passed:
-        raise ValueError(f"delivery lacks columns {check.missing}")
+    missing, _ = compare_columns(lines.columns)
+    if missing:
+        raise ValueError(f"delivery lacks columns {missing}")
     write_table(cleaning.stamp_ingestion(lines, load_date), bronze_path, ["ingestion_date"], replace="partitions")
 
 

@@ -97,24 +97,39 @@ def fact_rows(silver: DataFrame, versions: DataFrame, strategy: str = "auto") ->
     )
 
 
-def _checks_rows(df: DataFrame) -> list[tuple[str, str, int, bool]]:
-    return [(r.check_name, r.subject, int(r.observed), bool(r.passed)) for r in df.collect()]
-
-
-def _row_count_check(df: DataFrame) -> tuple[str, str, int, bool]:
-    n = df.count()
-    return ("row_count", "*", n, n >= 1)
-
-
-def _not_null_checks(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str, int, bool]]:
-    res = quality.not_null(df, cols).collect()
-    return [("not_null", r.column_name, int(r.null_count), bool(r.passed)) for r in res]
-
-
-def _pk_check(df: DataFrame, key: str) -> tuple[str, str, int, bool]:
-    r = quality.primary_key(df, key).first()
-    observed = int(r.total) - int(r.distinct) + int(r.nulls)
-    return ("primary_key", key, observed, observed == 0)
+Check = tuple[str, str, int, bool]
+
+
+def _table_checks(df: DataFrame, not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None) -> list[Check]:
+    """A stage's gates from one aggregation: row count, NULL counts, key check, coverage."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)]
+    if key:
+        aggs += [F.count_distinct(F.struct(key)).alias("k_distinct"), F.count_if(F.col(key).isNull()).alias("k_null")]
+    if unmatched:
+        aggs.append(F.count_if(F.col(unmatched).isNull()).alias("unmatched"))
+    r = df.agg(*aggs).first()
+    checks: list[Check] = [("row_count", "*", int(r.n), r.n >= 1)]
+    checks += [("not_null", c, int(r[f"null_{i}"]), r[f"null_{i}"] == 0) for i, c in enumerate(not_null)]
+    if key:
+        observed = int(r.n) - int(r.k_distinct) + int(r.k_null)
+        checks.append(("primary_key", key, observed, observed == 0))
+    if unmatched:
+        # Facts without a version are reported, never a failure.
+        checks.append(("coverage", unmatched, int(r.unmatched), True))
+    return checks
+
+
+def _profile_checks(profile_rows, not_null: Sequence[str]) -> list[Check]:
+    """Row-count and NULL gates read off a collected column profile (no extra scan)."""
+    by_col = {r.column_name: r for r in profile_rows}
+    n = int(profile_rows[0].row_count) if profile_rows else 0
+    checks: list[Check] = [("row_count", "*", n, n >= 1)]
+    for c in not_null:
+        if c not in by_col:
+            raise ValueError(f"column not in table: {c}")
+        checks.append(("not_null", c, int(by_col[c].null_count), by_col[c].null_count == 0))
+    return checks
 
 
 class Warehouse:
@@ -127,13 +142,17 @@ class Warehouse:
         self.run_id = run_id or uuid.uuid4().hex[:12]
 
     # -- bookkeeping -------------------------------------------------------
-    def save_report(self, stage: str, checks: Sequence[tuple[str, str, int, bool]]) -> DataFrame:
+    def save_report(self, stage: str, checks: Sequence[Check]) -> DataFrame:
         report = quality.stage_report(self.spark, stage, checks)
         report.coalesce(1).write.mode("overwrite").json(self.layout.report(stage))
         return report
 
-    def save_profile(self, stage: str, df: DataFrame) -> None:
-        quality.profile(df).coalesce(1).write.mode("overwrite").json(self.layout.profile(stage))
+    def save_profile(self, stage: str, df: DataFrame) -> list:
+        """Profile ``df`` in one scan, save it, and return the collected rows."""
+        prof = quality.profile(df)
+        rows = prof.collect()
+        self.spark.createDataFrame(rows, prof.schema).coalesce(1).write.mode("overwrite").json(self.layout.profile(stage))
+        return rows
 
     def record(self, stage: str, start: dt.datetime, status: str, rows: int, error: str | None) -> None:
         end = dt.datetime.now(dt.timezone.utc)
@@ -154,40 +173,32 @@ class Warehouse:
         return read_table(self.spark, self.layout.table(name))
 
     # -- generic staged stage ---------------------------------------------
-    def _staged(
-        self,
-        name: str,
-        df: DataFrame,
-        gates: Callable[[DataFrame], list[tuple[str, str, int, bool]]],
-        profile: bool = False,
-    ) -> StageOutcome:
+    def _staged(self, name: str, df: DataFrame, gates: Callable[[DataFrame], list[Check]]) -> StageOutcome:
+        """Write ``df`` to staging, gate the staged copy, save the report, publish on success."""
         parts = PARTITIONS.get(name, [])
         staging = self.layout.staging(name, self.run_id)
         write_table(df, staging, parts)
         staged = read_table(self.spark, staging)
         checks = gates(staged)
         report = self.save_report(name, checks)
-        if profile:
-            self.save_profile(name, staged)
         passed = all(c[3] for c in checks)
         if passed:
             write_table(staged, self.layout.table(name), parts)
-        rows = next(c[2] for c in checks if c[0] == "row_count")
-        return StageOutcome(name, rows, passed, report)
+        return StageOutcome(name, checks[0][2], passed, report)
 
     # -- stages ------------------------------------------------------------
     def bronze(self, raw: DataFrame) -> StageOutcome:
         """Check names and rows of the delivery, then land it under the load date."""
-        check = quality.schema_check(self.spark, {"bronze": raw}).first()
-        checks = [("schema", "*", len(check.missing), bool(check.passed))]
-        if check.passed:
-            checks.append(_row_count_check(raw))
+        missing, _ = quality.compare_columns(raw.columns)
+        if missing:
+            checks: list[Check] = [("schema", "*", len(missing), False), ("row_count", "*", 0, False)]
         else:
-            checks.append(("row_count", "*", 0, False))
+            prof = self.save_profile("bronze", raw)
+            n = int(prof[0].row_count) if prof else 0
+            checks = [("schema", "*", 0, True), ("row_count", "*", n, n >= 1)]
         report = self.save_report("bronze", checks)
         passed = all(c[3] for c in checks)
         if passed:
-            self.save_profile("bronze", raw)
             landed = cleaning.stamp_ingestion(raw, self.load_date)
             write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions")
         return StageOutcome("bronze", checks[1][2], passed, report)
@@ -195,34 +206,26 @@ class Warehouse:
     def silver(self) -> StageOutcome:
         df = cleaning.clean_events(self.read("bronze"))
         return self._staged(
-            "silver", df,
-            lambda t: [_row_count_check(t), *_not_null_checks(t, cleaning.REQUIRED)],
-            profile=True,
+            "silver", df, lambda t: _profile_checks(self.save_profile("silver", t), cleaning.REQUIRED)
         )
 
     def dim_users(self) -> StageOutcome:
         df = dimensions.first_seen(self.read("silver"))
-        return self._staged("dim_users", df, lambda t: [_row_count_check(t), _pk_check(t, "user_id")])
+        return self._staged("dim_users", df, lambda t: _table_checks(t, key="user_id"))
 
     def dim_categories(self) -> StageOutcome:
         df = dimensions.category_dimension(self.read("silver"))
-        return self._staged("dim_categories", df, lambda t: [_row_count_check(t), _pk_check(t, "category_id")])
+        return self._staged("dim_categories", df, lambda t: _table_checks(t, key="category_id"))
 
     def dim_products_scd2(self) -> StageOutcome:
         df = history.scd2(self.read("silver"))
-        return self._staged("dim_products_scd2", df, lambda t: [_row_count_check(t), _pk_check(t, "product_sk")])
+        return self._staged("dim_products_scd2", df, lambda t: _table_checks(t, key="product_sk"))
 
     def fact_events(self) -> StageOutcome:
         df = fact_rows(self.read("silver"), self.read("dim_products_scd2"))
 
-        def gates(t: DataFrame) -> list[tuple[str, str, int, bool]]:
-            r = t.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("product_sk").isNull()).alias("u")).first()
-            return [
-                ("row_count", "*", int(r.n), r.n >= 1),
-                *_not_null_checks(t, ["event_id", "user_id", "event_time"]),
-                # Facts without a version are reported, never a failure.
-                ("coverage", "product_sk", int(r.u), True),
-            ]
+        def gates(t: DataFrame) -> list[Check]:
+            return _table_checks(t, ["event_id", "user_id", "event_time"], unmatched="product_sk")
 
         return self._staged("fact_events", df, gates)
 
@@ -237,7 +240,7 @@ class Warehouse:
             raise
         if not out.passed:
             self.record(name, start, "failed", 0, f"quality gate failed for {name}")
-            raise quality.GateFailure(name)
+            raise quality.GateFailure(name, out.rows)
         self.record(name, start, "success", out.rows, None)
         return out
 
@@ -264,18 +267,12 @@ class Warehouse:
             try:
                 out = self.run_stage(name, raw)
                 rows.append((name, out.rows, True))
-            except quality.GateFailure:
-                rows.append((name, self._last_rows(name), False))
+            except quality.GateFailure as failure:
+                rows.append((name, failure.args[1] if len(failure.args) > 1 else 0, False))
                 if stop_on_failure:
                     break
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
-    def _last_rows(self, name: str) -> int:
-        # The failing stage's row count comes from its saved report.
-        rep = self.spark.read.json(self.layout.report(name))
-        r = rep.where((F.col("check_name") == "row_count")).select("observed").first()
-        return int(r.observed) if r else 0
-
     def reports(self, stages: Sequence[str] = STAGES) -> DataFrame:
         """The saved check reports of ``stages``, one row per check."""
         out = None
