@@ -32,13 +32,20 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Text to a timestamp; a missing zone means UTC, whatever the session zone."""
+    """Text to a timestamp; a missing zone means UTC, whatever the session zone.
+
+    One regular expression checks the shape; the zone suffix is then rewritten
+    with plain string functions into an explicit offset for ``try_cast``.
+    """
     t = _col(text)
-    zone = F.regexp_extract(t, _INSTANT, 3)
-    offset = F.when((zone == "") | (zone == " UTC") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(
-        F.regexp_extract(t, _INSTANT, 1), F.lit("T"), F.regexp_extract(t, _INSTANT, 2), offset
+    n = F.length(t)
+    body = (
+        F.when(t.endswith(" UTC"), F.substring(t, F.lit(1), n - 4))
+        .when(t.endswith("Z"), F.substring(t, F.lit(1), n - 1))
+        .otherwise(t)
     )
+    has_offset = F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":")
+    canonical = F.when(has_offset, t).otherwise(F.concat(body, F.lit("+00:00")))
     return F.when(t.rlike(_INSTANT), canonical.try_cast("timestamp"))
 
 

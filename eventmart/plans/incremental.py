@@ -28,7 +28,7 @@ def land(spark: SparkSession, lines: DataFrame, bronze_path: str, load_date: dt.
     missing, _ = compare_columns(lines.columns)
     if missing:
         raise ValueError(f"delivery lacks columns {missing}")
-    write_table(cleaning.stamp_ingestion(lines, load_date), bronze_path, ["ingestion_date"], replace="partitions")
+    write_table(cleaning.stamp_ingestion(lines, load_date), bronze_path, ["ingestion_date"], replace="partitions", cluster=False)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:

@@ -13,9 +13,27 @@ from eventmart.session import use_utc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table of a delivery folder."""
+    """The named table of a delivery folder, spread over at least the default parallelism.
+
+    A delivery written as one large file with one row group scans as a single
+    task, which would run all row-wise typing on one core. Such an input is
+    spread round-robin first; an input of many files already scans in
+    parallel and is read as it is.
+    """
     use_utc(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return balanced(df)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than the default parallelism."""
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is.
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def silver(spark: SparkSession, folder: str, name: str = "raw_events") -> DataFrame:

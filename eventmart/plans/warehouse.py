@@ -200,7 +200,7 @@ class Warehouse:
         passed = all(c[3] for c in checks)
         if passed:
             landed = cleaning.stamp_ingestion(raw, self.load_date)
-            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions")
+            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions", cluster=False)
         return StageOutcome("bronze", checks[1][2], passed, report)
 
     def silver(self) -> StageOutcome:

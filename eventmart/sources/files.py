@@ -41,18 +41,23 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     replace: str = "all",
+    cluster: bool = True,
 ) -> None:
     """Write ``df`` as ZSTD Parquet.
 
     ``replace='all'`` replaces the whole table; ``replace='partitions'`` replaces
     only the partition values present in ``df`` and keeps the others, which is
-    how a reload of one date leaves the other dates untouched.
+    how a reload of one date leaves the other dates untouched. ``cluster=False``
+    suits a write whose partition column is constant (one load date): rows are
+    then spread evenly instead of gathered by value.
     """
     writer_df = df
-    if partition_by:
+    if partition_by and cluster:
         # One shuffle clusters rows by partition value so that files are few
         # and large; AQE splits a hot partition value across several tasks.
         writer_df = df.hint("rebalance", *partition_by)
+    elif partition_by:
+        writer_df = df.hint("rebalance")
     writer = writer_df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
