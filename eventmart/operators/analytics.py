@@ -349,3 +349,32 @@ def user_dimension_drift(published: DataFrame, merged: DataFrame) -> DataFrame:
         .where(F.col("_differs") == 1)
         .select("user_id", "published_ts", "published_date", "merged_ts", "merged_date", "published_rows")
     )
+
+
+def user_activity(silver: DataFrame, as_of=None) -> DataFrame:
+    """Per user: recency, frequency and purchase value, the usual inputs to buyer segments.
+
+    ``recency_days`` counts whole days from the user's last event to ``as_of``
+    (by default the last event instant in the data, found by one aggregate).
+    Users are reduced in one partially combined aggregation, so a very active
+    user costs one partial row per task.
+    """
+    if as_of is None:
+        as_of = silver.agg(F.max("event_time")).first()[0]
+    end = F.lit(as_of).cast("timestamp")
+    buy = F.col("event_type") == "purchase"
+    per_user = silver.groupBy("user_id").agg(
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("event_date").alias("active_days"),
+        F.count_distinct("user_session").alias("sessions"),
+        F.count_if(buy).alias("purchases"),
+        F.sum(F.when(buy, F.col("price").cast("decimal(20,4)"))).alias("_value"),
+    )
+    return per_user.select(
+        "user_id", "first_event", "last_event",
+        F.floor((F.unix_seconds(end) - F.unix_seconds("last_event")) / 86400).cast("bigint").alias("recency_days"),
+        "events", "active_days", "sessions", "purchases",
+        F.coalesce(F.col("_value"), F.lit(0)).cast("double").alias("purchase_value"),
+    )

@@ -1,11 +1,10 @@
-"""Neighbour lookups along an ordered key that stay parallel when one key is hot.
+"""Running aggregates along an ordered key that stay parallel when one key is hot.
 
 A window partitioned by the key alone sends every row of a key to one task,
-and AQE cannot split a window partition. These helpers partition the window by
-(key, time bucket) instead and carry the boundary value across buckets with a
-small per-(key, bucket) summary, which is itself ordered per key. The summary
-has one row per key and bucket, so it stays small when a key holds a large
-share of the rows.
+and AQE cannot split a window partition. Here the window is partitioned by
+(key, time bucket) instead, and each bucket's offset comes from a small
+per-(key, bucket) summary, itself ordered per key. The summary has one row per
+key and bucket, so it stays small when a key holds a large share of the rows.
 
 The ordering column must be unique within a key.
 """
@@ -24,60 +23,6 @@ def _bucket(order: str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(order))
 
 
-def with_previous(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    values: Sequence[str],
-    out: str,
-    unit: str = "day",
-) -> DataFrame:
-    """Add ``out``: a struct of ``values`` from the previous row of the same key, NULL for the first."""
-    keys = list(keys)
-    d = df.withColumn(_B, _bucket(order, unit))
-    inside = Window.partitionBy(*keys, _B).orderBy(order)
-    d = d.withColumn("_in", F.lag(F.struct(*values)).over(inside))
-    summary = (
-        df.withColumn(_B, _bucket(order, unit))
-        .groupBy(*keys, _B)
-        .agg(F.max_by(F.struct(*values), F.col(order)).alias("_last"))
-    )
-    across = Window.partitionBy(*keys).orderBy(_B)
-    summary = summary.select(*keys, _B, F.lag("_last").over(across).alias("_carry"))
-    return (
-        d.join(summary, [*keys, _B])
-        .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_in", "_carry", _B)
-    )
-
-
-def with_next(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    out: str,
-    unit: str = "day",
-) -> DataFrame:
-    """Add ``out``: ``value`` of the next row of the same key, NULL for the last."""
-    keys = list(keys)
-    d = df.withColumn(_B, _bucket(order, unit))
-    inside = Window.partitionBy(*keys, _B).orderBy(order)
-    d = d.withColumn("_in", F.lead(F.struct(F.col(value).alias("v"))).over(inside))
-    summary = (
-        df.withColumn(_B, _bucket(order, unit))
-        .groupBy(*keys, _B)
-        .agg(F.min_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("_first"))
-    )
-    across = Window.partitionBy(*keys).orderBy(_B)
-    summary = summary.select(*keys, _B, F.lead("_first").over(across).alias("_carry"))
-    return (
-        d.join(summary, [*keys, _B])
-        .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")).getField("v"))
-        .drop("_in", "_carry", _B)
-    )
-
-
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],

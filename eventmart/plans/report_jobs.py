@@ -135,6 +135,11 @@ def user_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.user_dimension_drift(published, merged)
 
 
+def user_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: first and last event, recency in days, events, active days, sessions, purchases, value."""
+    return analytics.user_activity(tables.silver(spark, folder))
+
+
 _S = f"({SILVER_SQL})"
 
 DAILY_FUNNEL_SQL = f"""
@@ -284,3 +289,13 @@ SELECT n.*, 'new' FROM new n
 WHERE NOT EXISTS (SELECT 1 FROM pub p WHERE p.category_id IS NOT DISTINCT FROM n.category_id
                                          AND p.category_code IS NOT DISTINCT FROM n.category_code)
 """
+
+USER_ACTIVITY_SEGMENTS_SQL = f"""
+WITH s AS {_S}
+SELECT user_id, min(event_time) AS first_event, max(event_time) AS last_event,
+       CAST(floor((epoch((SELECT max(event_time) FROM s)) - epoch(max(event_time))) / 86400) AS BIGINT) AS recency_days,
+       count(*) AS events, count(DISTINCT event_date) AS active_days, count(DISTINCT user_session) AS sessions,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(CAST(sum(CAST(price AS DECIMAL(20, 4))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
+FROM s GROUP BY user_id
+"""

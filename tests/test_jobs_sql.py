@@ -40,6 +40,7 @@ CASES = [
     (report_jobs.merge_dim_categories, report_jobs.MERGE_DIM_CATEGORIES_SQL),
     (merge_jobs.incremental_bronze_append, merge_jobs.INCREMENTAL_BRONZE_APPEND_SQL),
     (merge_jobs.merge_late_silver, merge_jobs.MERGE_LATE_SILVER_SQL),
+    (report_jobs.user_activity_segments, report_jobs.USER_ACTIVITY_SEGMENTS_SQL),
 ]
 
 
