@@ -28,7 +28,7 @@ def land(spark: SparkSession, lines: DataFrame, bronze_path: str, load_date: dt.
     missing, _ = compare_columns(lines.columns)
     if missing:
         raise ValueError(f"delivery lacks columns {missing}")
-    write_table(cleaning.stamp_ingestion(lines, load_date), bronze_path, ["ingestion_date"], replace="partitions", cluster=False)
+    write_table(cleaning.stamp_ingestion(lines, load_date), bronze_path, ["ingestion_date"], replace="partitions", cluster="evenly")
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -62,7 +62,7 @@ def merge_silver(spark: SparkSession, silver_path: str, lines: DataFrame, stagin
     merged = silver.join(gained, "event_date", "left_semi").unionByName(fresh)
     write_table(merged, f"{staging_path}/dates", ["event_date"])
     staged = read_table(spark, f"{staging_path}/dates", silver.schema).select(*silver.columns)
-    write_table(staged, silver_path, ["event_date"], replace="partitions")
+    write_table(staged, silver_path, ["event_date"], replace="partitions", cluster="as_is")
     return fresh
 
 

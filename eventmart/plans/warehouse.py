@@ -183,7 +183,7 @@ class Warehouse:
         report = self.save_report(name, checks)
         passed = all(c[3] for c in checks)
         if passed:
-            write_table(staged, self.layout.table(name), parts)
+            write_table(staged, self.layout.table(name), parts, cluster="as_is")
         return StageOutcome(name, checks[0][2], passed, report)
 
     # -- stages ------------------------------------------------------------
@@ -200,7 +200,7 @@ class Warehouse:
         passed = all(c[3] for c in checks)
         if passed:
             landed = cleaning.stamp_ingestion(raw, self.load_date)
-            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions", cluster=False)
+            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions", cluster="evenly")
         return StageOutcome("bronze", checks[1][2], passed, report)
 
     def silver(self) -> StageOutcome:

@@ -41,22 +41,24 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     replace: str = "all",
-    cluster: bool = True,
+    cluster: str = "by_value",
 ) -> None:
     """Write ``df`` as ZSTD Parquet.
 
     ``replace='all'`` replaces the whole table; ``replace='partitions'`` replaces
     only the partition values present in ``df`` and keeps the others, which is
-    how a reload of one date leaves the other dates untouched. ``cluster=False``
-    suits a write whose partition column is constant (one load date): rows are
-    then spread evenly instead of gathered by value.
+    how a reload of one date leaves the other dates untouched.
+
+    ``cluster`` decides the shuffle before a partitioned write: ``'by_value'``
+    gathers rows by partition value so files are few and large (AQE splits a
+    hot value over several tasks); ``'evenly'`` suits a constant partition
+    value such as one load date; ``'as_is'`` writes without a shuffle, for
+    input that is already clustered, such as a staged copy being published.
     """
     writer_df = df
-    if partition_by and cluster:
-        # One shuffle clusters rows by partition value so that files are few
-        # and large; AQE splits a hot partition value across several tasks.
+    if partition_by and cluster == "by_value":
         writer_df = df.hint("rebalance", *partition_by)
-    elif partition_by:
+    elif partition_by and cluster == "evenly":
         writer_df = df.hint("rebalance")
     writer = writer_df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
