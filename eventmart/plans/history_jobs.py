@@ -140,3 +140,23 @@ SELECT count(*) AS total_events, count(*) FILTER (WHERE k = 0) AS unmatched_even
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE k = 0)) / count(*) ELSE 0 END AS unmatched_share
 FROM m
 """
+
+# Product versions without their key: start, end and attributes.
+VERSIONS_SQL = f"""
+SELECT product_id, first_seen AS valid_from,
+       lead(first_seen) OVER (PARTITION BY product_id ORDER BY first_seen) AS valid_to,
+       price, category_id, brand
+FROM ({CHANGE_POINTS_SQL}) cp
+"""
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH v AS ({VERSIONS_SQL}),
+p AS (SELECT product_id, valid_from, price,
+             lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS old_price,
+             row_number() OVER (PARTITION BY product_id ORDER BY valid_from) AS n
+      FROM v)
+SELECT product_id, valid_from AS changed_at, old_price, price AS new_price,
+       CASE WHEN old_price IS NOT NULL AND price IS NOT NULL AND old_price <> 0
+            THEN 100 * (price - old_price) / old_price END AS change_pct
+FROM p WHERE n > 1 AND old_price IS DISTINCT FROM price
+"""

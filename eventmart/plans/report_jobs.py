@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.operators import analytics, cleaning, dimensions
 from eventmart.plans import tables
 from eventmart.plans.build_jobs import gold_tables
+from eventmart.plans.history_jobs import VERSIONS_SQL
 from eventmart.plans.sql_parts import RAW_NINE, SILVER_SQL, TYPED_SQL
 from eventmart.session import new_run_folder
 from eventmart.sources.files import read_table
@@ -299,3 +300,17 @@ SELECT user_id, min(event_time) AS first_event, max(event_time) AS last_event,
        coalesce(CAST(sum(CAST(price AS DECIMAL(20, 4))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
 FROM s GROUP BY user_id
 """
+
+REVENUE_BY_CATEGORY_BRAND_ASOF_SQL = f"""
+WITH s AS {_S}, v AS ({VERSIONS_SQL}),
+f AS (SELECT v.price AS vprice, v.category_id AS vcat, v.brand AS vbrand
+      FROM s JOIN v ON s.product_id = v.product_id AND v.valid_from <= s.event_time
+                   AND (v.valid_to IS NULL OR s.event_time < v.valid_to)
+      WHERE s.event_type = 'purchase'),
+c AS (SELECT category_id, min(category_code) FILTER (WHERE category_code <> 'unknown') AS code
+      FROM (SELECT DISTINCT category_id, category_code FROM s) d WHERE category_id IS NOT NULL GROUP BY category_id)
+SELECT coalesce(string_split(c.code, '.')[1], 'unknown') AS category_l1, f.vbrand AS brand, count(*) AS purchases,
+       coalesce(CAST(sum(CAST(f.vprice AS DECIMAL(20, 2))) AS DOUBLE), 0) AS revenue
+FROM f LEFT JOIN c ON f.vcat = c.category_id
+GROUP BY ALL
+"""

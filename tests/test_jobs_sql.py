@@ -41,9 +41,29 @@ CASES = [
     (merge_jobs.incremental_bronze_append, merge_jobs.INCREMENTAL_BRONZE_APPEND_SQL),
     (merge_jobs.merge_late_silver, merge_jobs.MERGE_LATE_SILVER_SQL),
     (report_jobs.user_activity_segments, report_jobs.USER_ACTIVITY_SEGMENTS_SQL),
+    (report_jobs.revenue_by_category_brand_asof, report_jobs.REVENUE_BY_CATEGORY_BRAND_ASOF_SQL),
+    (history_jobs.price_change_log, history_jobs.PRICE_CHANGE_LOG_SQL),
 ]
 
 
+def test_facts_take_version_in_force(spark, sf01, duck):
+    from eventmart.plans import tables
+
+    facts = tables.facts(spark, sf01)
+    versions = tables.versions(spark, sf01).select("product_sk", "product_id", "valid_from")
+    got = facts.join(versions, "product_sk", "left").select(
+        "event_id", "user_id", "product_id", "event_time", "event_type", "price_at_event", "user_session", "event_date", "valid_from"
+    )
+    sql = f"""
+    WITH s AS ({report_jobs.EVENT_ID_SQL.replace('event_type,', 'event_type, price, user_session, event_date,')}),
+    v AS ({history_jobs.VERSIONS_SQL})
+    SELECT s.event_id, s.user_id, s.product_id, s.event_time, s.event_type, s.price, s.user_session, s.event_date, v.valid_from
+    FROM s LEFT JOIN v ON s.product_id = v.product_id AND v.valid_from <= s.event_time
+                       AND (v.valid_to IS NULL OR s.event_time < v.valid_to)
+    """
+    assert_same(got, duck, sql)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf01, duck, job, sql):
     assert_same(job(spark, sf01), duck, sql)
