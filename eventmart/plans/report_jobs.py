@@ -221,7 +221,9 @@ FROM {_S} s
 """
 
 EVENT_ID_COLLISIONS_SQL = f"""
-WITH e AS ({EVENT_ID_SQL.replace('event_type,', 'event_type, user_session,')})
+WITH e AS (SELECT event_type, user_session,
+                  sha256(CAST(user_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR) || '|' || strftime(event_time, '%Y-%m-%d %H:%M:%S')) AS event_id
+           FROM {_S} s)
 SELECT event_id, count(*) AS n_rows, list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types,
        count(DISTINCT user_session) AS sessions
 FROM e GROUP BY event_id HAVING count(*) >= 2

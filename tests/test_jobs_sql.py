@@ -3,7 +3,7 @@
 import pytest
 
 from eventmart.plans import build_jobs, check_jobs, history_jobs, merge_jobs, report_jobs
-from eventmart.plans.sql_parts import silver_sql
+from eventmart.plans.sql_parts import SILVER_SQL, silver_sql
 from tests.conftest import assert_same
 
 CASES = [
@@ -55,7 +55,8 @@ def test_facts_take_version_in_force(spark, sf01, duck):
         "event_id", "user_id", "product_id", "event_time", "event_type", "price_at_event", "user_session", "event_date", "valid_from"
     )
     sql = f"""
-    WITH s AS ({report_jobs.EVENT_ID_SQL.replace('event_type,', 'event_type, price, user_session, event_date,')}),
+    WITH s AS (SELECT *, sha256(CAST(user_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR) || '|'
+                                || strftime(event_time, '%Y-%m-%d %H:%M:%S')) AS event_id FROM ({SILVER_SQL})),
     v AS ({history_jobs.VERSIONS_SQL})
     SELECT s.event_id, s.user_id, s.product_id, s.event_time, s.event_type, s.price, s.user_session, s.event_date, v.valid_from
     FROM s LEFT JOIN v ON s.product_id = v.product_id AND v.valid_from <= s.event_time
