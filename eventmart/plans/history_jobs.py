@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.keys import surrogate_key
 from eventmart.operators import history, temporal
 from eventmart.plans import tables
-from eventmart.plans.sql_parts import FLAGGED_SQL, OBSERVATIONS_SQL, SILVER_SQL
+from eventmart.plans.sql_parts import FLAGGED_SQL, SILVER_SQL
 
 
 def _observations(spark: SparkSession, folder: str) -> DataFrame:

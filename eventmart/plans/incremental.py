@@ -195,10 +195,15 @@ class HistoryStore:
             .transform(cleaning.require_columns)
             .transform(cleaning.normalize_text)
         )
-        new = self._observations(rows)
-        new.write.mode("append").option("compression", "zstd").partitionBy("product_bucket").parquet(self.obs_path)
-        touched = new.select("product_bucket").distinct()
-        obs = read_table(self.spark, self.obs_path).join(touched, "product_bucket", "left_semi")
+        new = self._observations(rows).persist()
+        try:
+            new.write.mode("append").option("compression", "zstd").partitionBy("product_bucket").parquet(self.obs_path)
+            touched = [r.product_bucket for r in new.select("product_bucket").distinct().collect()]
+        finally:
+            new.unpersist()
+        if not touched:
+            return
+        obs = read_table(self.spark, self.obs_path).where(F.col("product_bucket").isin(touched))
         write_table(self._versions(obs), self.history_path, ["product_bucket"], replace="partitions")
 
     def history(self) -> DataFrame:

@@ -8,10 +8,8 @@ run folder under the shared root, and returns the table its sink wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventmart.operators import history
-from eventmart.plans import tables
+from eventmart.plans import incremental, tables
 from eventmart.session import new_run_folder, use_utc
 from eventmart.sources.files import read_table, write_table
 from eventmart.streaming import streams
@@ -79,12 +77,10 @@ def stream_first_seen_users(spark: SparkSession, folder: str) -> DataFrame:
 def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:
     """The product history of the first delivery, maintained from the late stream."""
     root = new_run_folder(spark, "stream_product_history")
-    write_table(tables.silver(spark, folder), f"{root}/silver", ["event_date"])
-    write_table(history.scd2(read_table(spark, f"{root}/silver")), f"{root}/history")
-    streams.maintain_history(
-        late_stream(spark, folder), f"{root}/silver", f"{root}/history", f"{root}/_staging", f"{root}/_checkpoint"
-    ).awaitTermination()
-    return read_table(spark, f"{root}/history")
+    store = incremental.HistoryStore(spark, f"{root}/store")
+    store.create(tables.silver(spark, folder))
+    streams.maintain_history(late_stream(spark, folder), store, f"{root}/_checkpoint").awaitTermination()
+    return store.history()
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,25 +162,19 @@ def first_seen_upsert(lines: DataFrame, users_path: str, staging_root: str, chec
     return _start(lines, checkpoint, once, foreachBatch=_each_batch(batch))
 
 
-def maintain_history(
-    lines: DataFrame, silver_path: str, history_path: str, staging_root: str, checkpoint: str, once: bool = True
-) -> StreamingQuery:
-    """Maintain the type-2 product history from arriving lines on top of existing tables.
+def maintain_history(lines: DataFrame, store: incremental.HistoryStore, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain the type-2 product history from arriving lines on top of an existing store.
 
-    Each batch is merged into silver; the products that gained rows get their
-    history recomputed from silver, and the invariants (one open version, no
-    overlaps, consistent flags) are checked after every batch.
+    Each batch is folded into the store's observation log and the history of
+    the product buckets it touches is rewritten (see ``HistoryStore``); the
+    invariants (one open version, no overlaps, consistent flags) are checked
+    after every batch. A replayed batch changes nothing.
     """
     check_names(lines)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        fresh = incremental.merge_silver(spark, silver_path, df, f"{staging_root}/{batch_id}/silver")
-        hist = incremental.refresh_history(
-            spark, history_path, read_table(spark, silver_path), fresh, f"{staging_root}/{batch_id}/history"
-        )
-        touched = fresh.select("product_id").distinct()
-        bad = quality.history_invariants(hist.join(touched, "product_id", "left_semi")).where(~F.col("passed")).count()
+        store.apply(df)
+        bad = quality.history_invariants(store.history()).where(~F.col("passed")).count()
         if bad:
             raise quality.GateFailure(f"history invariants fail for {bad} products after batch {batch_id}")
 

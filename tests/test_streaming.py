@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, history
-from eventmart.plans import tables
+from eventmart.plans import incremental, tables
 from eventmart.session import new_run_folder
-from eventmart.sources.files import read_table, write_table
+from eventmart.sources.files import read_table
 from eventmart.streaming import streams
 from tests.conftest import rows_of
 
@@ -71,12 +71,14 @@ def test_silver_dedup_stream_equals_batch(spark, landing, sf01):
 def test_product_history_stream_equals_full_rebuild(spark, landing, sf01):
     root, schema, _ = landing
     out = new_run_folder(spark, "history-stream")
-    write_table(tables.silver(spark, sf01), f"{out}/silver", ["event_date"])
-    write_table(history.scd2(read_table(spark, f"{out}/silver")), f"{out}/history")
+    store = incremental.HistoryStore(spark, f"{out}/store")
+    store.create(tables.silver(spark, sf01))
     src = f"{root}/history"
+    deliver(spark, src, 1)
+    streams.maintain_history(source(spark, src, schema), store, f"{out}/_ck").awaitTermination()
     deliver(spark, src, 3)
-    streams.maintain_history(source(spark, src, schema), f"{out}/silver", f"{out}/history", f"{out}/_st", f"{out}/_ck").awaitTermination()
-    got = read_table(spark, f"{out}/history")
+    streams.maintain_history(source(spark, src, schema), store, f"{out}/_ck").awaitTermination()
+    got = store.history()
     both = tables.table(spark, sf01, "raw_events").unionByName(tables.table(spark, sf01, "late_events").drop("arrived_at"))
     want = history.scd2(cleaning.clean_events(both)).select(*got.columns)
     assert rows_of(got.collect()) == rows_of(want.collect())
