@@ -300,14 +300,22 @@ def late_arrival_report(late: DataFrame, event_time: str = "event_time", arrived
 def replay_counts(late: DataFrame, raw: DataFrame, columns, arrived: str = "arrived_at") -> DataFrame:
     """Per UTC arrival day: late lines, those equal (NULL-safely, on ``columns``) to a raw line, and the rest.
 
-    Raw lines are reduced to distinct tuples before a NULL-safe equi-join.
+    The distinct late lines are semi-joined into the raw lines, so the large
+    raw table is shuffled once and never deduplicated; the matches, no more
+    than the distinct late lines, are then joined back to every late line.
     """
-    known = raw.select(*columns).distinct().withColumn("_seen", F.lit(True))
-    cond = None
-    for c in columns:
-        e = late[c].eqNullSafe(known[c])
-        cond = e if cond is None else cond & e
-    joined = late.join(known, cond, "left").select(F.to_date(late[arrived]).alias("arrival_date"), "_seen")
+
+    def same(a: DataFrame, b: DataFrame):
+        cond = None
+        for c in columns:
+            e = a[c].eqNullSafe(b[c])
+            cond = e if cond is None else cond & e
+        return cond
+
+    keys = late.select(*columns).distinct()
+    lines = raw.select(*columns)
+    seen = keys.join(lines, same(keys, lines), "left_semi").withColumn("_seen", F.lit(True))
+    joined = late.join(seen, same(late, seen), "left").select(F.to_date(late[arrived]).alias("arrival_date"), "_seen")
     return (
         joined.groupBy("arrival_date")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_seen").isNotNull()).alias("replays"))
