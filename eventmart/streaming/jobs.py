@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.plans import incremental, tables
+from eventmart.plans.sql_parts import TYPED_SQL, silver_sql
 from eventmart.session import new_run_folder, use_utc
 from eventmart.sources.files import read_table, write_table
 from eventmart.streaming import streams
@@ -97,3 +98,39 @@ def stream_rejects_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return streams.arrival_totals(read_table(spark, f"{root}/partials"))
 
 
+
+
+_LATE_SILVER = f"({silver_sql('late_events')})"
+
+# The late lines landed as they came, dated by UTC arrival.
+STREAM_BRONZE_INGEST_SQL = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
+       timezone('UTC', arrived_at) AS arrived_at, CAST(timezone('UTC', arrived_at) AS DATE) AS ingestion_date
+FROM late_events
+"""
+
+# First instant per user over the cleaned late lines.
+STREAM_FIRST_SEEN_USERS_SQL = f"""
+SELECT user_id, CAST(min(event_time) AS DATE) AS first_event_date, min(event_time) AS first_event_ts
+FROM {_LATE_SILVER} s GROUP BY user_id
+"""
+
+# Cleaned late events with every published version in force at their time.
+STREAM_FACT_ENRICHMENT_SQL = f"""
+WITH s AS {_LATE_SILVER}, h AS (SELECT DISTINCT product_sk, product_id, price, timezone('UTC', valid_from) AS vf,
+                                          timezone('UTC', valid_to) AS vt FROM product_history)
+SELECT s.user_id, s.product_id, s.event_time, s.event_type, s.price, s.user_session,
+       h.product_sk, h.price AS version_price, h.vf AS valid_from
+FROM s LEFT JOIN h ON s.product_id = h.product_id AND h.vf <= s.event_time AND (h.vt IS NULL OR s.event_time < h.vt)
+"""
+
+# Lines, rejected lines and accepted lines per UTC arrival day.
+STREAM_REJECTS_BY_ARRIVAL_SQL = f"""
+WITH t AS (SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date,
+                  ({TYPED_SQL['event_time']}) IS NULL OR ({TYPED_SQL['user_id']}) IS NULL
+                  OR ({TYPED_SQL['product_id']}) IS NULL AS rejected
+           FROM late_events)
+SELECT arrival_date, count(*) AS lines, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE NOT rejected) AS accepted
+FROM t GROUP BY arrival_date
+"""

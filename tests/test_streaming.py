@@ -95,3 +95,20 @@ def test_rejects_by_arrival_replay_safe(spark, landing, sf01):
     total = late.count()
     assert sum(v[0] for v in got.values()) == total
     assert sum(v[1] for v in got.values()) == cleaning.rejected_rows(late).count()
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        ("stream_bronze_ingest", "STREAM_BRONZE_INGEST_SQL"),
+        ("stream_first_seen_users", "STREAM_FIRST_SEEN_USERS_SQL"),
+        ("stream_fact_enrichment", "STREAM_FACT_ENRICHMENT_SQL"),
+        ("stream_rejects_by_arrival", "STREAM_REJECTS_BY_ARRIVAL_SQL"),
+    ],
+)
+def test_stream_jobs_match_sql(spark, sf01, duck, job, sql):
+    from eventmart.streaming import jobs
+
+    from tests.conftest import assert_same
+
+    assert_same(getattr(jobs, job)(spark, sf01), duck, getattr(jobs, sql))
