@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.keys import surrogate_key
-from eventmart.operators import history, temporal
-from eventmart.plans import tables
+from eventmart.operators import history, quality, temporal
+from eventmart.plans import incremental, tables
+from eventmart.plans.warehouse import table_checks
+from eventmart.session import new_run_folder, use_utc
 from eventmart.plans.sql_parts import FLAGGED_SQL, SILVER_SQL
 
 
@@ -63,8 +65,21 @@ def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The published history extended with the versions the new silver events open or close."""
-    return history.merge_history(tables.table(spark, folder, "product_history"), tables.silver(spark, folder))
+    """The published history extended with the versions the new silver events open or close.
+
+    The merged history replaces the table only after its primary-key gate and
+    the per-product invariants (one open version, no overlaps) pass on the
+    staged copy.
+    """
+    root = new_run_folder(use_utc(spark), "scd2_incremental_merge")
+    merged = history.merge_history(tables.table(spark, folder, "product_history"), tables.silver(spark, folder))
+
+    def gates(t: DataFrame):
+        bad = quality.history_invariants(t).where(~F.col("passed")).count()
+        return [*table_checks(t, key="product_sk"), ("invariants", "product_id", bad, bad == 0)]
+
+    out, _ = incremental.gated_replace(spark, merged, f"{root}/dim_products_scd2", f"{root}/_staging/history", gates)
+    return out
 
 
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:

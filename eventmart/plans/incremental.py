@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, history
-from eventmart.operators.quality import compare_columns
+from eventmart.operators.quality import GateFailure, compare_columns, stage_report
 from eventmart.sources.files import read_table, write_table
 
 
@@ -111,6 +111,33 @@ def affected_dates(old: DataFrame, new: DataFrame, date: str = "event_date") ->
     return gone.unionByName(came).distinct()
 
 
+def gated_replace(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    staging_path: str,
+    gates,
+    partition_by: list[str] | None = None,
+    enforce: bool = True,
+) -> tuple[DataFrame, list]:
+    """Stage ``df``, run ``gates`` on the staged copy, save them, then replace the table at ``path``.
+
+    ``gates`` maps the staged table to ``(check, subject, observed, passed)``
+    tuples; they are saved as JSON beside the staging folder. With ``enforce``
+    a failing gate raises ``GateFailure`` and leaves the table untouched;
+    without it the table is replaced and the verdict only reported.
+    """
+    parts = partition_by or []
+    write_table(df, staging_path, parts)
+    staged = read_table(spark, staging_path, df.schema)
+    checks = gates(staged)
+    stage_report(spark, path.rsplit("/", 1)[-1], checks).coalesce(1).write.mode("overwrite").json(f"{staging_path}_report")
+    if enforce and not all(c[3] for c in checks):
+        raise GateFailure(path, checks)
+    write_table(staged, path, parts, cluster="as_is")
+    return read_table(spark, path), checks
+
+
 def days_of(df: DataFrame, date: str) -> list:
     """The distinct values of a date column, sorted (a bounded, small list)."""
     return [r[0] for r in df.select(date).distinct().orderBy(date).collect()]

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import analytics, cleaning, dimensions
-from eventmart.plans import tables
+from eventmart.plans import incremental, tables
+from eventmart.plans.warehouse import table_checks
 from eventmart.plans.build_jobs import gold_tables
 from eventmart.plans.history_jobs import VERSIONS_SQL
 from eventmart.plans.sql_parts import RAW_NINE, SILVER_SQL, TYPED_SQL
-from eventmart.session import new_run_folder
+from eventmart.session import new_run_folder, use_utc
 from eventmart.sources.files import read_table
 
 
@@ -120,13 +121,24 @@ def late_replay_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The published user dimension upserted with the new silver events."""
-    return dimensions.merge_first_seen(tables.table(spark, folder, "user_first_seen"), tables.silver(spark, folder))
+    """The published user dimension upserted with the new silver events, replaced after its key gate."""
+    root = new_run_folder(use_utc(spark), "merge_dim_users")
+    merged = dimensions.merge_first_seen(tables.table(spark, folder, "user_first_seen"), tables.silver(spark, folder))
+    out, _ = incremental.gated_replace(
+        spark, merged, f"{root}/dim_users", f"{root}/_staging/dim_users", lambda t: table_checks(t, key="user_id")
+    )
+    return out
 
 
 def merge_dim_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The published category dimension upserted with the new silver pairs."""
-    return dimensions.merge_categories(tables.table(spark, folder, "category_tree"), tables.categories(spark, folder))
+    """The published category dimension upserted with the new silver pairs; its key gate is reported."""
+    root = new_run_folder(use_utc(spark), "merge_dim_categories")
+    merged = dimensions.merge_categories(tables.table(spark, folder, "category_tree"), tables.categories(spark, folder))
+    out, _ = incremental.gated_replace(
+        spark, merged, f"{root}/dim_categories", f"{root}/_staging/dim_categories",
+        lambda t: table_checks(t, key="category_id"), enforce=False,
+    )
+    return out
 
 
 def user_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:

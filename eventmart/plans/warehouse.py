@@ -100,7 +100,7 @@ def fact_rows(silver: DataFrame, versions: DataFrame, strategy: str = "auto") ->
 Check = tuple[str, str, int, bool]
 
 
-def _table_checks(df: DataFrame, not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None) -> list[Check]:
+def table_checks(df: DataFrame, not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None) -> list[Check]:
     """A stage's gates from one aggregation: row count, NULL counts, key check, coverage."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)]
@@ -211,21 +211,21 @@ class Warehouse:
 
     def dim_users(self) -> StageOutcome:
         df = dimensions.first_seen(self.read("silver"))
-        return self._staged("dim_users", df, lambda t: _table_checks(t, key="user_id"))
+        return self._staged("dim_users", df, lambda t: table_checks(t, key="user_id"))
 
     def dim_categories(self) -> StageOutcome:
         df = dimensions.category_dimension(self.read("silver"))
-        return self._staged("dim_categories", df, lambda t: _table_checks(t, key="category_id"))
+        return self._staged("dim_categories", df, lambda t: table_checks(t, key="category_id"))
 
     def dim_products_scd2(self) -> StageOutcome:
         df = history.scd2(self.read("silver"))
-        return self._staged("dim_products_scd2", df, lambda t: _table_checks(t, key="product_sk"))
+        return self._staged("dim_products_scd2", df, lambda t: table_checks(t, key="product_sk"))
 
     def fact_events(self) -> StageOutcome:
         df = fact_rows(self.read("silver"), self.read("dim_products_scd2"))
 
         def gates(t: DataFrame) -> list[Check]:
-            return _table_checks(t, ["event_id", "user_id", "event_time"], unmatched="product_sk")
+            return table_checks(t, ["event_id", "user_id", "event_time"], unmatched="product_sk")
 
         return self._staged("fact_events", df, gates)
 
