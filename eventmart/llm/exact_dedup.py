@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.token_counts import in_pieces
+
 #: A cut lies where the rolling hash of the last 32 bytes has these bits at zero: every 1,024 bytes on average.
 CUT_MASK = np.uint32(0x3FF << 22)
 LEAST, MOST = 256, 8192
@@ -75,12 +77,13 @@ def recipe(text: Column, width: int) -> Column:
 
 
 def chunk_rows(docs: DataFrame, width: int) -> DataFrame:
-    """Every chunk of every text with its identifier, once for each batch of texts."""
+    """Every chunk of every text with its identifier, once for each run of texts."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list({c for text in batch["text"] for c in chunks_of(text)})
-            yield pd.DataFrame({"id": [identifier(c, width) for c in found], "chunk": found}, dtype=object)
+            for run in in_pieces(batch["text"]):
+                found = list({c for text in run for c in chunks_of(text)})
+                yield pd.DataFrame({"id": [identifier(c, width) for c in found], "chunk": found}, dtype=object)
 
     return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(rows, "id binary, chunk binary")
 

@@ -182,9 +182,11 @@ def without_secrets(docs: DataFrame, model: PipelineModel, path: str = "source")
     Rows that share a doc_id, or lack one, share their secrets.
     """
     found = judged(docs, model, path).filter("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("value").alias("secrets"))
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["owner"]), "left")
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("owner")), "left")
     # Longest first, as one secret may lie within another.
     ordered = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REMOVED)))
-    text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean)
-    return rows.withColumn("text", text).select(*docs.columns)
+    clean = F.aggregate(ordered, F.col("row.text"), lambda text, value: F.replace(text, value, F.lit(REMOVED)))
+    text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -108,7 +108,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order.alias("order"))
     steps = [i / size for i in range(1, size)]
     found = rows.approxQuantile("order", steps, 1 / (4 * size)) if steps else []
-    limits = [-float("inf"), *sorted(set(found)), float("inf")]
+    limits = [-float("inf"), *sorted({0.0, *found}), float("inf")]  # a Bucketizer needs one inner limit
     ranges = Bucketizer(splits=limits, inputCol="place", outputCol="range")
     rows = ranges.transform(rows.withColumn("place", F.col("order").cast("double")))
     rows = rows.withColumn("range", F.col("range").cast("int")).drop("place")
