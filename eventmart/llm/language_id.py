@@ -242,7 +242,7 @@ def languages(docs: DataFrame, network: Network | None) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def in_known_language(docs: DataFrame, network: Network | None, least: float = 0.4) -> DataFrame:
+def in_known_language(docs: DataFrame, network: Network | None, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that the network knows, all columns kept.
 
     Texts without a letter go, and those of which no language reaches ``least``.

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from eventmart.llm.merging import MergeTable, merge_all
 
 #: Words whose counts a worker remembers, at most; it forgets all of them beyond that.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 #: Words of characters below this one are the same letters and digits in every version of Unicode.
 LATIN_END = "\u0250"
