@@ -18,13 +18,14 @@ CSV_NULL_TOKENS = (
     "1.#IND", "1.#QNAN", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
+# All patterns end in \z, since $ would also match before a final line feed.
 # A date and a time, space or 'T' between, optional fraction, then optionally
 # ' UTC', 'Z' or a numeric offset such as +02:00.
-_INSTANT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)( UTC|Z|[+-]\d{2}:\d{2})?$"
+_INSTANT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)( UTC|Z|[+-]\d{2}:\d{2})?\z"
 # An optional sign followed by digits.
-_INTEGER = r"^[+-]?\d+$"
+_INTEGER = r"^[+-]?\d+\z"
 # A plain decimal number: digits with an optional fraction, no exponent.
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: Column | str) -> Column:

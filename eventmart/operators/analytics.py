@@ -8,7 +8,7 @@ Spark as a two-level aggregation on (group, value).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.keys import digest_key, utc_text
@@ -62,14 +62,15 @@ def approx_daily_active_users(silver: DataFrame, lg_k: int = 12) -> DataFrame:
 
     Sketches merge without a shuffle of the values themselves, so the cost does
     not grow with the number of distinct users; repeats never change a sketch.
+    Sketches skip empty text, so sessions get a character in front.
     """
 
-    def sketch(c: str):
+    def sketch(c: str | Column):
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
 
     return silver.groupBy("event_date").agg(
         sketch("user_id").alias("approx_users"),
-        sketch("user_session").alias("approx_sessions"),
+        sketch(F.concat(F.lit("="), "user_session")).alias("approx_sessions"),
         F.count(F.lit(1)).alias("events"),
     )
 
@@ -193,14 +194,14 @@ def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories:
 
     Purchases are pre-aggregated per version before the joins, so the joins
     see one row per version instead of one per purchase. Prices are summed as
-    decimals, exact to the cent.
+    decimals with all their digits, and only the total is rounded to the cent.
     """
     per_version = (
         facts.where(_is("purchase") & F.col("product_sk").isNotNull())
         .groupBy("product_sk")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ver = versions.select("product_sk", "category_id", "brand", F.col("price").cast("decimal(20,2)").alias("_p"))
+    ver = versions.select("product_sk", "category_id", "brand", F.col("price").cast("decimal(18,6)").alias("_p"))
     l1 = category_level1(categories)
     return (
         per_version.join(ver, "product_sk")
@@ -208,7 +209,7 @@ def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories:
         .groupBy(F.coalesce(F.col("category_l1"), F.lit("unknown")).alias("category_l1"), "brand")
         .agg(
             F.sum("_n").cast("bigint").alias("purchases"),
-            F.coalesce(F.sum(F.col("_p") * F.col("_n")), F.lit(0)).cast("double").alias("revenue"),
+            F.round(F.coalesce(F.sum(F.col("_p") * F.col("_n")), F.lit(0)), 2).cast("double").alias("revenue"),
         )
     )
 

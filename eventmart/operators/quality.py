@@ -113,16 +113,17 @@ def _pct(n, rows):
     return F.when(rows > 0, F.round(F.lit(100.0) * n / rows, 2)).otherwise(F.lit(0.0))
 
 
-SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+SKETCH_TYPES = (T.IntegerType, T.LongType)
 
 
 def approx_distinct(col: str, dtype: T.DataType, lg_k: int = 12):
     """HyperLogLog estimate of distinct non-NULL values (DataSketches, ~1.6% error at lg_k 12).
 
     The sketch is one compact binary buffer per group that merges across
-    tasks, so it stays cheap for many columns and very large tables.
+    tasks, so it stays cheap for many columns and very large tables. Sketches
+    skip empty text, so every text gets a character in front.
     """
-    c = F.col(col) if isinstance(dtype, SKETCH_TYPES) else F.col(col).cast("string")
+    c = F.col(col) if isinstance(dtype, SKETCH_TYPES) else F.concat(F.lit("="), F.col(col).cast("string"))
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
 
 

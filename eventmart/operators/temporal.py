@@ -93,8 +93,10 @@ def coverage_segments(
     """Disjoint time segments per key with the number of versions in force (depth >= 1).
 
     A sweep over interval starts (+1) and ends (-1): the running sum after each
-    boundary is the depth until the next boundary. Empty intervals cancel out.
+    boundary is the depth until the next boundary. Intervals that end at or
+    before their start are never in force and left out.
     """
+    versions = versions.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
     bounds = versions.select(key, F.col(start).alias("t"), F.lit(1).alias("d")).unionByName(
         versions.where(F.col(end).isNotNull()).select(key, F.col(end).alias("t"), F.lit(-1).alias("d"))
     )

@@ -36,73 +36,53 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(bronze_path)
 
 
+def days_of(df: DataFrame, date: str) -> list:
+    """The distinct values of a date column, sorted (a bounded, small list)."""
+    return [r[0] for r in df.select(date).distinct().orderBy(date).collect()]
+
+
+def on_days_of(table: DataFrame, rows: DataFrame, date: str = "event_date") -> DataFrame:
+    """The rows of ``table`` on the dates that ``rows`` touch.
+
+    The dates go into the filter as values, so that a table partitioned by date
+    is read only there.
+    """
+    days = days_of(rows, date)
+    return table.where(F.col(date).isin(days)) if days else table.limit(0)
+
+
 def new_silver_rows(silver: DataFrame, lines: DataFrame) -> DataFrame:
     """Cleaned rows of ``lines`` that ``silver`` does not hold yet.
 
-    Only the silver partitions of the dates the lines touch are compared
-    (a semi-join on event_date, which prunes partitions at run time).
+    Only the silver partitions of the dates the lines touch are compared.
     """
     cleaned = cleaning.clean_events(lines)
-    dates = cleaned.select("event_date").distinct()
-    existing = silver.join(dates, "event_date", "left_semi")
+    existing = on_days_of(silver, cleaned)
     return cleaned.select(*silver.columns).subtract(existing.select(*silver.columns))
 
 
-def merge_silver(spark: SparkSession, silver_path: str, lines: DataFrame, staging_path: str) -> DataFrame:
+def merge_silver(spark: SparkSession, silver_path: str, lines: DataFrame, staging_path: str, gates=None) -> DataFrame:
     """Upsert ``lines`` into the date-partitioned silver table at ``silver_path``.
 
     Returns the rows that were new. Only the dates that gain rows are rewritten;
-    merging the same lines again changes nothing.
+    merging the same lines again changes nothing. ``gates`` maps the staged
+    partitions to ``(check, subject, observed, passed)`` tuples; a failing one
+    raises ``GateFailure`` before the table is touched.
     """
     silver = read_table(spark, silver_path)
     fresh = new_silver_rows(silver, lines)
     write_table(fresh, f"{staging_path}/new", ["event_date"])
     fresh = read_table(spark, f"{staging_path}/new", silver.schema).select(*silver.columns)
-    gained = fresh.select("event_date").distinct()
-    merged = silver.join(gained, "event_date", "left_semi").unionByName(fresh)
+    merged = on_days_of(silver, fresh).unionByName(fresh)
     write_table(merged, f"{staging_path}/dates", ["event_date"])
     staged = read_table(spark, f"{staging_path}/dates", silver.schema).select(*silver.columns)
+    checks = gates(staged) if gates else []
+    if not all(c[3] for c in checks):
+        raise GateFailure(silver_path, checks)
     write_table(staged, silver_path, ["event_date"], replace="partitions", cluster="as_is")
     return fresh
 
 
-def append_silver(spark: SparkSession, silver_path: str, lines: DataFrame) -> DataFrame:
-    """Append the cleaned rows of ``lines`` that silver lacks; returns the batch's cleaned rows.
-
-    Cheaper than ``merge_silver`` (one write, no partition rewrite) and safe to
-    repeat: rows already present are never appended twice. The returned rows
-    name every product the batch touches, new rows or not, so a rerun after a
-    failure between this append and a history refresh still refreshes them.
-    """
-    silver = read_table(spark, silver_path)
-    cleaned = cleaning.clean_events(lines).select(*silver.columns)
-    dates = cleaned.select("event_date").distinct()
-    fresh = cleaned.subtract(silver.join(dates, "event_date", "left_semi").select(*silver.columns))
-    fresh.write.mode("append").option("compression", "zstd").partitionBy("event_date").parquet(silver_path)
-    return cleaned
-
-
-def refresh_history(
-    spark: SparkSession,
-    history_path: str,
-    silver: DataFrame,
-    touched: DataFrame,
-    staging_path: str,
-) -> DataFrame:
-    """Recompute the history of the ``touched`` products from ``silver``; keep the others.
-
-    Exact, since a product's versions depend only on its own observations.
-    """
-    hist = read_table(spark, history_path)
-    products = touched.select("product_id").distinct()
-    rebuilt = history.scd2(silver.join(products, "product_id", "left_semi"))
-    kept = hist.join(products, "product_id", "left_anti").select(*hist.columns)
-    write_table(kept.unionByName(rebuilt.select(*hist.columns)), staging_path)
-    staged = read_table(spark, staging_path)
-    write_table(staged, history_path)
-    return read_table(spark, history_path)
-
-
 def affected_dates(old: DataFrame, new: DataFrame, date: str = "event_date") -> DataFrame:
     """Dates whose multiset of rows differs between ``old`` and ``new``."""
     cols = new.columns
@@ -138,11 +118,6 @@ def gated_replace(
     return read_table(spark, path), checks
 
 
-def days_of(df: DataFrame, date: str) -> list:
-    """The distinct values of a date column, sorted (a bounded, small list)."""
-    return [r[0] for r in df.select(date).distinct().orderBy(date).collect()]
-
-
 def backfill_silver(
     spark: SparkSession,
     raw: DataFrame,

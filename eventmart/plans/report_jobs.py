@@ -324,7 +324,7 @@ f AS (SELECT v.price AS vprice, v.category_id AS vcat, v.brand AS vbrand
 c AS (SELECT category_id, min(category_code) FILTER (WHERE category_code <> 'unknown') AS code
       FROM (SELECT DISTINCT category_id, category_code FROM s) d WHERE category_id IS NOT NULL GROUP BY category_id)
 SELECT coalesce(string_split(c.code, '.')[1], 'unknown') AS category_l1, f.vbrand AS brand, count(*) AS purchases,
-       coalesce(CAST(sum(CAST(f.vprice AS DECIMAL(20, 2))) AS DOUBLE), 0) AS revenue
+       coalesce(CAST(round(sum(CAST(f.vprice AS DECIMAL(18, 6))), 2) AS DOUBLE), 0) AS revenue
 FROM f LEFT JOIN c ON f.vcat = c.category_id
 GROUP BY ALL
 """

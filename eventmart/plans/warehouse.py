@@ -41,6 +41,7 @@ FACT_COLUMNS = (
 )
 
 RESULT_SCHEMA = "table_name string, row_count bigint, gate_passed boolean"
+STARTED_SCHEMA = "job_name string, start_time timestamp, load_date date"
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("job_name", T.StringType()),
@@ -78,6 +79,10 @@ class Layout:
     def audit(self) -> str:
         return f"{self.root}/_audit"
 
+    @property
+    def started(self) -> str:
+        return f"{self.root}/_started"
+
 
 @dataclass
 class StageOutcome:
@@ -162,6 +167,19 @@ class Warehouse:
         )
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.layout.audit)
 
+    def mark_start(self, stage: str, start: dt.datetime) -> None:
+        """Note that a stage begins to write, so that a killed one is known by its missing record."""
+        row = (stage, start, dt.date.fromisoformat(self.load_date))
+        self.spark.createDataFrame([row], STARTED_SCHEMA).coalesce(1).write.mode("append").parquet(self.layout.started)
+
+    def latest_starts(self) -> dict[str, dt.datetime]:
+        """When each stage last began: bronze for this load date, the others, which replace whole tables, for any."""
+        if not path_exists(self.spark, self.layout.started):
+            return {}
+        own = (F.col("job_name") != "bronze") | (F.col("load_date") == F.lit(self.load_date).cast("date"))
+        rows = read_table(self.spark, self.layout.started).where(own).groupBy("job_name").agg(F.max("start_time").alias("t"))
+        return {r.job_name: r.t for r in rows.collect()}
+
     def audit(self) -> DataFrame | None:
         if not path_exists(self.spark, self.layout.audit):
             return None
@@ -233,6 +251,7 @@ class Warehouse:
     def run_stage(self, name: str, raw: DataFrame | None = None) -> StageOutcome:
         """Run one stage with its run record; a failed gate is recorded, then raised."""
         start = dt.datetime.now(dt.timezone.utc)
+        self.mark_start(name, start)
         try:
             out = self.bronze(raw) if name == "bronze" else getattr(self, name)()
         except Exception as exc:
@@ -304,7 +323,8 @@ def completed_stages(wh: Warehouse) -> dict[str, int]:
 
     Stages run in a fixed order, so a stage is complete only when it succeeded
     after every stage before it last succeeded; the first incomplete stage and
-    all later ones must run again.
+    all later ones must run again. A stage that began again after its last
+    record was killed and may have left a partial table, so it is incomplete.
     """
     audit = wh.audit()
     if audit is None:
@@ -312,16 +332,19 @@ def completed_stages(wh: Warehouse) -> dict[str, int]:
     last = (
         audit.where(F.col("load_date") == F.lit(wh.load_date).cast("date"))
         .groupBy("job_name")
-        .agg(F.max_by(F.struct("status", "rows_processed", "end_time"), F.col("end_time")).alias("r"))
+        .agg(F.max_by(F.struct("status", "rows_processed", "start_time", "end_time"), F.col("end_time")).alias("r"))
         .collect()
     )
     latest = {r.job_name: r.r for r in last}
+    starts = wh.latest_starts()
     done: dict[str, int] = {}
     prev_end = None
     for name in STAGES:
         r = latest.get(name)
         if r is None or r.status != "success" or (prev_end is not None and r.end_time < prev_end):
             break
+        if name in starts and starts[name] > r.start_time:
+            break
         done[name] = int(r.rows_processed)
         prev_end = r.end_time
     return done

@@ -123,8 +123,7 @@ def enrich_with_versions(
         cleaned = cleaning.clean_events(df)
         if path_exists(spark, out_path):
             done = read_table(spark, out_path).select(*cleaned.columns)
-            dates = cleaned.select("event_date").distinct()
-            cleaned = cleaned.subtract(done.join(dates, "event_date", "left_semi"))
+            cleaned = cleaned.subtract(incremental.on_days_of(done, cleaned))
         enriched = point_in_time_join(
             cleaned, versions, columns=("product_sk", "price AS version_price", "valid_from"), strategy=strategy
         )

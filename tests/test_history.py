@@ -19,27 +19,26 @@ def frame(spark, rows):
 
 
 def test_price_a_b_a_gives_three_versions(spark):
-    rows = [
-        (101, dt.datetime(2024, 1, 1, 10), 29.99, "apple", 1),
-        (101, dt.datetime(2024, 1, 2, 11), 29.99, "apple", 1),
-        (101, dt.datetime(2024, 2, 1, 12), 34.99, "apple", 1),
-        (101, dt.datetime(2024, 2, 15, 13), 34.99, "apple", 1),
-        (101, dt.datetime(2024, 3, 1, 14), 29.99, "apple", 1),
-        (202, dt.datetime(2024, 1, 5, 10), 99.99, "samsung", 2),
-        (202, dt.datetime(2024, 2, 10, 11), 99.99, "samsung", 2),
-        (202, dt.datetime(2024, 3, 15, 12), 99.99, "samsung", 2),
-    ]
-    v = history.scd2(frame(spark, rows)).orderBy("product_id", "valid_from").collect()
-    assert [(r.product_id, r.valid_from) for r in v] == [
-        (101, dt.datetime(2024, 1, 1, 10)), (101, dt.datetime(2024, 2, 1, 12)), (101, dt.datetime(2024, 3, 1, 14)),
-        (202, dt.datetime(2024, 1, 5, 10)),
+    prices = [4.5, 6.0, 6.0, 6.0, 4.5, 4.5]
+    kettle = [(101, T(3 * i, 10), price, "kettlewell", 31) for i, price in enumerate(prices)]
+    steady = [(7, T(i, 2 * i), 18.25, None, 55) for i in range(4)]
+    v = history.scd2(frame(spark, kettle + steady)).orderBy("product_id", "valid_from").collect()
+    assert [(r.product_id, r.valid_from, r.valid_to, r.is_current) for r in v] == [
+        (7, T(0), None, True),
+        (101, T(0, 10), T(3, 10), False),
+        (101, T(3, 10), T(12, 10), False),
+        (101, T(12, 10), None, True),
     ]
-    assert [r.valid_to for r in v] == [dt.datetime(2024, 2, 1, 12), dt.datetime(2024, 3, 1, 14), None, None]
-    assert [r.is_current for r in v] == [False, False, True, True]
-    assert v[0].product_sk == 555997366742052939
+    assert v[1].product_sk == 555997366742052939
     assert len({r.product_sk for r in v}) == 4
 
 
+def test_current_versions_are_those_in_force_now(spark):
+    rows = [(3, T(0), 2.0, "b", 1), (3, T(4), 2.5, "b", 1), (8, T(1), 9.0, "c", 2)]
+    now = history.current_versions(history.scd2(frame(spark, rows))).collect()
+    assert sorted((r.product_id, r.price) for r in now) == [(3, 2.5), (8, 9.0)]
+
+
 def test_conflicting_tie_takes_greatest_in_any_order(spark):
     a = [(1, T(0), 10.0, "b", 1), (1, T(0), 12.0, "b", 1), (1, T(1), 10.0, "b", 1)]
     for rows in (a, list(reversed(a))):

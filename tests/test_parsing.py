@@ -35,6 +35,11 @@ def test_decimals(spark):
     assert got == [129.99, 1.0, 0.5, -2.0, None, None, None, None, None]
 
 
+def test_a_final_line_feed_makes_text_unreadable(spark):
+    assert one(spark, parse_integer, ["12\n"]) == one(spark, parse_decimal, ["1.5\n"]) == [None]
+    assert one(spark, parse_instant, ["2024-01-05 10:00:00\n", "2024-01-05T10:00:00Z\n"]) == [None, None]
+
+
 def test_hierarchy_levels(spark):
     codes = ["unknown", "a", "a.b.c", "a.", "tools.hand"]
     l1 = one(spark, lambda c: hierarchy_level(c, 0), codes)

@@ -14,7 +14,9 @@ def clean(spark):
 
 @pytest.fixture
 def with_nulls(spark):
-    return spark.createDataFrame([(1, "a", 1.0), (None, "b", 2.0), (3, None, None)], "id long, name string, value double")
+    """Seven rows of which every third lacks its id, and every fifth its name."""
+    rows = [(None if i % 3 == 2 else i, None if i % 5 == 4 else f"shelf {i}", i / 4) for i in range(7)]
+    return spark.createDataFrame(rows, "id long, name string, value double")
 
 
 def test_row_count(spark, clean):
@@ -34,11 +36,16 @@ def test_schema_only_missing_fails(spark, clean):
 def test_not_null(clean, with_nulls):
     assert all(r.passed for r in quality.not_null(clean, ["id", "name"]).collect())
     got = {r.column_name: r.null_count for r in quality.not_null(with_nulls, ["id", "name"]).collect()}
-    assert got == {"id": 1, "name": 1}
+    assert got == {"id": 2, "name": 1}
     with pytest.raises(ValueError):
         quality.not_null(clean, ["nope"])
 
 
+def test_profile_counts_the_empty_string_as_a_value(spark):
+    df = spark.createDataFrame([("a",), ("",), ("b",), (None,)], "v string")
+    assert quality.profile(df).first().approx_distinct == 3
+
+
 def test_duplicates_and_primary_key_count_null_once(spark):
     df = spark.createDataFrame([(1,), (None,), (None,)], "k long")
     d = quality.duplicates(df, ["k"]).first()
@@ -67,7 +74,7 @@ def test_profile_of_empty_table_is_zeros(spark):
 
 def test_profile_shares(spark, with_nulls):
     got = {r.column_name: (r.null_count, r.null_pct, r.non_null_pct) for r in quality.profile(with_nulls).collect()}
-    assert got["id"] == (1, 33.33, 66.67)
+    assert got["id"] == (2, 28.57, 71.43)
 
 
 def test_profile_sampled_scales_nulls(spark):

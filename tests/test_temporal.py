@@ -29,7 +29,7 @@ def test_overlaps_give_one_row_per_version(spark):
 
 
 intervals = st.lists(
-    st.tuples(st.integers(1, 3), st.integers(0, 30), st.one_of(st.none(), st.integers(0, 12))),
+    st.tuples(st.integers(1, 3), st.integers(0, 30), st.one_of(st.none(), st.integers(-6, 12))),
     max_size=12,
 )
 points = st.lists(st.tuples(st.integers(1, 4), st.integers(-2, 45)), min_size=1, max_size=25)

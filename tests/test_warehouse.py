@@ -1,4 +1,6 @@
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +8,7 @@ from eventmart.operators import quality
 from eventmart.plans import tables
 from eventmart.plans.warehouse import STAGES, Warehouse, resume_warehouse
 from eventmart.session import new_run_folder
-from eventmart.sources.files import read_table
+from eventmart.sources.files import read_table, write_table
 from tests.plans import plan_text
 
 
@@ -79,6 +81,19 @@ def test_stop_and_resume_equals_uninterrupted(spark, raw, sf01):
     assert read_table(spark, f"{root}/bronze").count() == 30633
 
 
+def test_resume_redoes_a_stage_that_was_killed_in_its_second_run(spark, raw, sf01):
+    root = new_run_folder(spark, "wh-killed")
+    wh = Warehouse(spark, root, "2024-04-01")
+    wh.build(raw, ["bronze", "silver", "dim_users"])
+    # A second run of the same load date dies while it writes silver.
+    wh.mark_start("silver", dt.datetime.now(dt.timezone.utc))
+    part = spark.createDataFrame(wh.read("silver").limit(1000).collect(), wh.read("silver").schema)
+    write_table(part, wh.layout.table("silver"), ["event_date"])
+    assert wh.read("silver").count() == 1000
+    out = {r.table_name: r.row_count for r in resume_warehouse(spark, f"{sf01}/raw_events.parquet", root, "2024-04-01").collect()}
+    assert out["silver"] == wh.read("silver").count() == 29834
+
+
 def test_resume_skips_ingestion_when_raw_is_gone(spark, raw):
     root = new_run_folder(spark, "wh-gone")
     Warehouse(spark, root, "2024-04-01").build(raw, ["bronze"])
