@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.merging import MergeTable, merge_all
 from eventmart.llm.sketches import mixed
-from eventmart.llm.token_counts import REMEMBERED, in_pieces
+from eventmart.llm.token_counts import in_pieces
 
 SPACE = "▁"
 
@@ -28,7 +28,13 @@ SPACE = "▁"
 OWN_MARK = "\udfff"
 
 #: Every word is segmented in so many ways under one seed; its uses take turns.
-VARIANTS = 3
+VARIANTS = 2
+
+#: Words that a worker remembers, over all variants; it forgets all of them beyond that.
+REMEMBERED = 250_000
+
+#: Characters encoded at once; merging needs about a hundred times as many bytes.
+RUN = 1_000_000
 
 #: Runs of spaces with the word after them. No piece of the model reaches across.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -76,6 +82,8 @@ class PieceEncoder:
             return mixed(named[word] + place.astype(np.uint64) * np.uint64(2**32) + pair.astype(np.uint64)) < self.limit
 
         found, counts = merge_all(symbols, lengths, self.table, skip if self.limit else None)
+        single = (found >= self.size) & (found < self.size + 128)
+        found[single] = self.bytes[found[single] - self.size]
         ends = np.cumsum(counts)
         rare = np.unique(np.searchsorted(ends, np.flatnonzero(found >= self.size), "right"))
         data = found.astype("<u4").tobytes()
@@ -105,9 +113,6 @@ class PieceEncoder:
             out.append(b"".join(ids))
         return out
 
-    def decode(self, ids: bytes) -> str:
-        return self.model.decode(np.frombuffer(ids, "<u4").tolist())
-
 
 @lru_cache(maxsize=2)
 def encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
@@ -115,6 +120,11 @@ def encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
     return PieceEncoder(model, dropout, seed)
 
 
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def read_model(model_file: str) -> bytes:
     with open(model_file, "rb") as file:
         return file.read()
@@ -136,7 +146,7 @@ def encoded(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int =
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = encoder(model.value, dropout, seed)
         for texts in batches:
-            yield pd.Series([x for run in in_pieces(texts) for x in own.encode(run)], dtype=object)
+            yield pd.Series([x for run in in_pieces(texts, RUN) for x in own.encode(run)], dtype=object)
 
     rows = docs.select("doc_id", *keep, ids(F.coalesce("text", F.lit(""))).alias("ids"))
     return rows.withColumn("n_pieces", (F.octet_length("ids") / 4).cast("long"))
@@ -148,8 +158,8 @@ def decoded(rows: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(model.value, 0.0, 0)
+        own = decoder(model.value)
         for ids in batches:
-            yield ids.map(own.decode, na_action="ignore")
+            yield ids.map(lambda x: own.decode(np.frombuffer(x, "<u4").tolist()), na_action="ignore")
 
     return rows.withColumn("text", text("ids"))
