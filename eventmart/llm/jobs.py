@@ -50,10 +50,8 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, n_pieces, ids_crc32 and lossless.
     """
-    docs, model = table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model")
-    rows = piece_encoding.decoded(piece_encoding.encoded(docs, model, keep=["text"]).withColumnRenamed("text", "given"), model)
-    same = F.col("text") == F.coalesce("given", F.lit(""))
-    return rows.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), same.alias("lossless"))
+    rows = piece_encoding.encoded(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), verify=True)
+    return rows.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "lossless")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

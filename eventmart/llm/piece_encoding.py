@@ -9,7 +9,7 @@ always the same ones under the same seed, and decodes to itself under all.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -130,26 +130,37 @@ def read_model(model_file: str) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1, verify: bool = False) -> DataFrame:
     """Piece ids of every whole text: doc_id, ids and n_pieces, one row for each input row.
 
     ``ids`` are little-endian unsigned 32-bit numbers. Without dropout they are
-    the library's own, except that a text's own "▁" is kept apart from a space. A null text counts as empty and has no pieces. For other
-    segmentations, as in another epoch, give another ``seed``. The columns named
-    in ``keep`` come along.
+    the library's own, except that a text's own "▁" is kept apart from a space.
+    A null text counts as empty and has no pieces. For other segmentations, as
+    in another epoch, give another ``seed``. With ``verify`` each worker decodes
+    what it encoded, and column lossless says whether that gave the text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, lossless boolean")
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = encoder(model.value, dropout, seed)
         for texts in batches:
-            yield pd.Series([x for run in in_pieces(texts, RUN) for x in own.encode(run)], dtype=object)
+            # A run's ids leave the worker before the next run is encoded.
+            for run in in_pieces(texts, RUN):
+                ids = own.encode(run)
+                same = [text_of(own.model, i) == t for i, t in zip(ids, run, strict=True)] if verify else None
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": same})
 
-    rows = docs.select("doc_id", *keep, ids(F.coalesce("text", F.lit(""))).alias("ids"))
-    return rows.withColumn("n_pieces", (F.octet_length("ids") / 4).cast("long"))
+    rows = docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("pieces"))
+    n_pieces = (F.octet_length("pieces.ids") / 4).cast("long").alias("n_pieces")
+    return rows.select("doc_id", "pieces.ids", n_pieces, *(["pieces.lossless"] if verify else []))
+
+
+def text_of(model: sentencepiece.SentencePieceProcessor, ids: bytes) -> str:
+    """The text that ids stand for."""
+    return model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
 def decoded(rows: DataFrame, model_file: str) -> DataFrame:
@@ -160,6 +171,6 @@ def decoded(rows: DataFrame, model_file: str) -> DataFrame:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = decoder(model.value)
         for ids in batches:
-            yield ids.map(lambda x: own.decode(np.frombuffer(x, "<u4").tolist()), na_action="ignore")
+            yield ids.map(lambda x: text_of(own, x), na_action="ignore")
 
     return rows.withColumn("text", text("ids"))

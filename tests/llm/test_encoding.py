@@ -50,6 +50,8 @@ def test_pieces_vary_with_the_seed_and_decode_to_the_text(spark, dropout):
     docs, model = odd_documents(spark).union(documents(spark, scrambled(100) + [prose(i) for i in range(20)], 100)), file("piece_bpe_32k.model")
     rows = decoded(encoded(docs, model, dropout, seed=1), model)
     assert sorted((r["doc_id"] or -1, r["text"]) for r in rows.collect()) == sorted((i or -1, t) for i, t in texts_of(docs))
+    checked = encoded(docs, model, dropout, seed=1, verify=True)
+    assert checked.count() == docs.count() and checked.filter("lossless").count() == docs.count()
     one, again, other = ({r["doc_id"]: r["ids"] for r in encoded(docs, model, dropout, seed=s).collect()} for s in (1, 1, 2))
     assert one == again
     assert (one != other) == (dropout < 1)
