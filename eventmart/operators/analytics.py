@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.keys import digest_key, utc_text
+from eventmart.operators.cleaning import typed_events
 
 
 def _is(t: str):
@@ -178,15 +179,12 @@ def version_sales(versions: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def category_level1(categories: DataFrame) -> DataFrame:
-    """One top-level name per category id: from the smallest code other than 'unknown', else 'unknown'."""
-    known = F.when(F.col("category_code") != "unknown", F.struct("category_code", "category_l1"))
-    return (
-        categories.where(F.col("category_id").isNotNull())
-        .groupBy("category_id")
-        .agg(F.min(known).alias("_best"))
-        .select("category_id", F.coalesce(F.col("_best.category_l1"), F.lit("unknown")).alias("category_l1"))
-    )
+def category_names(categories: DataFrame) -> DataFrame:
+    """One code with its two levels per category id: the smallest code other than 'unknown', else 'unknown'."""
+    names = ("category_code", "category_l1", "category_l2")
+    known = F.when(F.col("category_code") != "unknown", F.struct(*names))
+    best = categories.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(F.min(known).alias("_best"))
+    return best.select("category_id", *[F.coalesce(F.col(f"_best.{c}"), F.lit("unknown")).alias(c) for c in names])
 
 
 def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories: DataFrame) -> DataFrame:
@@ -202,7 +200,7 @@ def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     ver = versions.select("product_sk", "category_id", "brand", F.col("price").cast("decimal(18,6)").alias("_p"))
-    l1 = category_level1(categories)
+    l1 = category_names(categories).select("category_id", "category_l1")
     return (
         per_version.join(ver, "product_sk")
         .join(l1, "category_id", "left")
@@ -387,3 +385,71 @@ def user_activity(silver: DataFrame, as_of=None) -> DataFrame:
         "events", "active_days", "sessions", "purchases",
         F.coalesce(F.col("_value"), F.lit(0)).cast("double").alias("purchase_value"),
     )
+
+
+def flat_events(facts: DataFrame, versions: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
+    """Every fact with its product version, the version's category names and its user's first date.
+
+    Category names join the versions first, which are far fewer than the facts,
+    so that facts are joined twice instead of three times.
+    """
+    names = ("category_code", "category_l1", "category_l2")
+    products = versions.select("product_sk", "product_id", "brand", "category_id", F.col("price").alias("version_price"))
+    products = products.join(category_names(categories), "category_id", "left")
+    joined = facts.join(products, "product_sk", "left").join(users.select("user_id", "first_event_date"), "user_id", "left")
+    return joined.select(
+        "event_id", "user_id", "user_session", "event_time", "event_type", "price_at_event", "event_date",
+        "product_id", "brand", "category_id", "version_price",
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in names], "first_event_date",
+    )
+
+
+def restated_days(first: DataFrame, late: DataFrame, arrived: str = "arrived_at") -> DataFrame:
+    """Per event date, the figures before and after late lines, and the last day that changed them.
+
+    Both inputs are raw event lines. One aggregation over all of them drops
+    repeated rows and tells which rows only the late lines brought, and when
+    each of those first arrived.
+    """
+    columns = [c for c in first.columns if c != arrived]
+    known = first.select(*columns, F.lit(True).alias("_known"), F.lit(None).cast("timestamp").alias("_arrived"))
+    lines = known.unionByName(late.select(*columns, F.lit(False).alias("_known"), F.col(arrived).alias("_arrived")))
+    rows = lines.transform(typed_events).groupBy(*columns).agg(F.bool_or("_known").alias("_known"), F.min("_arrived").alias("_arrived"))
+    known, bought, price = F.col("_known"), _is("purchase"), F.col("price").cast("decimal(24,6)")
+
+    def revenue(of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, price)), F.lit(0)).cast("double")
+
+    return rows.groupBy(F.to_date("event_time").alias("event_date")).agg(
+        F.count_if(known).alias("events_before"),
+        F.count(F.lit(1)).alias("events_after"),
+        F.count_if(known & bought).alias("purchases_before"),
+        F.count_if(bought).alias("purchases_after"),
+        revenue(known & bought).alias("revenue_before"),
+        revenue(bought).alias("revenue_after"),
+        F.to_date(F.max(F.when(~known, F.col("_arrived")))).alias("settled_on"),
+    )
+
+
+def basket_items(silver: DataFrame) -> DataFrame:
+    """The distinct products that each user bought in each session."""
+    bought = silver.where(_is("purchase") & F.col("user_session").isNotNull())
+    return bought.select("user_session", "user_id", "product_id").distinct()
+
+
+def bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share a basket, and how much more often than chance they do.
+
+    ``items`` are those of ``basket_items``, best read from a written table, as
+    they are used four times.
+    """
+    basket = ["user_session", "user_id"]
+    total = items.select(*basket).distinct().count()
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    one, other = (items.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    pairs = one.join(other, basket).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("product_id").alias(f"product_{side}"), F.col("_n").alias(f"baskets_{side}")), f"product_{side}")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = (F.col("baskets").cast("double") * total / by_chance).alias("lift")
+    return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift)

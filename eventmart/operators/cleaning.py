@@ -81,6 +81,11 @@ def derive_date(df: DataFrame, time: str = "event_time", column: str = "event_da
     return df.withColumn(column, F.to_date(F.col(time)))
 
 
+def typed_events(df: DataFrame) -> DataFrame:
+    """Typed and normalised event lines that have all required columns; repeated lines stay."""
+    return df.transform(cast_columns).transform(fill_defaults).transform(require_columns).transform(normalize_text)
+
+
 def clean_events(df: DataFrame, drop: Sequence[str] = ("ingestion_date", "arrived_at")) -> DataFrame:
     """Raw or bronze event lines to silver rows.
 
@@ -89,14 +94,7 @@ def clean_events(df: DataFrame, drop: Sequence[str] = ("ingestion_date", "arrive
     bookkeeping columns are dropped first so that one line loaded twice is one row.
     """
     base = df.drop(*[c for c in drop if c in df.columns])
-    return (
-        base.transform(cast_columns)
-        .transform(fill_defaults)
-        .transform(require_columns)
-        .transform(normalize_text)
-        .transform(dedup_rows)
-        .transform(derive_date)
-    )
+    return base.transform(typed_events).transform(dedup_rows).transform(derive_date)
 
 
 def rejected_rows(df: DataFrame, types: Mapping[str, str] = EVENT_TYPES, cols: Sequence[str] = REQUIRED) -> DataFrame:

@@ -5,9 +5,12 @@ An event matches a version of the same key when ``valid_from <= time`` and
 takes the newer version. Events that match nothing are kept with NULL version
 columns.
 
-Physical strategy: the version table is broadcast when its row count is under
-a checked bound; above it, the join shuffles on the key and the few keys that
-hold many events are salted, so no single task receives a hot key's events.
+Physical strategy: every version is repeated for each day that it covers and
+that has events, and joined on key and day. An event is so compared with the
+few versions of its own day, however many its key has had. These rows are
+broadcast when their bytes are under a checked bound; above it, the join
+shuffles, and the few days of a key that hold many events are salted, so no
+single task receives a hot key's events.
 """
 
 from __future__ import annotations
@@ -17,31 +20,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest version table broadcast to every task (rows; ~100 bytes each).
-BROADCAST_MAX_ROWS = 2_000_000
-# A key with more events than this is split over SALTS shuffle partitions.
+# Most data broadcast to every task, as bytes of the rows written as JSON.
+BROADCAST_MAX_BYTES = 200_000_000
+# A day of a key with more events than this is split over SALTS shuffle partitions.
 HOT_KEY_EVENTS = 1_000_000
 SALTS = 64
 
 
-def _in_force(ev_time: Column, start: Column, end: Column) -> Column:
-    return (start <= ev_time) & (end.isNull() | (ev_time < end))
+def day_number(time: str | Column) -> Column:
+    """Whole UTC days since 1970, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(time) / 86_400)
 
 
-def _salted_left_join(events: DataFrame, versions: DataFrame, key: str, time: str, hot_events: int, salts: int) -> DataFrame:
-    # Keys with many events are few (at most total / hot_events), so the hot
-    # key list is broadcast safely.
-    hot = events.groupBy(key).count().where(F.col("count") > hot_events).select(key, F.lit(True).alias("_hot"))
-    ev = events.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*events.columns), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    ver = versions.join(F.broadcast(hot), versions["_k"] == hot[key], "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot", key)
-    cond = (ev[key] == ver["_k"]) & (ev["_salt"] == ver["_salt"]) & _in_force(ev[time], ver["_from"], ver["_to"])
-    return ev.join(ver, cond, "left").drop(ev["_salt"]).drop(ver["_salt"])
+def event_days(events: DataFrame, time: str = "event_time") -> list[int]:
+    """The days on which events lie, as day numbers; the calendar bounds their count."""
+    days = events.select(day_number(time).alias("day")).distinct().collect()
+    return sorted(r.day for r in days if r.day is not None)
+
+
+def _salted(events: DataFrame, spans: DataFrame, hot_events: int, salts: int) -> tuple[DataFrame, DataFrame]:
+    # At most total / hot_events days of keys are hot, so their list is broadcast safely.
+    hot = events.groupBy("_key", "_day").count().where(F.col("count") > hot_events).select("_key", "_day", F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*events.columns), F.lit(salts))).otherwise(F.lit(0))
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    on = ["_key", "_day"]
+    events = events.join(F.broadcast(hot), on, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    return events, spans.join(F.broadcast(hot), on, "left").withColumn("_salt", F.explode(every)).drop("_hot")
+
+
+def _join_in_force(
+    events: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    time: str,
+    strategy: str = "auto",
+    days: Sequence[int] | None = None,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
+    hot_events: int = HOT_KEY_EVENTS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Left join events to the intervals (_key, _from, _to and others) that hold their time."""
+    known = F.lit(list(event_days(events, time) if days is None else days)).cast("array<bigint>")
+    first, last = day_number("_from"), day_number("_to")
+    covered = F.filter(known, lambda day: (day >= first) & (last.isNull() | (day <= last)))
+    if strategy == "auto":
+        size = F.octet_length(F.to_json(F.struct(*intervals.columns))) * F.size(covered).cast("long")
+        strategy = "broadcast" if (intervals.agg(F.sum(size)).first()[0] or 0) <= broadcast_max_bytes else "shuffle"
+    spans = intervals.withColumn("_day", F.explode(covered))
+    columns = [*events.columns, *[c for c in intervals.columns if c not in ("_key", "_from", "_to")]]
+    events = events.withColumns({"_key": F.col(key), "_day": day_number(time)})
+    on = ["_key", "_day"]
+    if strategy == "broadcast":
+        spans = F.broadcast(spans)
+    elif strategy == "shuffle":
+        events, spans = _salted(events, spans, hot_events, salts)
+        on.append("_salt")
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    events, spans = events.alias("e"), spans.alias("s")
+    at, end = F.col(f"e.{time}"), F.col("s._to")
+    matches = (F.col("s._from") <= at) & (end.isNull() | (at < end))
+    for name in on:
+        matches &= F.col(f"e.{name}") == F.col(f"s.{name}")
+    return events.join(spans, matches, "left").select(*columns)
 
 
 def point_in_time_join(
@@ -52,36 +93,23 @@ def point_in_time_join(
     start: str = "valid_from",
     end: str = "valid_to",
     columns: Sequence[str] = ("product_sk",),
-    strategy: str = "auto",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    hot_events: int = HOT_KEY_EVENTS,
-    salts: int = SALTS,
+    **plan,
 ) -> DataFrame:
     """Left join every event to each version in force at its time.
 
-    ``columns`` are taken from the version table, renamed with ``alias`` if given
-    as ``"name AS alias"``. ``strategy`` is ``"broadcast"``, ``"shuffle"`` or
-    ``"auto"`` (broadcast when the version table has at most
-    ``broadcast_max_rows`` rows, else a salted shuffle join).
+    ``columns`` are taken from the version table, renamed if given as
+    ``"name AS alias"``, and must not repeat a name of the events. ``plan`` may
+    set how Spark joins, never what: ``strategy`` is ``"broadcast"``,
+    ``"shuffle"`` or ``"auto"`` (by ``broadcast_max_bytes``); ``days`` gives the
+    events' ``event_days`` where the caller can find them with less work;
+    ``hot_events`` and ``salts`` rule the splitting of hot keys.
     """
-    picks = []
-    for c in columns:
-        parts = c.split(" AS ")
-        picks.append((parts[0].strip(), parts[-1].strip()))
-    ver = versions.select(
-        F.col(key).alias("_k"), F.col(start).alias("_from"), F.col(end).alias("_to"),
-        *[F.col(src).alias(dst) for src, dst in picks],
+    picks = [[part.strip() for part in c.split(" AS ")] for c in columns]
+    intervals = versions.select(
+        F.col(key).alias("_key"), F.col(start).alias("_from"), F.col(end).alias("_to"),
+        *[F.col(names[0]).alias(names[-1]) for names in picks],
     )
-    if strategy == "auto":
-        strategy = "broadcast" if ver.count() <= broadcast_max_rows else "shuffle"
-    if strategy == "broadcast":
-        cond = (events[key] == ver["_k"]) & _in_force(events[time], ver["_from"], ver["_to"])
-        joined = events.join(F.broadcast(ver), cond, "left")
-    elif strategy == "shuffle":
-        joined = _salted_left_join(events, ver, key, time, hot_events, salts)
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-    return joined.drop("_k", "_from", "_to")
+    return _join_in_force(events, intervals, key, time, **plan)
 
 
 def coverage_segments(
@@ -113,22 +141,17 @@ def coverage_segments(
 
 
 def join_coverage(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str = "product_id",
-    time: str = "event_time",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    events: DataFrame, versions: DataFrame, key: str = "product_id", time: str = "event_time", **plan
 ) -> DataFrame:
     """One row: events, events with no version, events with two or more, and the unmatched share.
 
     Each event falls in at most one coverage segment, so a single left join
     against the segments classifies every event without fanning rows out.
+    ``plan`` is that of ``point_in_time_join``.
     """
-    segs = coverage_segments(versions.distinct(), key)
-    seg = segs.select(F.col(key).alias("_k"), "seg_from", "seg_to", "depth")
-    cond = (events[key] == seg["_k"]) & _in_force(events[time], seg["seg_from"], seg["seg_to"])
-    side = F.broadcast(seg) if versions.count() <= broadcast_max_rows else seg
-    joined = events.select(key, time).join(side, cond, "left")
+    segments = coverage_segments(versions.distinct(), key)
+    segments = segments.select(F.col(key).alias("_key"), F.col("seg_from").alias("_from"), F.col("seg_to").alias("_to"), "depth")
+    joined = _join_in_force(events.select(key, time), segments, key, time, **plan)
     return joined.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("depth").isNull()).alias("unmatched_events"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.keys import surrogate_key
+from eventmart.functions.parsing import parse_instant
 from eventmart.operators import history, quality, temporal
 from eventmart.plans import incremental, tables
 from eventmart.plans.warehouse import table_checks
@@ -82,6 +83,11 @@ def scd2_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _days(spark: SparkSession, folder: str) -> list[int]:
+    """Days of the folder's events, read off the raw times alone."""
+    return temporal.event_days(tables.table(spark, folder, "raw_events").select(parse_instant("event_time").alias("event_time")))
+
+
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver event with each published version in force at its time (or NULLs)."""
     events = tables.silver(spark, folder).select(
@@ -89,7 +95,7 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     )
     versions = tables.table(spark, folder, "product_history").distinct()
     return temporal.point_in_time_join(
-        events, versions, columns=("product_sk", "price AS version_price", "valid_from")
+        events, versions, columns=("product_sk", "price AS version_price", "valid_from"), days=_days(spark, folder)
     ).select(
         "user_id", "product_id", "event_time", "event_type", "price", "user_session",
         "product_sk", "version_price", "valid_from",
@@ -98,7 +104,8 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Silver events without a published version, and those with two or more."""
-    return temporal.join_coverage(tables.silver(spark, folder), tables.table(spark, folder, "product_history"))
+    versions = tables.table(spark, folder, "product_history")
+    return temporal.join_coverage(tables.silver(spark, folder), versions, days=_days(spark, folder))
 
 
 CHANGE_POINTS_SQL = f"""

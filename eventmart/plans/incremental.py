@@ -132,14 +132,7 @@ def backfill_silver(
     that day in silver. Days may run in any order or twice.
     """
     cols = [c for c in raw.columns if c not in ("ingestion_date", "arrived_at")]
-    typed = (
-        raw.select(*cols)
-        .transform(cleaning.cast_columns)
-        .transform(cleaning.fill_defaults)
-        .transform(cleaning.require_columns)
-        .transform(cleaning.normalize_text)
-        .transform(cleaning.derive_date)
-    )
+    typed = raw.select(*cols).transform(cleaning.typed_events).transform(cleaning.derive_date)
     write_table(typed, f"{staging_path}/typed", ["event_date"])
     staged = read_table(spark, f"{staging_path}/typed")
     wanted = list(days) if days is not None else days_of(staged, "event_date")
@@ -191,13 +184,7 @@ class HistoryStore:
 
     def apply(self, lines: DataFrame) -> None:
         """Fold one batch of raw lines into the observations and the history."""
-        rows = (
-            lines.transform(cleaning.cast_columns)
-            .transform(cleaning.fill_defaults)
-            .transform(cleaning.require_columns)
-            .transform(cleaning.normalize_text)
-        )
-        new = self._observations(rows).persist()
+        new = self._observations(cleaning.typed_events(lines)).persist()
         try:
             new.write.mode("append").option("compression", "zstd").partitionBy("product_bucket").parquet(self.obs_path)
             touched = [r.product_bucket for r in new.select("product_bucket").distinct().collect()]

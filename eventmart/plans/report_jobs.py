@@ -9,9 +9,9 @@ from eventmart.plans import incremental, tables
 from eventmart.plans.warehouse import table_checks
 from eventmart.plans.build_jobs import gold_tables
 from eventmart.plans.history_jobs import VERSIONS_SQL
-from eventmart.plans.sql_parts import RAW_NINE, SILVER_SQL, TYPED_SQL
+from eventmart.plans.sql_parts import RAW_NINE, SILVER_ALL_SQL, SILVER_SQL, TYPED_SQL, silver_sql
 from eventmart.session import new_run_folder, use_utc
-from eventmart.sources.files import read_table
+from eventmart.sources.files import read_table, write_table
 
 
 def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +94,27 @@ def revenue_by_category_brand_asof(spark: SparkSession, folder: str) -> DataFram
     return analytics.revenue_by_category_brand(g["fact_events"], g["dim_products_scd2"], g["dim_categories"])
 
 
+def flat_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide table for dashboards, written by date: facts with their version, category and user."""
+    g, paths = _gold(spark, folder, "flat_events")
+    flat = analytics.flat_events(g["fact_events"], g["dim_products_scd2"], g["dim_categories"], g["dim_users"])
+    path = paths["fact_events"].rsplit("/", 1)[0] + "/flat_events"
+    write_table(flat, path, ["event_date"])
+    return read_table(spark, path).select(*flat.columns)
+
+
+def restated_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How the late delivery changes each day's figures, and when each day settled."""
+    return analytics.restated_days(tables.table(spark, folder, "raw_events"), tables.table(spark, folder, "late_events"))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that sell together, and how much more often than chance."""
+    path = f"{new_run_folder(spark, 'bought_together')}/items"
+    write_table(analytics.basket_items(tables.silver(spark, folder)), path)
+    return analytics.bought_together(read_table(spark, path))
+
+
 def history_category_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Categories the published history uses that the published category dimension lacks."""
     return analytics.history_category_orphans(
@@ -328,3 +349,46 @@ SELECT coalesce(string_split(c.code, '.')[1], 'unknown') AS category_l1, f.vbran
 FROM f LEFT JOIN c ON f.vcat = c.category_id
 GROUP BY ALL
 """
+
+FLAT_EVENTS_SQL = f"""
+WITH s AS {_S}, v AS ({VERSIONS_SQL}), d AS ({BUILD_DIM_CATEGORIES_SQL}),
+c AS (SELECT category_id, arg_min(category_l1, category_code) AS l1, arg_min(category_l2, category_code) AS l2, min(category_code) AS code
+      FROM d WHERE category_code <> 'unknown' GROUP BY category_id),
+u AS (SELECT user_id, CAST(min(event_time) AS DATE) AS first_event_date FROM s GROUP BY user_id)
+SELECT sha256(CAST(s.user_id AS VARCHAR) || '|' || CAST(s.product_id AS VARCHAR) || '|' || strftime(s.event_time, '%Y-%m-%d %H:%M:%S')) AS event_id,
+       s.user_id, s.user_session, s.event_time, s.event_type, s.price AS price_at_event, s.event_date,
+       v.product_id, v.brand, v.category_id, v.price AS version_price,
+       coalesce(c.code, 'unknown') AS category_code, coalesce(c.l1, 'unknown') AS category_l1,
+       coalesce(c.l2, 'unknown') AS category_l2, u.first_event_date
+FROM s LEFT JOIN v ON s.product_id = v.product_id AND v.valid_from <= s.event_time AND (v.valid_to IS NULL OR s.event_time < v.valid_to)
+LEFT JOIN c ON v.category_id = c.category_id
+LEFT JOIN u ON s.user_id = u.user_id
+"""
+
+_FIGURES = """SELECT event_date, count(*) AS events, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(CAST(sum(CAST(price AS DECIMAL(24, 6))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS revenue"""
+
+_SAME_ROW = " AND ".join(f"b.{c} IS NOT DISTINCT FROM n.{c}" for c in [*RAW_NINE.split(", "), "event_date"])
+
+RESTATED_DAYS_SQL = f"""
+WITH b AS {_S}, a AS ({SILVER_ALL_SQL}),
+arrivals AS (SELECT * EXCLUDE (arrived_at), min(timezone('UTC', arrived_at)) AS arrived
+             FROM ({silver_sql("late_events", "arrived_at")}) l GROUP BY ALL),
+settled AS (SELECT event_date, CAST(max(arrived) AS DATE) AS settled_on
+            FROM arrivals n WHERE NOT EXISTS (SELECT 1 FROM b WHERE {_SAME_ROW}) GROUP BY event_date),
+before AS ({_FIGURES} FROM b GROUP BY event_date), after AS ({_FIGURES} FROM a GROUP BY event_date)
+SELECT event_date, coalesce(before.events, 0) AS events_before, after.events AS events_after,
+       coalesce(before.purchases, 0) AS purchases_before, after.purchases AS purchases_after,
+       coalesce(before.revenue, 0) AS revenue_before, after.revenue AS revenue_after, settled_on
+FROM after LEFT JOIN before USING (event_date) LEFT JOIN settled USING (event_date)
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT user_session, user_id, product_id FROM {_S} s WHERE event_type = 'purchase' AND user_session IS NOT NULL),
+c AS (SELECT product_id, count(*) AS n FROM i GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets
+      FROM i x JOIN i y ON x.user_session = y.user_session AND x.user_id = y.user_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, baskets, ca.n AS baskets_a, cb.n AS baskets_b,
+       CAST(baskets AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT user_session, user_id FROM i) b) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
+"""

@@ -21,14 +21,14 @@ TYPED_SQL = {
 RAW_NINE = "event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
 
 
-def typed_sql(table: str) -> str:
-    """The typed rows of an event-line table."""
-    cols = [f"{TYPED_SQL[c]} AS {c}" if c in TYPED_SQL else c for c in RAW_NINE.split(", ")]
+def typed_sql(table: str, *more: str) -> str:
+    """The typed rows of an event-line table, with ``more`` of its columns as they are."""
+    cols = [f"{TYPED_SQL[c]} AS {c}" if c in TYPED_SQL else c for c in [*RAW_NINE.split(", "), *more]]
     return f"SELECT {', '.join(cols)} FROM {table}"
 
 
-def silver_sql(table: str) -> str:
-    """Silver rows cleaned from an event-line table (or a UNION of several)."""
+def silver_sql(table: str, *more: str) -> str:
+    """Silver rows cleaned from an event-line table (or a UNION of several), distinct with ``more`` of its columns."""
     return f"""
 SELECT DISTINCT event_time,
        trim(lower(event_type), ' ') AS event_type,
@@ -37,8 +37,8 @@ SELECT DISTINCT event_time,
        trim(lower(coalesce(brand, 'unknown')), ' ') AS brand,
        price, user_id,
        trim(lower(user_session), ' ') AS user_session,
-       CAST(event_time AS DATE) AS event_date
-FROM ({typed_sql(table)}) t
+       CAST(event_time AS DATE) AS event_date{"".join(f", {c}" for c in more)}
+FROM ({typed_sql(table, *more)}) t
 WHERE event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.operators import cleaning, dimensions, quality
-from eventmart.operators.temporal import BROADCAST_MAX_ROWS, point_in_time_join
+from eventmart.operators.temporal import point_in_time_join
 from eventmart.plans import incremental
 from eventmart.session import use_utc
 from eventmart.sources.files import path_exists, read_table, write_table
@@ -111,12 +111,9 @@ def enrich_with_versions(
 
     Cleaned rows already enriched by an earlier batch are skipped (compared on
     the full silver row, kept in the output), so each event appears once per
-    matching version however often its line arrives. The version table is
-    counted once, before the stream starts, to choose between broadcasting it
-    and a salted shuffle join.
+    matching version however often its line arrives.
     """
     check_names(lines)
-    strategy = "broadcast" if versions.count() <= BROADCAST_MAX_ROWS else "shuffle"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -124,9 +121,7 @@ def enrich_with_versions(
         if path_exists(spark, out_path):
             done = read_table(spark, out_path).select(*cleaned.columns)
             cleaned = cleaned.subtract(incremental.on_days_of(done, cleaned))
-        enriched = point_in_time_join(
-            cleaned, versions, columns=("product_sk", "price AS version_price", "valid_from"), strategy=strategy
-        )
+        enriched = point_in_time_join(cleaned, versions, columns=("product_sk", "price AS version_price", "valid_from"))
         enriched.write.mode("append").option("compression", "zstd").partitionBy("event_date").parquet(out_path)
 
     return _start(lines, checkpoint, once, foreachBatch=_each_batch(batch))

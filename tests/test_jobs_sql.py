@@ -42,6 +42,9 @@ CASES = [
     (merge_jobs.merge_late_silver, merge_jobs.MERGE_LATE_SILVER_SQL),
     (report_jobs.user_activity_segments, report_jobs.USER_ACTIVITY_SEGMENTS_SQL),
     (report_jobs.revenue_by_category_brand_asof, report_jobs.REVENUE_BY_CATEGORY_BRAND_ASOF_SQL),
+    (report_jobs.flat_events, report_jobs.FLAT_EVENTS_SQL),
+    (report_jobs.restated_days, report_jobs.RESTATED_DAYS_SQL),
+    (report_jobs.bought_together, report_jobs.BOUGHT_TOGETHER_SQL),
     (history_jobs.price_change_log, history_jobs.PRICE_CHANGE_LOG_SQL),
 ]
 

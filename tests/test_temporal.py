@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 from eventmart.operators import temporal
 from tests import brute
 from tests.conftest import rows_of
+from tests.plans import plan_text
 
 EV = "product_id long, event_time timestamp, user_id long"
 VER = "product_sk long, product_id long, valid_from timestamp, valid_to timestamp, price double"
@@ -28,6 +30,18 @@ def test_overlaps_give_one_row_per_version(spark):
     assert sorted(r.product_sk for r in temporal.point_in_time_join(ev, ver).collect()) == [10, 11]
 
 
+def test_events_meet_only_versions_of_their_day(spark):
+    """A product with a new price every hour for 40 days: each event is compared with a day's versions."""
+    ver = spark.range(960).selectExpr(
+        "id AS product_sk", "id div 960 AS product_id", "timestamp_seconds(1704067200 + id * 3600) AS valid_from",
+        "timestamp_seconds(1704067200 + (id + 1) * 3600) AS valid_to", "1D AS price",
+    )
+    ev = ver.selectExpr("product_id", "valid_from AS event_time", "product_sk AS user_id")
+    joined = temporal.point_in_time_join(ev, ver, strategy="shuffle")
+    assert joined.count() == joined.filter("product_sk = user_id").count() == 960
+    assert re.search(r"Left keys \[3\]: \[_key#\d+L, _day#\d+L, _salt", plan_text(joined))
+
+
 intervals = st.lists(
     st.tuples(st.integers(1, 3), st.integers(0, 30), st.one_of(st.none(), st.integers(-6, 12))),
     max_size=12,
@@ -62,7 +76,9 @@ def test_coverage_matches_brute_force(spark, ivs, pts):
     ev, ver, ver_rows, ev_rows = _frames(spark, ivs, pts)
     simple = [(v[1], v[2], v[3], v[0]) for v in ver_rows]
     counts = [len(brute.in_force(simple, p, t)) for p, t, _ in ev_rows]
-    r = temporal.join_coverage(ev, ver).first()
+    for strategy in ("broadcast", "shuffle"):
+        r = temporal.join_coverage(ev, ver, strategy=strategy, hot_events=2, salts=3).first()
+        assert (r.total_events, r.unmatched_events) == (len(ev_rows), counts.count(0))
     assert r.total_events == len(ev_rows)
     assert r.unmatched_events == sum(1 for c in counts if c == 0)
     assert r.multi_matched_events == sum(1 for c in counts if c >= 2)
