@@ -51,7 +51,7 @@ def build_dim_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category dimension; returned whether or not its key gate lets it publish."""
     wh = _warehouse(spark, "build_dim_categories")
     wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_categories"])
-    return read_table(spark, wh.layout.staging("dim_categories", wh.run_id))
+    return read_table(spark, wh.written["dim_categories"])
 
 
 def build_dim_products_scd2(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def scd2_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
         bad = quality.history_invariants(t).where(~F.col("passed")).count()
         return [*table_checks(t, key="product_sk"), ("invariants", "product_id", bad, bad == 0)]
 
-    out, _ = incremental.gated_replace(spark, merged, f"{root}/dim_products_scd2", f"{root}/_staging/history", gates)
+    out, _ = incremental.gated_replace(spark, merged, f"{root}/dim_products_scd2", f"{root}/_quality/dim_products_scd2", gates)
     return out
 
 

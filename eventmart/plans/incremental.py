@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import cleaning, history
 from eventmart.operators.quality import GateFailure, compare_columns, stage_report
 from eventmart.sources.files import read_table, write_table
+from eventmart.sources.versions import new_version, put_in_use, read_version
 
 
 def land(spark: SparkSession, lines: DataFrame, bronze_path: str, load_date: dt.date | str) -> None:
@@ -95,27 +96,26 @@ def gated_replace(
     spark: SparkSession,
     df: DataFrame,
     path: str,
-    staging_path: str,
+    report_path: str,
     gates,
     partition_by: list[str] | None = None,
     enforce: bool = True,
 ) -> tuple[DataFrame, list]:
-    """Stage ``df``, run ``gates`` on the staged copy, save them, then replace the table at ``path``.
+    """Write ``df`` as a new version of the table at ``path``, run ``gates`` on it, then put it in use.
 
-    ``gates`` maps the staged table to ``(check, subject, observed, passed)``
-    tuples; they are saved as JSON beside the staging folder. With ``enforce``
-    a failing gate raises ``GateFailure`` and leaves the table untouched;
-    without it the table is replaced and the verdict only reported.
+    ``gates`` maps the written version to ``(check, subject, observed, passed)``
+    tuples; they are saved as JSON at ``report_path``. With ``enforce`` a failing
+    gate raises ``GateFailure`` and the table stays as it was; without it the
+    table is replaced and the verdict only reported. ``read_version`` reads it.
     """
-    parts = partition_by or []
-    write_table(df, staging_path, parts)
-    staged = read_table(spark, staging_path, df.schema)
-    checks = gates(staged)
-    stage_report(spark, path.rsplit("/", 1)[-1], checks).coalesce(1).write.mode("overwrite").json(f"{staging_path}_report")
+    version = new_version(path)
+    write_table(df, version, partition_by or [])
+    checks = gates(read_table(spark, version, df.schema))
+    stage_report(spark, path.rsplit("/", 1)[-1], checks).coalesce(1).write.mode("overwrite").json(report_path)
     if enforce and not all(c[3] for c in checks):
         raise GateFailure(path, checks)
-    write_table(staged, path, parts, cluster="as_is")
-    return read_table(spark, path), checks
+    put_in_use(spark, version)
+    return read_version(spark, path), checks
 
 
 def backfill_silver(

@@ -146,7 +146,7 @@ def merge_dim_users(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(use_utc(spark), "merge_dim_users")
     merged = dimensions.merge_first_seen(tables.table(spark, folder, "user_first_seen"), tables.silver(spark, folder))
     out, _ = incremental.gated_replace(
-        spark, merged, f"{root}/dim_users", f"{root}/_staging/dim_users", lambda t: table_checks(t, key="user_id")
+        spark, merged, f"{root}/dim_users", f"{root}/_quality/dim_users", lambda t: table_checks(t, key="user_id")
     )
     return out
 
@@ -156,7 +156,7 @@ def merge_dim_categories(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(use_utc(spark), "merge_dim_categories")
     merged = dimensions.merge_categories(tables.table(spark, folder, "category_tree"), tables.categories(spark, folder))
     out, _ = incremental.gated_replace(
-        spark, merged, f"{root}/dim_categories", f"{root}/_staging/dim_categories",
+        spark, merged, f"{root}/dim_categories", f"{root}/_quality/dim_categories",
         lambda t: table_checks(t, key="category_id"), enforce=False,
     )
     return out

@@ -3,17 +3,17 @@
 Layout under one root folder::
 
     bronze/             raw text lines, partitioned by ingestion_date
-    silver/             cleaned events, partitioned by event_date
-    dim_users/ dim_categories/ dim_products_scd2/
-    fact_events/        partitioned by event_date
-    _staging/<table>/<run>/   each stage's output before its gates pass
+    silver/<version>/   cleaned events, partitioned by event_date
+    dim_users/ dim_categories/ dim_products_scd2/   likewise by version
+    fact_events/<version>/    partitioned by event_date
     _quality/<stage>/   the stage's latest check report (JSON)
     _profiles/<stage>/  column profiles (JSON, informational)
     _audit/             append-only run records (Parquet)
 
-Every stage after bronze writes to a staging folder, runs its gates on that
-durable copy, saves its report, and only then replaces the published table.
-A failed gate therefore leaves the published table as it was. Bronze checks
+Every stage after bronze writes a new version of its table, runs its gates on
+that durable copy, saves its report, and only then puts the version in use, in
+one step. A failed gate or a killed run therefore leaves the published table as
+it was. ``Warehouse.read`` finds the version in use. Bronze checks
 column names and the row count on the input before landing it. Stages read
 their inputs from the published tables, so any stage can run on its own.
 """
@@ -33,6 +33,7 @@ from eventmart.functions.keys import digest_key, utc_text
 from eventmart.operators import cleaning, dimensions, history, quality, temporal
 from eventmart.session import use_utc
 from eventmart.sources.files import path_exists, read_table, write_table
+from eventmart.sources.versions import new_version, put_in_use, read_version
 
 STAGES = ("bronze", "silver", "dim_users", "dim_categories", "dim_products_scd2", "fact_events")
 PARTITIONS = {"bronze": ["ingestion_date"], "silver": ["event_date"], "fact_events": ["event_date"]}
@@ -66,9 +67,6 @@ class Layout:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def staging(self, name: str, run_id: str) -> str:
-        return f"{self.root}/_staging/{name}/{run_id}"
-
     def report(self, stage: str) -> str:
         return f"{self.root}/_quality/{stage}"
 
@@ -145,6 +143,8 @@ class Warehouse:
         self.layout = Layout(root.rstrip("/"))
         self.load_date = str(load_date)
         self.run_id = run_id or uuid.uuid4().hex[:12]
+        #: The versions that this run wrote last, published or not.
+        self.written: dict[str, str] = {}
 
     # -- bookkeeping -------------------------------------------------------
     def save_report(self, stage: str, checks: Sequence[Check]) -> DataFrame:
@@ -188,20 +188,18 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         if name == "bronze":
             return self.spark.read.option("mergeSchema", "true").parquet(self.layout.table("bronze"))
-        return read_table(self.spark, self.layout.table(name))
+        return read_version(self.spark, self.layout.table(name))
 
     # -- generic staged stage ---------------------------------------------
     def _staged(self, name: str, df: DataFrame, gates: Callable[[DataFrame], list[Check]]) -> StageOutcome:
-        """Write ``df`` to staging, gate the staged copy, save the report, publish on success."""
-        parts = PARTITIONS.get(name, [])
-        staging = self.layout.staging(name, self.run_id)
-        write_table(df, staging, parts)
-        staged = read_table(self.spark, staging)
-        checks = gates(staged)
+        """Write ``df`` as a new version, gate it, save the report, put it in use on success."""
+        version = self.written[name] = new_version(self.layout.table(name))
+        write_table(df, version, PARTITIONS.get(name, []))
+        checks = gates(read_table(self.spark, version))
         report = self.save_report(name, checks)
         passed = all(c[3] for c in checks)
         if passed:
-            write_table(staged, self.layout.table(name), parts, cluster="as_is")
+            put_in_use(self.spark, version)
         return StageOutcome(name, checks[0][2], passed, report)
 
     # -- stages ------------------------------------------------------------
@@ -324,7 +322,7 @@ def completed_stages(wh: Warehouse) -> dict[str, int]:
     Stages run in a fixed order, so a stage is complete only when it succeeded
     after every stage before it last succeeded; the first incomplete stage and
     all later ones must run again. A stage that began again after its last
-    record was killed and may have left a partial table, so it is incomplete.
+    record was killed before it put its table in use, so it is incomplete.
     """
     audit = wh.audit()
     if audit is None:
@@ -359,8 +357,8 @@ def resume_warehouse(
     """Finish an interrupted build so it ends with the tables an uninterrupted run produces.
 
     Completed stages are not redone. Ingestion is skipped when the raw input is
-    gone but bronze holds the load date. Every stage replaces its table whole
-    (bronze its date partition), so a partial write is simply overwritten.
+    gone but bronze holds the load date. A stage that was killed is redone: its
+    partial version was never in use, and bronze replaces its date partition.
     """
     wh = Warehouse(spark, root, load_date)
     done = completed_stages(wh)

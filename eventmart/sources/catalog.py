@@ -17,12 +17,14 @@ def publish_tables(
     database: str,
     fmt: str = "parquet",
     partitions: Mapping[str, list[str]] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace each catalog table ``database.name`` with the table at ``sources[name]``.
 
     The database is created if absent. Every column is kept (a partition column
     stays a column, and stays the partitioning). A source path that holds no
-    table is skipped. Returns one row per published table with its row count.
+    table is skipped. ``options`` go to the writer of format ``fmt``; without any,
+    files are compressed with ZSTD. Returns one row per published table with its row count.
     """
     partitions = dict(partitions or {})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -31,7 +33,7 @@ def publish_tables(
         if not path_exists(spark, path):
             continue
         df = spark.read.parquet(path)
-        writer = df.write.format(fmt).mode("overwrite").option("compression", "zstd")
+        writer = df.write.format(fmt).mode("overwrite").options(**(options or {"compression": "zstd"}))
         if partitions.get(name):
             writer = writer.partitionBy(*partitions[name])
         writer.saveAsTable(f"`{database}`.`{name}`")

@@ -73,16 +73,19 @@ def read_csv_text(
     path: str,
     columns: Iterable[str] | None = None,
     null_tokens: Sequence[str] = CSV_NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headed CSV with every field as text; empty fields and null tokens become NULL.
 
     The header decides the column names; ``columns``, when given, fixes them
     and their order. Quoted fields may hold separators, quotes and newlines.
+    Where no field holds a newline, set ``multi_line`` to False: large files are
+    then split over many tasks, while otherwise one task reads each file.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "FAILFAST")
     )
@@ -107,8 +110,9 @@ def csv_to_parquet(
     parquet_path: str,
     columns: Iterable[str] | None = None,
     null_tokens: Sequence[str] = CSV_NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Convert headed CSV exports to ZSTD Parquet, every column as text; returns the written table."""
-    df = read_csv_text(spark, csv_path, columns, null_tokens)
+    df = read_csv_text(spark, csv_path, columns, null_tokens, multi_line)
     write_table(df, parquet_path)
     return read_table(spark, parquet_path)

@@ -1,0 +1,40 @@
+"""Tables that are replaced whole, in one step.
+
+Every version of such a table has a folder of its own below the table's path.
+A log beside them names the version in use. A new version is written and
+checked first; one small file added to the log then puts it in use. Readers so
+see the old table or the new one, whole, and a writer that dies changes
+nothing. Older versions stay until the owner of the storage removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventmart.sources.files import path_exists, read_table
+
+LOG_SCHEMA = "version string, since timestamp"
+
+
+def new_version(path: str) -> str:
+    """A fresh folder for the next version of the table at ``path``."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def put_in_use(spark: SparkSession, version: str) -> None:
+    """Make a folder from ``new_version`` the one that readers of its table get."""
+    path, name = version.rsplit("/", 1)
+    row = (name, dt.datetime.now(dt.timezone.utc))
+    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_in_use")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as last put in use."""
+    if not path_exists(spark, f"{path}/_in_use"):
+        raise FileNotFoundError(f"no version of {path} is in use")
+    log = read_table(spark, f"{path}/_in_use")
+    return read_table(spark, f"{path}/{log.agg(F.max_by('version', 'since')).first()[0]}")

@@ -8,7 +8,8 @@ from eventmart.operators import quality
 from eventmart.plans import tables
 from eventmart.plans.warehouse import STAGES, Warehouse, resume_warehouse
 from eventmart.session import new_run_folder
-from eventmart.sources.files import read_table, write_table
+from eventmart.sources.files import write_table
+from eventmart.sources.versions import new_version
 from tests.plans import plan_text
 
 
@@ -77,8 +78,9 @@ def test_stop_and_resume_equals_uninterrupted(spark, raw, sf01):
     again = {r.table_name: (r.row_count, r.gate_passed) for r in resume_warehouse(spark, f"{sf01}/raw_events.parquet", root, "2024-04-01").collect()}
     assert resumed == again
     assert list(resumed) == ["bronze", "silver", "dim_users", "dim_categories"]
-    assert read_table(spark, f"{root}/silver").count() == 29834
-    assert read_table(spark, f"{root}/bronze").count() == 30633
+    wh = Warehouse(spark, root, "2024-04-01")
+    assert wh.read("silver").count() == 29834
+    assert wh.read("bronze").count() == 30633
 
 
 def test_resume_redoes_a_stage_that_was_killed_in_its_second_run(spark, raw, sf01):
@@ -88,8 +90,8 @@ def test_resume_redoes_a_stage_that_was_killed_in_its_second_run(spark, raw, sf0
     # A second run of the same load date dies while it writes silver.
     wh.mark_start("silver", dt.datetime.now(dt.timezone.utc))
     part = spark.createDataFrame(wh.read("silver").limit(1000).collect(), wh.read("silver").schema)
-    write_table(part, wh.layout.table("silver"), ["event_date"])
-    assert wh.read("silver").count() == 1000
+    write_table(part, new_version(wh.layout.table("silver")), ["event_date"])
+    assert wh.read("silver").count() == 29834
     out = {r.table_name: r.row_count for r in resume_warehouse(spark, f"{sf01}/raw_events.parquet", root, "2024-04-01").collect()}
     assert out["silver"] == wh.read("silver").count() == 29834
 
