@@ -2,7 +2,7 @@
 
 Layout under one root folder::
 
-    bronze/             raw text lines, partitioned by ingestion_date
+    bronze/<version>/   raw text lines, partitioned by ingestion_date
     silver/<version>/   cleaned events, partitioned by event_date
     dim_users/ dim_categories/ dim_products_scd2/   likewise by version
     fact_events/<version>/    partitioned by event_date
@@ -13,16 +13,18 @@ Layout under one root folder::
 Every stage after bronze writes a new version of its table, runs its gates on
 that durable copy, saves its report, and only then puts the version in use, in
 one step. A failed gate or a killed run therefore leaves the published table as
-it was. ``Warehouse.read`` finds the version in use. Bronze checks
-column names and the row count on the input before landing it. Stages read
-their inputs from the published tables, so any stage can run on its own.
+it was, unless the warehouse is told that this gate only warns.
+``Warehouse.read`` finds the version in use. Bronze checks column names and the
+row count on the input before landing it; a load replaces only its own date.
+Stages read their inputs from the published tables, so any stage can run on its
+own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,9 @@ from eventmart.sources.versions import new_version, put_in_use, read_version
 
 STAGES = ("bronze", "silver", "dim_users", "dim_categories", "dim_products_scd2", "fact_events")
 PARTITIONS = {"bronze": ["ingestion_date"], "silver": ["event_date"], "fact_events": ["event_date"]}
-FACT_COLUMNS = (
-    "event_id", "user_id", "product_sk", "event_time", "event_type", "price_at_event", "user_session", "event_date",
-)
+DIMENSION_KEYS = {"dim_users": "user_id", "dim_categories": "category_id", "dim_products_scd2": "product_sk"}
+# Every gate that can hold a table back, as ``warn_only`` names them.
+EVERY_GATE = tuple(f"{s}.{c}" for s in STAGES for c in ("schema", "row_count", "not_null", "primary_key"))
 
 RESULT_SCHEMA = "table_name string, row_count bigint, gate_passed boolean"
 STARTED_SCHEMA = "job_name string, start_time timestamp, load_date date"
@@ -84,10 +86,12 @@ class Layout:
 
 @dataclass
 class StageOutcome:
+    """``passed`` tells whether every gate held, ``stopped`` whether one that failed kept the table as it was."""
+
     name: str
     rows: int
     passed: bool
-    report: DataFrame | None = None
+    stopped: bool
 
 
 def fact_rows(silver: DataFrame, versions: DataFrame, strategy: str = "auto") -> DataFrame:
@@ -123,6 +127,11 @@ def table_checks(df: DataFrame, not_null: Sequence[str] = (), key: str | None =
     return checks
 
 
+def fact_checks(facts: DataFrame) -> list[Check]:
+    """The gates of the fact table."""
+    return table_checks(facts, ["event_id", "user_id", "event_time"], unmatched="product_sk")
+
+
 def _profile_checks(profile_rows, not_null: Sequence[str]) -> list[Check]:
     """Row-count and NULL gates read off a collected column profile (no extra scan)."""
     by_col = {r.column_name: r for r in profile_rows}
@@ -136,13 +145,26 @@ def _profile_checks(profile_rows, not_null: Sequence[str]) -> list[Check]:
 
 
 class Warehouse:
-    """One warehouse root and the stages that build it."""
+    """One warehouse root and the stages that build it.
 
-    def __init__(self, spark: SparkSession, root: str, load_date: dt.date | str, run_id: str | None = None):
+    ``warn_only`` names gates as ``"<stage>.<check>"``, such as
+    ``"dim_categories.primary_key"``. When one of them fails, the report and the
+    run record say so, and the table is replaced all the same.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        load_date: dt.date | str,
+        run_id: str | None = None,
+        warn_only: Collection[str] = (),
+    ):
         self.spark = use_utc(spark)
         self.layout = Layout(root.rstrip("/"))
         self.load_date = str(load_date)
         self.run_id = run_id or uuid.uuid4().hex[:12]
+        self.warn_only = frozenset(warn_only)
         #: The versions that this run wrote last, published or not.
         self.written: dict[str, str] = {}
 
@@ -186,21 +208,25 @@ class Warehouse:
         return read_table(self.spark, self.layout.audit)
 
     def read(self, name: str) -> DataFrame:
-        if name == "bronze":
-            return self.spark.read.option("mergeSchema", "true").parquet(self.layout.table("bronze"))
-        return read_version(self.spark, self.layout.table(name))
+        """The table in use; bronze has the columns of all its deliveries."""
+        return read_version(self.spark, self.layout.table(name), merge_schema=name == "bronze")
 
     # -- generic staged stage ---------------------------------------------
+    def judge(self, name: str, checks: Sequence[Check]) -> StageOutcome:
+        """Save a stage's report and tell whether its table may be replaced."""
+        self.save_report(name, checks)
+        failed = [f"{name}.{c[0]}" for c in checks if not c[3]]
+        rows = next(c[2] for c in checks if c[0] == "row_count")
+        return StageOutcome(name, rows, not failed, not self.warn_only.issuperset(failed))
+
     def _staged(self, name: str, df: DataFrame, gates: Callable[[DataFrame], list[Check]]) -> StageOutcome:
-        """Write ``df`` as a new version, gate it, save the report, put it in use on success."""
+        """Write ``df`` as a new version, gate it, save the report, put it in use unless a gate stops it."""
         version = self.written[name] = new_version(self.layout.table(name))
         write_table(df, version, PARTITIONS.get(name, []))
-        checks = gates(read_table(self.spark, version))
-        report = self.save_report(name, checks)
-        passed = all(c[3] for c in checks)
-        if passed:
+        out = self.judge(name, gates(read_table(self.spark, version, df.schema)))
+        if not out.stopped:
             put_in_use(self.spark, version)
-        return StageOutcome(name, checks[0][2], passed, report)
+        return out
 
     # -- stages ------------------------------------------------------------
     def bronze(self, raw: DataFrame) -> StageOutcome:
@@ -212,12 +238,12 @@ class Warehouse:
             prof = self.save_profile("bronze", raw)
             n = int(prof[0].row_count) if prof else 0
             checks = [("schema", "*", 0, True), ("row_count", "*", n, n >= 1)]
-        report = self.save_report("bronze", checks)
-        passed = all(c[3] for c in checks)
-        if passed:
-            landed = cleaning.stamp_ingestion(raw, self.load_date)
-            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], replace="partitions", cluster="evenly")
-        return StageOutcome("bronze", checks[1][2], passed, report)
+        out = self.judge("bronze", checks)
+        if not out.stopped:
+            version = new_version(self.layout.table("bronze"))
+            write_table(cleaning.stamp_ingestion(raw, self.load_date), version, ["ingestion_date"], cluster="evenly")
+            put_in_use(self.spark, version, "ingestion_date", [self.load_date])
+        return out
 
     def silver(self) -> StageOutcome:
         df = cleaning.clean_events(self.read("bronze"))
@@ -225,42 +251,43 @@ class Warehouse:
             "silver", df, lambda t: _profile_checks(self.save_profile("silver", t), cleaning.REQUIRED)
         )
 
+    def dimension(self, name: str, df: DataFrame) -> StageOutcome:
+        """Replace a dimension by ``df``, gated on its rows and its key."""
+        return self._staged(name, df, lambda t: table_checks(t, key=DIMENSION_KEYS[name]))
+
     def dim_users(self) -> StageOutcome:
-        df = dimensions.first_seen(self.read("silver"))
-        return self._staged("dim_users", df, lambda t: table_checks(t, key="user_id"))
+        return self.dimension("dim_users", dimensions.first_seen(self.read("silver")))
 
     def dim_categories(self) -> StageOutcome:
-        df = dimensions.category_dimension(self.read("silver"))
-        return self._staged("dim_categories", df, lambda t: table_checks(t, key="category_id"))
+        return self.dimension("dim_categories", dimensions.category_dimension(self.read("silver")))
 
     def dim_products_scd2(self) -> StageOutcome:
-        df = history.scd2(self.read("silver"))
-        return self._staged("dim_products_scd2", df, lambda t: table_checks(t, key="product_sk"))
+        return self.dimension("dim_products_scd2", history.scd2(self.read("silver")))
 
     def fact_events(self) -> StageOutcome:
         df = fact_rows(self.read("silver"), self.read("dim_products_scd2"))
-
-        def gates(t: DataFrame) -> list[Check]:
-            return table_checks(t, ["event_id", "user_id", "event_time"], unmatched="product_sk")
-
-        return self._staged("fact_events", df, gates)
+        return self._staged("fact_events", df, fact_checks)
 
     # -- runs ----------------------------------------------------------------
-    def run_stage(self, name: str, raw: DataFrame | None = None) -> StageOutcome:
-        """Run one stage with its run record; a failed gate is recorded, then raised."""
+    def recorded(self, name: str, work: Callable[[], StageOutcome]) -> StageOutcome:
+        """Do a stage's work with its run record; a gate that stops it is recorded, then raised."""
         start = dt.datetime.now(dt.timezone.utc)
         self.mark_start(name, start)
         try:
-            out = self.bronze(raw) if name == "bronze" else getattr(self, name)()
+            out = work()
         except Exception as exc:
             self.record(name, start, "failed", 0, f"{type(exc).__name__}: {exc}")
             raise
-        if not out.passed:
+        if out.stopped:
             self.record(name, start, "failed", 0, f"quality gate failed for {name}")
             raise quality.GateFailure(name, out.rows)
-        self.record(name, start, "success", out.rows, None)
+        self.record(name, start, "success", out.rows, None if out.passed else f"quality gate warned for {name}")
         return out
 
+    def run_stage(self, name: str, raw: DataFrame | None = None) -> StageOutcome:
+        """Build one table from those before it."""
+        return self.recorded(name, lambda: self.bronze(raw) if name == "bronze" else getattr(self, name)())
+
     def build(
         self,
         raw: DataFrame | None,
@@ -283,7 +310,7 @@ class Warehouse:
                 continue
             try:
                 out = self.run_stage(name, raw)
-                rows.append((name, out.rows, True))
+                rows.append((name, out.rows, out.passed))
             except quality.GateFailure as failure:
                 rows.append((name, failure.args[1] if len(failure.args) > 1 else 0, False))
                 if stop_on_failure:
@@ -358,7 +385,7 @@ def resume_warehouse(
 
     Completed stages are not redone. Ingestion is skipped when the raw input is
     gone but bronze holds the load date. A stage that was killed is redone: its
-    partial version was never in use, and bronze replaces its date partition.
+    partial version was never in use.
     """
     wh = Warehouse(spark, root, load_date)
     done = completed_stages(wh)

@@ -1,40 +1,75 @@
-"""Tables that are replaced whole, in one step.
+"""Tables that are replaced in one step, whole or by some of their partitions.
 
 Every version of such a table has a folder of its own below the table's path.
-A log beside them names the version in use. A new version is written and
-checked first; one small file added to the log then puts it in use. Readers so
-see the old table or the new one, whole, and a writer that dies changes
-nothing. Older versions stay until the owner of the storage removes them.
+A log beside them names the versions in use. A new version is written and
+checked first; one small file added to the log then puts it in use, either for
+the whole table or for some values of its partition column. Readers so see the
+old rows or the new ones, never a mixture, and a writer that dies changes
+nothing. Partitions that a version does not replace are not rewritten. Older
+versions stay until the owner of the storage removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.sources.files import path_exists, read_table
 
-LOG_SCHEMA = "version string, since timestamp"
+LOG_SCHEMA = "version string, since timestamp, column string, parts array<string>"
 
 
 def new_version(path: str) -> str:
     """A fresh folder for the next version of the table at ``path``."""
-    return f"{path}/{uuid.uuid4().hex}"
+    return f"{path}/version=v{uuid.uuid4().hex}"
 
 
-def put_in_use(spark: SparkSession, version: str) -> None:
-    """Make a folder from ``new_version`` the one that readers of its table get."""
+def put_in_use(spark: SparkSession, version: str, column: str | None = None, parts: Iterable | None = None) -> None:
+    """Make a folder from ``new_version`` the one that readers of its table get.
+
+    With ``column`` and ``parts`` it replaces only the partitions of these
+    values; a value for which it holds no rows is empty from then on.
+    """
     path, name = version.rsplit("/", 1)
-    row = (name, dt.datetime.now(dt.timezone.utc))
+    row = (name, dt.datetime.now(dt.timezone.utc), column, None if parts is None else sorted(map(str, parts)))
     spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_in_use")
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path`` as last put in use."""
+def replacements(spark: SparkSession, path: str) -> list[Row]:
+    """The log of the table at ``path``, oldest first: one row for each replacement."""
     if not path_exists(spark, f"{path}/_in_use"):
+        return []
+    return sorted(read_table(spark, f"{path}/_in_use").collect(), key=lambda row: row.since)
+
+
+def read_version(
+    spark: SparkSession, path: str, until: dt.datetime | None = None, merge_schema: bool = False
+) -> DataFrame:
+    """The table at ``path`` as last put in use, or as it was at ``until`` (a ``since`` of some log).
+
+    ``merge_schema`` gives the columns of all versions in use, NULL where one lacks them.
+    """
+    whole, column, holders = None, None, {}
+    for row in replacements(spark, path):
+        if until is not None and row.since > until:
+            break
+        if row.parts is None:
+            whole, holders = row.version, {}
+        else:
+            column = row.column
+            holders.update(dict.fromkeys(row.parts, row.version))
+    if not whole and not holders:
         raise FileNotFoundError(f"no version of {path} is in use")
-    log = read_table(spark, f"{path}/_in_use")
-    return read_table(spark, f"{path}/{log.agg(F.max_by('version', 'since')).first()[0]}")
+    if not holders:
+        return read_table(spark, f"{path}/{whole}")
+    used = sorted({*holders.values(), *([whole] if whole else [])})
+    reader = spark.read.option("basePath", path).option("mergeSchema", merge_schema)
+    pairs = [F.lit(text) for value, version in holders.items() for text in (value, version.split("=")[1])]
+    holder = F.create_map(*pairs)[F.col(column).cast("string")]
+    if whole:
+        holder = F.coalesce(holder, F.lit(whole.split("=")[1]))
+    return reader.parquet(*[f"{path}/{version}" for version in used]).where(F.col("version") == holder).drop("version")
