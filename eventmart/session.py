@@ -23,13 +23,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data.
 
-    Taken from ``spark.checkpoint.dir``; falls back to the session's warehouse
-    folder, which is shared storage by the same convention.
+    Taken from ``spark.checkpoint.dir``. Without it a local session uses its
+    warehouse folder, and a cluster session is refused, since its executors
+    might not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
