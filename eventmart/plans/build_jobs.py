@@ -8,6 +8,8 @@ wrote. Run folders live under the session's shared folder (see
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,29 +99,47 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{out}/quarantine")
 
 
-def gold_tables(spark: SparkSession, folder: str, root: str) -> dict[str, str]:
-    """Write the four gold tables as built from the folder's raw lines; returns their paths.
+GOLD = ("dim_users", "dim_categories", "dim_products_scd2", "fact_events")
+
+
+def gold_tables(spark: SparkSession, folder: str, root: str, names: Sequence[str] = GOLD) -> dict[str, str]:
+    """Write these gold tables as built from the folder's raw lines; returns their paths.
 
     Silver is materialised once and every gold table is built from that copy.
+    Facts need the product versions, so ``names`` must hold those too.
     """
     write_table(tables.silver(spark, folder), f"{root}/silver", ["event_date"])
     silver = read_table(spark, f"{root}/silver")
-    paths = {n: f"{root}/{n}" for n in ("dim_users", "dim_categories", "dim_products_scd2", "fact_events")}
-    write_table(dimensions.first_seen(silver), paths["dim_users"])
-    write_table(dimensions.category_dimension(silver), paths["dim_categories"])
-    write_table(history.scd2(silver), paths["dim_products_scd2"])
-    versions = read_table(spark, paths["dim_products_scd2"])
-    write_table(fact_rows(silver, versions), paths["fact_events"], ["event_date"])
+    paths = {name: f"{root}/{name}" for name in GOLD if name in names}
+    if "dim_users" in paths:
+        write_table(dimensions.first_seen(silver), paths["dim_users"])
+    if "dim_categories" in paths:
+        write_table(dimensions.category_dimension(silver), paths["dim_categories"])
+    if "dim_products_scd2" in paths:
+        write_table(history.scd2(silver), paths["dim_products_scd2"])
+    if "fact_events" in paths:
+        versions = read_table(spark, paths["dim_products_scd2"])
+        write_table(fact_rows(silver, versions), paths["fact_events"], ["event_date"])
     return paths
 
 
-def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the four gold tables as catalog tables of a fresh database; their row counts."""
+def publish_gold(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish the four gold tables as catalog tables of ``database``; their row counts.
+
+    Tables that it already holds are replaced. Without a name, the database is a
+    fresh one. ``fmt`` and ``options`` go to Spark's writer.
+    """
     root = new_run_folder(use_utc(spark), "publish_gold")
     paths = gold_tables(spark, folder, root)
-    database = "gold_" + root.rsplit("-", 1)[-1]
+    database = database or "gold_" + root.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/catalog'")
-    return publish_tables(spark, paths, database, partitions={"fact_events": ["event_date"]})
+    return publish_tables(spark, paths, database, fmt, {"fact_events": ["event_date"]}, options)
 
 
 def fact_date_range_scan(spark: SparkSession, folder: str, from_date: str = "2024-02-01", to_date: str = "2024-02-07") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.functions.keys import digest_key, utc_text
 from eventmart.operators import analytics, cleaning, dimensions
 from eventmart.plans import incremental, tables
 from eventmart.plans.warehouse import table_checks
@@ -67,11 +68,13 @@ def event_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids that several facts share."""
-    return analytics.event_id_collisions(tables.facts(spark, folder))
+    event_id = digest_key("user_id", "product_id", utc_text("event_time"))
+    return analytics.event_id_collisions(tables.silver(spark, folder).withColumn("event_id", event_id))
 
 
-def _gold(spark: SparkSession, folder: str, name: str):
-    paths = gold_tables(spark, folder, new_run_folder(spark, name))
+def _gold(spark: SparkSession, folder: str, name: str, *more: str):
+    """Product versions, facts and ``more`` gold tables, and their paths."""
+    paths = gold_tables(spark, folder, new_run_folder(spark, name), ["dim_products_scd2", "fact_events", *more])
     return {n: read_table(spark, p) for n, p in paths.items()}, paths
 
 
@@ -90,13 +93,13 @@ def version_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_category_brand_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase revenue by top-level category and brand of the version in force at each purchase."""
-    g, _ = _gold(spark, folder, "revenue_by_category_brand_asof")
+    g, _ = _gold(spark, folder, "revenue_by_category_brand_asof", "dim_categories")
     return analytics.revenue_by_category_brand(g["fact_events"], g["dim_products_scd2"], g["dim_categories"])
 
 
 def flat_events(spark: SparkSession, folder: str) -> DataFrame:
     """One wide table for dashboards, written by date: facts with their version, category and user."""
-    g, paths = _gold(spark, folder, "flat_events")
+    g, paths = _gold(spark, folder, "flat_events", "dim_categories", "dim_users")
     flat = analytics.flat_events(g["fact_events"], g["dim_products_scd2"], g["dim_categories"], g["dim_users"])
     path = paths["fact_events"].rsplit("/", 1)[0] + "/flat_events"
     write_table(flat, path, ["event_date"])

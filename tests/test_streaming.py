@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.operators import cleaning, history
+from eventmart.operators import cleaning, dimensions, history
+from eventmart.operators.temporal import point_in_time_join
 from eventmart.plans import incremental, tables
 from eventmart.session import new_run_folder
-from eventmart.sources.files import read_table
+from eventmart.sources.files import read_table, write_table
 from eventmart.streaming import streams
 from tests.conftest import rows_of
 
@@ -68,6 +69,40 @@ def test_silver_dedup_stream_equals_batch(spark, landing, sf01):
     assert rejected == cleaning.rejected_rows(tables.table(spark, sf01, "late_events")).count()
 
 
+def test_silver_upsert_stream_stopped_and_restarted(spark, landing, sf01):
+    root, schema, _ = landing
+    out, src = new_run_folder(spark, "upsert-stream"), f"{root}/upsert"
+    write_table(tables.silver(spark, sf01), f"{out}/silver", ["event_date"])
+    for upto in (1, 3):
+        deliver(spark, src, upto)
+        streams.upsert_into_silver(source(spark, src, schema), f"{out}/silver", f"{out}/s", f"{out}/_ck").awaitTermination()
+    got = read_table(spark, f"{out}/silver")
+    both = tables.table(spark, sf01, "raw_events").unionByName(tables.table(spark, sf01, "late_events").drop("arrived_at"))
+    assert rows_of(got.collect()) == rows_of(cleaning.clean_events(both).select(*got.columns).collect())
+
+
+def test_first_seen_stream_stopped_and_restarted(spark, landing, sf01):
+    root, schema, _ = landing
+    out, src = new_run_folder(spark, "users-stream"), f"{root}/users"
+    for upto in (1, 3):
+        deliver(spark, src, upto)
+        streams.first_seen_upsert(source(spark, src, schema), f"{out}/users", f"{out}/s", f"{out}/_ck").awaitTermination()
+    want = dimensions.first_seen(cleaning.clean_events(tables.table(spark, sf01, "late_events")))
+    assert rows_of(read_table(spark, f"{out}/users").select(*want.columns).collect()) == rows_of(want.collect())
+
+
+def test_enrichment_stream_stopped_and_restarted(spark, landing, sf01):
+    root, schema, _ = landing
+    out, src = new_run_folder(spark, "enrich-stream"), f"{root}/enrich"
+    versions = tables.table(spark, sf01, "product_history").distinct()
+    for upto in (1, 3):
+        deliver(spark, src, upto)
+        streams.enrich_with_versions(source(spark, src, schema), versions, f"{out}/e", f"{out}/_ck").awaitTermination()
+    events = cleaning.clean_events(tables.table(spark, sf01, "late_events"))
+    want = point_in_time_join(events, versions, columns=("product_sk", "price AS version_price", "valid_from"))
+    assert rows_of(read_table(spark, f"{out}/e").select(*want.columns).collect()) == rows_of(want.collect())
+
+
 def test_product_history_stream_equals_full_rebuild(spark, landing, sf01):
     root, schema, _ = landing
     out = new_run_folder(spark, "history-stream")

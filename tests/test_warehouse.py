@@ -1,15 +1,18 @@
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import quality
 from eventmart.plans import tables
+from eventmart.plans.build_jobs import publish_gold
 from eventmart.plans.warehouse import STAGES, Warehouse, resume_warehouse
 from eventmart.session import new_run_folder
 from eventmart.sources.files import write_table
 from eventmart.sources.versions import new_version
+from tests.conftest import data_dir
 from tests.plans import plan_text
 
 
@@ -103,12 +106,12 @@ def test_resume_skips_ingestion_when_raw_is_gone(spark, raw):
     assert out["bronze"] == 30633 and out["silver"] == 29834
 
 
-def test_publish_keeps_partition_column(spark, sf01):
-    from eventmart.plans.build_jobs import publish_gold
-
-    counts = {r.table_name: r.row_count for r in publish_gold(spark, sf01).collect()}
-    assert counts["fact_events"] == 29834 and len(counts) == 4
-    db = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("gold_")][-1]
-    assert "event_date" in spark.table(f"{db}.fact_events").columns
-    again = publish_gold(spark, sf01)
-    assert {r.table_name: r.row_count for r in again.collect()} == counts
+def test_publishing_twice_to_one_database_replaces_its_tables(spark):
+    folder = data_dir("sf0.001")
+    database = "shop_" + uuid.uuid4().hex[:8]
+    first = publish_gold(spark, folder, database, "orc", {"compression": "zlib"}).collect()
+    assert publish_gold(spark, folder, database, "orc", {"compression": "zlib"}).collect() == first
+    counts = {r.table_name: r.row_count for r in first}
+    assert len(counts) == 4 and {t.name for t in spark.catalog.listTables(database)} == set(counts)
+    facts = spark.table(f"{database}.fact_events")
+    assert facts.count() == counts["fact_events"] > 0 and "event_date" in facts.columns
