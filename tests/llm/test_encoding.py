@@ -9,6 +9,7 @@ import sentencepiece
 from tests.llm.rows import documents, empty, odd_documents, prose
 from tokenizers import Tokenizer
 
+from eventmart.llm import piece_encoding
 from eventmart.llm.packing import packed, piece_lengths
 from eventmart.llm.piece_encoding import decoded, encoded
 from eventmart.llm.token_counts import token_counts
@@ -58,6 +59,28 @@ def test_pieces_vary_with_the_seed_and_decode_to_the_text(spark, dropout):
     assert encoded(empty(spark), model).count() == 0
 
 
+def test_every_use_of_a_word_has_its_own_skips(spark):
+    docs, model = documents(spark, ["understanding " * 2000] * 2), file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    one, other = (np.frombuffer(r["ids"], "<u4").tolist() for r in encoded(docs, model, 0.1).orderBy("doc_id").collect())
+    assert one != other
+    ways = {" ".join(library.id_to_piece(ids)).replace(" ▁", "\n▁") for ids in (one, other)}
+    assert len({word for text in ways for word in text.split("\n")}) > 20
+
+
+def test_remembered_words_change_no_pieces(monkeypatch):
+    with open(file("piece_bpe_32k.model"), "rb") as model:
+        model = model.read()
+    texts, names = [prose(i) for i in range(40)] + scrambled(40), np.arange(80).astype(np.uint64)
+    for dropout in (0.0, 0.1, 0.6):
+        monkeypatch.setattr(piece_encoding, "SHORT", 16)
+        warm = piece_encoding.PieceEncoder(model, dropout, 3)
+        warm.encode(texts[::-1], names)
+        want = warm.encode(texts, names)
+        monkeypatch.setattr(piece_encoding, "SHORT", 0)
+        assert piece_encoding.PieceEncoder(model, dropout, 3).encode(texts, names) == want
+
+
 def test_packing_holds_every_token_once(spark):
     docs = odd_documents(spark).filter("doc_id is not null").distinct().union(documents(spark, scrambled(300), 100))
     library = Tokenizer.from_file(file("byte_bpe_50k.json"))
