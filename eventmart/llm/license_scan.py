@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -114,10 +115,11 @@ def licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: floa
                 uses = Counter(words)
                 for name, template in words_of.items():
                     # Coverage cannot exceed the share of the template's words that the text has at all.
-                    if sum(w in uses for w in template) < least * len(template):
+                    needed = ceil(least * len(template) - 1e-9)
+                    if sum(w in uses for w in template) < needed:
                         continue
                     best = (0.0, 0, 0)
-                    for rare in sorted({w for w in template if w in uses}, key=lambda w: (uses[w], w))[: 1 + int(len(template) * (1 - least))]:
+                    for rare in sorted({w for w in template if w in uses}, key=lambda w: (uses[w], w))[: 1 + len(template) - needed]:
                         for begin, end in passages(words, template, rare):
                             pairs = aligned(words[begin:end], template)
                             if pairs and len(pairs) / len(template) > best[0]:
