@@ -2,7 +2,8 @@
 
 A text and a template are anchored on words that occur once in both. The
 longest run of anchors in the same order in both is kept, and the gaps between
-them are aligned in the same way. The share of the template's words that align
+them are aligned in the same way; a gap without such words is split at its
+longest common run. The share of the template's words that align
 is its coverage.
 """
 
@@ -12,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from math import ceil
 
 import pandas as pd
@@ -73,6 +75,9 @@ def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
         own, other = Counter(text[a:b]), Counter(template[c:d])
         places = {template[j]: j for j in range(c, d) if other[template[j]] == 1}
         anchors = rising([(i, places[text[i]]) for i in range(a, b) if own[text[i]] == 1 and text[i] in places])
+        if not anchors:
+            run = SequenceMatcher(None, text[a:b], template[c:d], autojunk=False).find_longest_match()
+            anchors = [(a + run.a + i, c + run.b + i) for i in range(run.size)]
         if anchors:
             found += anchors
             ends = [*anchors, (b, d)]
@@ -80,20 +85,40 @@ def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def passages(words: list[str], template: list[str], rare: str) -> Iterator[tuple[int, int]]:
-    """Stretches of text that can hold the template: around each use of its rarest word, merged if they touch."""
-    reach, at = 2 * len(template), template.index(rare)
-    begin = end = -1
-    for i, word in enumerate(words):
-        if word == rare:
-            low, high = max(0, i - at - reach // 4), min(len(words), i - at + len(template) + reach // 4)
-            if low > end:
-                if end >= 0:
-                    yield begin, end
-                begin = low
-            end = high
-    if end >= 0:
-        yield begin, end
+def passages(words: list[str], uses: Counter, template: list[str], needed: int) -> Iterator[tuple[int, int, int]]:
+    """Passages with at least ``needed`` of the template's words: how many align, first and last aligned place.
+
+    A passage lacks few of the template's words, so it has one of any larger
+    number of them. Each use of the rarest ones says where a passage may begin.
+    """
+    size, held = len(template), Counter(template)
+    # Coverage cannot exceed the share of the template's words that the text has at all.
+    if uses.total() < needed or sum(n for w, n in held.items() if w in uses) < needed:
+        return
+    rare, lacking = set(), size - needed
+    for word in sorted(held, key=lambda w: (uses[w], w)):
+        rare.add(word)
+        lacking -= held[word]
+        if lacking < 0:
+            break
+    places: dict[str, list[int]] = {}
+    for j, word in enumerate(template):
+        if word in rare:
+            places.setdefault(word, []).append(j)
+    step = max(1, size // 4)
+    begins = {(i - j) // step * step for i, word in enumerate(words) if word in rare for j in places[word]}
+    for begin in sorted(begins):
+        best = (0, 0, 0)
+        # The close window holds no second copy; the wide one has room for words put in between.
+        for reach in (0, size // 2 + 1):
+            low, high = max(0, begin - reach), begin + size + step - 1 + reach
+            if best[0] == size or (Counter(words[low:high]) & held).total() < needed:
+                continue
+            pairs = aligned(words[low:high], template)
+            if len(pairs) > best[0]:
+                best = (len(pairs), low + pairs[0][0], low + pairs[-1][0])
+        if best[0] >= needed:
+            yield best
 
 
 def licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
@@ -114,17 +139,12 @@ def licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: floa
                 words = [text[a:b].lower() for a, b in places]
                 uses = Counter(words)
                 for name, template in words_of.items():
-                    # Coverage cannot exceed the share of the template's words that the text has at all.
                     needed = ceil(least * len(template) - 1e-9)
-                    if sum(w in uses for w in template) < needed:
-                        continue
                     best = (0.0, 0, 0)
-                    for rare in sorted({w for w in template if w in uses}, key=lambda w: (uses[w], w))[: 1 + len(template) - needed]:
-                        for begin, end in passages(words, template, rare):
-                            pairs = aligned(words[begin:end], template)
-                            if pairs and len(pairs) / len(template) > best[0]:
-                                best = (len(pairs) / len(template), places[begin + pairs[0][0]][0], places[begin + pairs[-1][0]][1])
-                    if best[0] >= least:
+                    for count, first, last in passages(words, uses, template, needed):
+                        if count / len(template) > best[0]:
+                            best = (count / len(template), places[first][0], places[last][1])
+                    if best[0]:
                         out.append((doc_id, name, *best))
             yield pd.DataFrame(out, columns=["doc_id", "license", "coverage", "begin", "end"]).astype({"doc_id": "Int64"})
 
