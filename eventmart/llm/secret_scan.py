@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds every string that could be a credential. A forest trained on
+A pattern finds every string that could be a credential: what is assigned to a
+credential's name or quoted after it, and what looks like a key by itself. A forest trained on
 labelled findings then judges each by its length, its character transitions,
 how much of it is dictionary words, the path it comes from and the words beside
 it. All of it runs as Spark expressions and Spark ML.
@@ -15,8 +16,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A whole run of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+#: How the keys of well-known services begin.
+KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|glpat-)"
+
+#: The name of a credential, up to the value that is assigned to it or quoted after it.
+NAMED = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential)\w{0,12}[\"']?\s{0,3}"
+
+#: A value of any form after a credential's name, a key with a known beginning, or a whole run of 16 or more key
+#: characters with a digit among them. The short look back comes first, as it rules out most places at little cost.
+CANDIDATE = (
+    rf"(?<=[\"'`])(?<={NAMED}(?:[=:]>?|is)?\s{{0,3}}[\"'`])(?!\s*[=:]>?\s*[\"'`])(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`))"
+    rf"|(?<=[=:>\"'`]\s{{0,3}})(?<={NAMED}[=:]>?\s{{0,3}}[\"'`]?)[^\s\"'`=:>][^\s\"'`]*+"
+    rf"|(?<![A-Za-z0-9_+/-]){KEY_PREFIX}[A-Za-z0-9_+/-]{{12,}}+={{0,2}}"
+    r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+)
 
 #: Words that people put into names, addresses and placeholders but that random keys lack.
 DICTIONARY = (
@@ -27,6 +40,12 @@ DICTIONARY = (
     "with", "your",
 )
 
+#: Values that stand after a credential's name without being one.
+PLAIN = (
+    "required", "optional", "string", "none", "null", "true", "false", "str", "password", "changed", "missing", "expired",
+    "invalid", "hidden", "the", "your_password", "<password>", "********", "${PASSWORD}", "example", "enter your password",
+)
+
 #: Names before a value that speak for a credential, and words that speak for a checksum or a number.
 CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|auth\w*)"
 HARMLESS = r"(?i)\b(commit|revision|sha\d*|md5|checksum|digest|hash|etag|uuid|guid|id|number|order|card|phone|isbn|version|file|see)"
@@ -34,7 +53,7 @@ TEST_PATH = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([
 
 FEATURES = (
     "length", "digits", "capitals", "transitions", "variety", "hexadecimal", "numeric", "key_prefix", "words",
-    "separators", "credential_before", "assigned", "harmless_before", "in_address", "test_path",
+    "separators", "marks", "credential_before", "assigned", "harmless_before", "in_address", "test_path",
 )
 
 REMOVED = "[secret removed]"
@@ -85,9 +104,10 @@ def measured(found: DataFrame) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split(value, ""))) / length,
             "hexadecimal": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")),
             "numeric": flag(value.rlike("^[0-9_/+-]+$")),
-            "key_prefix": flag(value.rlike("^(AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|glpat-)")),
+            "key_prefix": flag(value.rlike("^" + KEY_PREFIX)),
             "words": 1 - left / length,
             "separators": share("[_/+-]"),
+            "marks": share("[^A-Za-z0-9_/+-]"),
             "credential_before": flag(before.rlike(CREDENTIAL + r"\W{0,6}(is\W)?$")),
             "assigned": flag(before.rlike(r"[=:]\s*[\"'`]?$")),
             "harmless_before": flag(before.rlike(HARMLESS + r"\W{0,4}$")),
@@ -109,6 +129,10 @@ def starter_findings(spark: SparkSession, size: int = 2400) -> DataFrame:
     hexes, keys = F.substring(digest, 1, 40), F.substring(packed, 1, 36)
     number = F.translate(F.substring(digest, 1, 19), "abcdef", "123456")
     upper = F.upper(F.substring(packed, 5, 16))
+    letters = F.translate(upper, "0123456789", "QWERTZUIOP")
+    short = F.substring(packed, 3, (F.col("id") % 7 + 4).cast("int"))
+    marked = F.concat(short, F.element_at(F.array(*map(F.lit, "!@#$%&*")), (F.col("id") % 7 + 1).cast("int")), F.substring(packed, 20, 4))
+    plain = F.element_at(F.array(*map(F.lit, PLAIN)), (F.crc32(digest) % len(PLAIN) + 1).cast("int"))
 
     def line(*parts: str | Column) -> Column:
         return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
@@ -124,8 +148,16 @@ def starter_findings(spark: SparkSession, size: int = 2400) -> DataFrame:
         line('"client_secret": "', F.substring(hexes, 3, 32), '",'),
         line("the access key is ", keys),
         line("SECRET ", F.substring(digest, 1, 64)),
+        line("some words AKIA", letters, " and more words"),
+        line('password = "', marked, '"'),
+        line("password: ", marked, " follows"),
+        line("DB_PASSWORD=", F.substring(packed, 3, 10)),
     ]
     harmless = [
+        line("password: ", plain),
+        line('token = "', plain, '"'),
+        line("tokens: ", F.substring(number, 1, 4), " in all"),
+        line("token_url: https://login.example.org/", plain),
         line("commit ", hexes, " fixes the build"),
         line("sha256:", F.substring(digest, 1, 64)),
         line("checksum = ", F.substring(hexes, 1, 32)),
