@@ -213,12 +213,19 @@ def without_secrets(docs: DataFrame, model: PipelineModel, path: str = "source")
 
     Rows that share a doc_id, or lack one, share their secrets.
     """
-    found = judged(docs, model, path).filter("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("value").alias("secrets"))
+    # A short value may be an ordinary word elsewhere, so it goes only after the characters it was found behind.
+    length = F.length("value")
+    kept = F.when(length < 16, F.col("before")).otherwise("")
+    secret = F.struct((F.length(kept) > 0).alias("placed"), length.alias("size"), kept.alias("kept"), "value")
+    found = judged(docs, model, path).filter("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set(secret).alias("secrets"))
     # Whole rows travel as one column, so that no name of theirs can clash.
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     rows = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("owner")), "left")
-    # Longest first, as one secret may lie within another.
-    ordered = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col("row.text"), lambda text, value: F.replace(text, value, F.lit(REMOVED)))
+    # Placed ones first, while what stands before them is whole; then longest first, as one secret may lie within another.
+    clean = F.aggregate(
+        F.sort_array("secrets", asc=False),
+        F.col("row.text"),
+        lambda text, x: F.replace(text, F.concat(x["kept"], x["value"]), F.concat(x["kept"], F.lit(REMOVED))),
+    )
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
