@@ -1,8 +1,8 @@
 """Corpus jobs over the tables of a delivery folder, each a function of (spark, folder).
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``pages.parquet`` (page_id, url) and ``labels.parquet`` (doc_id, quality,
-toxic). Tokenizer files come from the folder that TOKENIZER_DIR names.
+``pages.parquet`` (page_id, url), ``labels.parquet`` (doc_id, quality, toxic)
+and ``benchmark.parquet`` (item_id, text). Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import (
     exact_dedup,
     language_id,
+    lexical_search,
     license_scan,
     packing,
     piece_encoding,
@@ -113,3 +114,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.select("url", F.nullif(shown, F.lit("")).cast("long").alias("doc_id"))
     labelled = labelled.join(labels.select("doc_id", verdict.alias("verdict")), "doc_id").select("url", "verdict")
     return url_filter.judged(pages, labelled, URL_RULES)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents nearest to each benchmark item, to find what may have leaked into the corpus."""
+    return lexical_search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
