@@ -10,7 +10,6 @@ a few neighbours.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.storage import checkpointed
-
-WORD = re.compile(r"[A-Za-zÀ-ÿ]+")
+from eventmart.llm.token_counts import in_pieces
 
 #: Lower-cased words consist of these letters, which are single bytes in Latin-1.
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
 
+#: Turns Latin-1 bytes into words with blanks between them. Only A-Z are lower-cased.
+WORD_BYTES = bytes(b if chr(b) in LETTERS else 32 for b in bytes(range(256)).lower())
+
 #: Number of each letter in the count vectors, by its Latin-1 byte.
 PLACE = np.zeros(256, np.intp)
 PLACE[np.frombuffer(LETTERS.encode("latin-1"), np.uint8)] = np.arange(len(LETTERS))
@@ -40,7 +41,7 @@ TILE = 4096
 RESIDENT, AT_HOME, REPLACED, SHORTENED = range(4)
 
 #: Distinct words a task counts before it passes them on.
-COUNTED = 200_000
+COUNTED = 400_000
 
 
 def word_counts(docs: DataFrame, shortest: int = 1) -> DataFrame:
@@ -50,14 +51,13 @@ def word_counts(docs: DataFrame, shortest: int = 1) -> DataFrame:
         held: Counter[bytes] = Counter()
 
         def counts() -> pa.RecordBatch:
-            words = pa.array(held.keys(), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(held.values(), pa.int64())], ["word", "n"])
+            words = [w for w in held if len(w) >= shortest]
+            columns = [pa.array([w.decode("latin-1") for w in words], pa.string()), pa.array([held[w] for w in words], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
         for batch in batches:
-            for text in batch["text"]:
-                for word, n in Counter(WORD.findall(text.as_py() or "")).items():
-                    if len(word) >= shortest:
-                        held[word.encode().lower()] += n
+            for run in in_pieces(batch["text"].fill_null("").to_pylist(), 1_000_000):
+                held.update(" ".join(run).encode("latin-1", "replace").translate(WORD_BYTES).split())
                 if len(held) > COUNTED:
                     yield counts()
                     held.clear()

@@ -1,6 +1,7 @@
 """Spelling variants against brute force over all pairs of words."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,8 @@ from tests.llm.rows import documents, empty, odd_documents
 
 from eventmart.llm import spelling_groups
 
+WORD = re.compile(r"[A-Za-z\u00C0-\u00FF]+")
+
 
 def one_edit(a, b):
     if len(a) == len(b):
@@ -19,7 +22,7 @@ def one_edit(a, b):
 def brute(texts, shortest=6, least=5, factor=5):
     counts = Counter()
     for text in texts:
-        for word in spelling_groups.WORD.findall(text or ""):
+        for word in WORD.findall(text or ""):
             counts[word.translate({c: c + 32 for c in range(65, 91)})] += 1
     counts = {w: n for w, n in counts.items() if n >= least and len(w) >= shortest}
     near = {w: [v for v in counts if one_edit(w, v)] for w in counts}
