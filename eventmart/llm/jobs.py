@@ -21,7 +21,6 @@ from eventmart.llm import (
     piece_encoding,
     secret_scan,
     simhash_dedup,
-    sketches,
     token_counts,
     url_filter,
 )
@@ -60,11 +59,6 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_dedup.near_duplicates(table(spark, folder, "documents"))
 
 
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document, and how near they come to an edit of it and to the next document."""
-    return sketches.edited_fingerprints(table(spark, folder, "documents"))
-
-
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that documents carry."""
     return license_scan.licenses(table(spark, folder, "documents"))

@@ -3,30 +3,27 @@
 A sketch keeps the hash of every shingle that falls below a fixed fraction of
 the hash range, so sketches of very unequal texts stay comparable: containment
 and resemblance come straight from the kept hashes, and the sketch of several
-texts together is the merger of theirs. A text with few shingles keeps its
-LEAST smallest hashes whatever their size, which merges as well.
+texts together is the union of theirs. The fraction is the same for all texts.
+A text of n characters keeps about n / 4 hashes, so estimates for texts of
+under a hundred characters are rough, and a very short one may keep none.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-#: Characters of a shingle, the kept fraction of the hash range, and how many hashes are kept at least.
+#: Characters of a shingle, and the kept fraction of the hash range.
 SHINGLE = 16
-FRACTION = 1 / 32
-LEAST = 64
+FRACTION = 1 / 4
 
-#: Hashes below this one are kept.
-LIMIT = np.uint64(int(2**64 * FRACTION))
-TOP = np.uint64(2**64 - 1)
+#: Hashes have 32 bits; those below this one are kept.
+LIMIT = int(2**32 * FRACTION)
 
 #: Multipliers that tell the places within a shingle apart.
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -39,124 +36,72 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def sketch(text: str) -> np.ndarray:
-    """The kept shingle hashes of a text in ascending order; none for an empty text.
-
-    A text shorter than a shingle is one shingle.
-    """
+def shingle_hashes(text: str) -> np.ndarray:
+    """Hashes of all shingles in order; a shorter text is filled up with zeros to one shingle, an empty one has none."""
     if not text:
-        return np.zeros(0, np.uint64)
-    if len(text) < SHINGLE:
-        return np.frombuffer(hashlib.blake2b(text.encode(), digest_size=8).digest(), np.uint64)
-    hashes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        return np.zeros(0, np.uint32)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(max(SHINGLE, len(codes)), np.uint64)
+    hashes[: len(codes)] = codes
     for step, odd in zip((1, 2, 4, 8), ODD, strict=True):
         hashes = hashes[:-step] * odd + hashes[step:]
-    hashes = mixed(hashes)
-    kept = np.unique(hashes[hashes < LIMIT])
-    return kept if len(kept) >= LEAST else np.unique(hashes)[:LEAST]
+    return (mixed(hashes) >> np.uint64(32)).astype(np.uint32)
 
 
-def complete_to(kept: np.ndarray) -> np.uint64:
-    """The largest hash up to which a sketch has every hash of its text."""
-    return TOP if len(kept) < LEAST else max(LIMIT - np.uint64(1), kept[-1])
+def sketch(text: str) -> np.ndarray:
+    """The kept shingle hashes of a text in ascending order."""
+    hashes = shingle_hashes(text)
+    return np.unique(hashes[hashes < LIMIT])
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of two texts' shingles together, from theirs."""
-    both = np.union1d(a, b)
-    return both[: max(LEAST, np.searchsorted(both, LIMIT))]
-
-
-def shared(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Hashes in both sketches, in the first and in the second, as far as both are complete."""
-    top = min(complete_to(a), complete_to(b))
-    a, b = (x[: np.searchsorted(x, top, "right")] for x in (a, b))
-    return len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)
+    return np.union1d(a, b)
 
 
 def resemblance(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of common shingles among all of both texts; 1 for two empty texts."""
-    both, one, other = shared(a, b)
-    return both / (one + other - both) if one or other else 1.0
+    """Estimated share of common shingles among all of both texts; 1 for two sketches without hashes, which are equal."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has; 1 if the first has none."""
-    both, one, _ = shared(a, b)
-    return both / one if one else 1.0
+    """Estimated share of the first text's shingles that the second has; 1 if the first kept none."""
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
 
 
 def written(kept: np.ndarray) -> str:
-    return base64.b64encode(kept.astype("<u8").tobytes()).decode()
+    return base64.b64encode(kept.astype("<u4").tobytes()).decode()
 
 
 def read(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u8")
+    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id and text dealt into ranges of descending doc_id, each range in order in one partition.
+def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Fingerprints of several text columns, and how much those of ``others`` resemble that of ``text``.
 
-    After its own rows every partition holds the first row of the next range
-    (``visitor`` true; after the last range, of the first), so that each row has
-    its successor at hand and every text moves once. Rows without an id come
-    last; rows that share an id are ordered by their texts.
+    Every text column c is replaced by ``c_fingerprint``, and each of the
+    others also gets ``near_c`` (0 to 1); all other columns stay. One row comes
+    out for each that goes in. A null text counts as empty. The fingerprint of
+    a text that keeps no hash is the empty string, and two of those are alike.
     """
-    spark = docs.sparkSession
-    size = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order.alias("order"))
-    steps = [i / size for i in range(1, size)]
-    found = rows.approxQuantile("order", steps, 1 / (4 * size)) if steps else []
-    limits = [-float("inf"), *sorted({0.0, *found}), float("inf")]  # a Bucketizer needs one inner limit
-    ranges = Bucketizer(splits=limits, inputCol="place", outputCol="range")
-    rows = ranges.transform(rows.withColumn("place", F.col("order").cast("double")))
-    rows = rows.withColumn("range", F.col("range").cast("int")).drop("place")
-    # One number for each range, and there are no more ranges than shuffle partitions.
-    first = dict(rows.groupBy("range").agg(F.max("order")).collect())
-    filled = sorted(first)
-    above = dict(zip(filled, [*filled[1:], *filled[:1]], strict=True))
-    top = [first.get(i, 0) for i in range(len(limits) - 1)]
-    to = [above.get(i, 0) for i in range(len(limits) - 1)]
-    own = F.struct(F.col("range").alias("at"), F.lit(False).alias("visitor"))
-    visit = F.struct(F.lit(to)[F.col("range")].alias("at"), F.lit(True).alias("visitor"))
-    leads = F.col("order") == F.lit(top)[F.col("range")]
-    rows = rows.withColumn("stay", F.explode(F.when(leads, F.array(own, visit)).otherwise(F.array(own))))
-    dealt = rows.select("doc_id", "text", "order", "stay.*").repartitionById(len(limits) - 1, F.col("at"))
-    return dealt.sortWithinPartitions("visitor", F.desc("order"), "text").select("doc_id", "text", "visitor")
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of a half-replaced edit of it, with their likeness.
-
-    The edit replaces the last half of a text (rounded down, in code points) by
-    the first as many code points, or all, of the next document in descending
-    doc_id; after the last comes the first, and a lone document follows itself.
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next (estimated resemblance, 0 to 1), one row for each
-    input row. A null text counts as empty; the fingerprint of an empty text is
-    the empty string.
-    """
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            out = []
-            for doc_id, text, visitor in zip(batch["doc_id"], batch["text"], batch["visitor"], strict=True):
-                if held is None and visitor:
-                    break
-                own = sketch(text)
-                if held is not None:
-                    last_id, last_text, last = held
-                    half = len(last_text) // 2
-                    edit = last_text[: len(last_text) - half] + text[:half]
-                    changed = sketch(edit)
-                    digest = hashlib.sha256(edit.encode()).hexdigest()
-                    out.append((last_id, len(last_text), digest, written(last), written(changed), resemblance(last, changed), resemblance(last, own)))
-                held = None if visitor else (doc_id, text, own)
-            yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]).astype({"doc_id": "Int64"})
-
-    return with_next(docs).mapInPandas(
-        rows,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
+    texts = [text, *others]
+    kept = [c for c in rows.columns if c not in texts]
+    schema = StructType([rows.schema[c] for c in kept])
+    for name in texts:
+        schema = schema.add(f"{name}_fingerprint", StringType())
+    for name in others:
+        schema = schema.add(f"near_{name}", DoubleType())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                found = [[sketch(t or "") for t in batch[c].to_pylist()] for c in texts]
+                columns = [batch[c] for c in kept]
+                columns += [pa.array(map(written, sketches), pa.string()) for sketches in found]
+                columns += [pa.array(map(resemblance, found[0], other), pa.float64()) for other in found[1:]]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(compare, schema)

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tests.llm.rows import documents, empty, odd_documents, prose
 
 from eventmart.llm import exact_dedup, simhash_dedup, sketches
@@ -107,20 +108,31 @@ def test_components_of_chains_and_cycles(spark):
     assert {n: got.get(n, n) for n in want} == want
 
 
-def test_edited_fingerprints_follow_the_next_document(spark):
-    docs = documents(spark, [prose(i, 5 + i) for i in range(60)] + [prose(3, 80), prose(3, 80)])
-    order = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), reverse=True)
-    got = {r["doc_id"]: r for r in sketches.edited_fingerprints(docs).collect()}
-    assert len(got) == len(order)
-    for (doc_id, text), (_, after) in zip(order, order[1:] + order[:1], strict=True):
-        half, row = len(text) // 2, got[doc_id]
-        edit = text[: len(text) - half] + after[:half]
-        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edit.encode()).hexdigest())
-        assert row["near_next"] == 1.0 if text == after else row["near_next"] < 0.9
-        assert 0 <= row["near_edited"] <= 1
-    assert sketches.edited_fingerprints(odd_documents(spark)).count() == odd_documents(spark).count()
-    assert sketches.edited_fingerprints(empty(spark)).count() == 0
-    assert sketches.edited_fingerprints(documents(spark, ["alone"])).collect()[0]["near_next"] == 1.0
+def shingles(text):
+    width = sketches.SHINGLE
+    return {text[i : i + width] for i in range(max(1, len(text) - width + 1))} if text else set()
+
+
+def test_resemblance_is_near_that_of_all_shingles(spark):
+    """Every text keeps a quarter of its shingles, so the error falls with the length of the texts."""
+    texts = [prose(i, 3 + 4 * i) for i in range(120)]
+    edits = [t[: len(t) - len(t) // (2 + i % 7)] + prose(i + 1, i) for i, t in enumerate(texts)]
+    rows = spark.createDataFrame([(i, a, b, "x") for i, (a, b) in enumerate(zip(texts, edits, strict=True))], "doc_id long, text string, edit string, size string")
+    for r in sketches.compared(rows, "text", ["edit"]).collect():
+        a, b = shingles(texts[r["doc_id"]]), shingles(edits[r["doc_id"]])
+        exact = len(a & b) / len(a | b)
+        # Four standard deviations of a share among the kept shingles.
+        assert abs(r["near_edit"] - exact) <= 4 * (exact * (1 - exact) * 4 / len(a | b)) ** 0.5 + 0.01
+        assert len(sketches.read(r["text_fingerprint"])) == pytest.approx(len(a) / 4, abs=2 * len(a) ** 0.5)
+
+
+def test_compared_takes_odd_texts(spark):
+    docs = odd_documents(spark)
+    same = sketches.compared(docs.withColumn("edited", F.col("text")), "text", ["edited"])
+    assert same.columns == [c for c in docs.columns if c != "text"] + ["text_fingerprint", "edited_fingerprint", "near_edited"]
+    assert [r["near_edited"] for r in same.collect()] == [1.0] * docs.count()
+    assert sketches.compared(empty(spark), "text", []).count() == 0
+
 
 
 def test_sketches_merge_and_estimate_containment():
