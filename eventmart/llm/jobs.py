@@ -75,9 +75,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def language_network(docs: DataFrame) -> language_id.Network | None:
-    """A network trained on the labelled documents that are not held out."""
-    return language_id.train(docs.filter(~held_out(F.col("doc_id"))))
+def language_network(docs: DataFrame, foreign: bool = False) -> language_id.Network | None:
+    """A network trained on the labelled documents that are not held out, and on foreign texts if it is to reject them."""
+    return language_id.train(docs.filter(~held_out(F.col("doc_id"))), foreign=foreign)
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

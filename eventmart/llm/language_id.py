@@ -8,8 +8,10 @@ backpropagation through time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,9 @@ BLOCK = 1024
 
 UNKNOWN = "und"
 
+#: Label of the texts that stand for all languages a network doesn't learn.
+FOREIGN = "\0"
+
 
 @dataclass
 class Network:
@@ -194,37 +199,55 @@ def pooled(network: Network, texts: list[str]) -> np.ndarray:
     return totals / np.maximum(1, [len(d) for d in data])[:, None]
 
 
-def train(labelled: DataFrame, per_language: int = 500, seed: int = 7) -> Network | None:
+def disfigured(text: str, random: Random) -> str:
+    """The text with the letters of every word in random order: it looks like its language, but is in none."""
+    return re.sub(r"[^\W\d_]+", lambda word: "".join(random.sample(word[0], len(word[0]))), text)
+
+
+def train(labelled: DataFrame, per_language: int = 500, passage: int = 256, seed: int = 7, foreign: bool = False) -> Network | None:
     """Train on about ``per_language`` labelled rows of each language, drawn at random.
 
-    Of each drawn row a passage of 256 characters at a random place is used, so
+    Of each drawn row ``passage`` characters from a random place are used, so
     that what reaches the driver is bounded. ``labelled`` has columns text and
     lang; rows without either are ignored. Without any labelled text there is
-    no network.
+    no network. With ``foreign``, the network also learns to tell the
+    languages from texts in none of them, by disfigured copies of its passages.
     """
     labelled = labelled.select("text", "lang").filter("length(text) > 0 and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     drawn = labelled.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, seed)
-    place = 1 + F.floor(F.rand(seed) * F.greatest(F.length("text") - 255, F.lit(1)))
-    rows = drawn.select(F.substring("text", place.cast("int"), F.lit(256)).alias("text"), "lang").collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows], seed=seed) if rows else None
+    place = 1 + F.floor(F.rand(seed) * F.greatest(F.length("text") - (passage - 1), F.lit(1)))
+    rows = drawn.select(F.substring("text", place.cast("int"), F.lit(passage)).alias("text"), "lang").collect()
+    texts, known = [r["text"] for r in rows], [r["lang"] for r in rows]
+    if foreign:
+        random = Random(seed)
+        texts += [disfigured(text, random) for text in texts]
+        known += [FOREIGN] * len(rows)
+    return fit(texts, known, seed=seed) if rows else None
 
 
 def language_of(text: Column, network: Network | None, spark: SparkSession) -> Column:
-    """Struct of lang_pred and score for a text column, as described at ``languages``."""
-    none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    """Struct of lang_pred, score and known for a text column.
+
+    The first two are described at ``languages``; known is the probability of
+    all learned languages together, which is 1 unless the network was also
+    trained on foreign texts, and 0 where lang_pred is ``und``.
+    """
+    none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if network is None:
         return none
     sent = spark.sparkContext.broadcast(network)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = sent.value
+        learned = [i for i, name in enumerate(own.languages) if name != FOREIGN]
+        names = np.array(own.languages, object)[learned]
         for texts in batches:
-            shares = np.concatenate([np.zeros((0, len(own.languages))), *(pooled(own, run) for run in in_pieces(texts))])
+            shares = np.concatenate([np.zeros((0, len(own.languages))), *(pooled(own, run) for run in in_pieces(texts))])[:, learned]
             best = shares.argmax(1)
             score = np.minimum(1.0, shares[np.arange(len(best)), best])
-            yield pd.DataFrame({"lang_pred": np.array(own.languages, object)[best], "score": score})
+            yield pd.DataFrame({"lang_pred": names[best], "score": score, "known": np.minimum(1.0, shares.sum(1))})
 
     lettered = text.isNotNull() & text.rlike(r"\p{L}")
     return F.when(lettered, predicted(F.when(lettered, text).otherwise(""))).otherwise(none)
@@ -239,12 +262,13 @@ def languages(docs: DataFrame, network: Network | None) -> DataFrame:
     Only the text is read.
     """
     found = language_of(F.col("text"), network, docs.sparkSession)
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.lang_pred", "found.score")
 
 
-def in_known_language(docs: DataFrame, network: Network | None, least: float = 0.3) -> DataFrame:
+def in_known_language(docs: DataFrame, network: Network | None, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that the network knows, all columns kept.
 
-    Texts without a letter go, and those of which no language reaches ``least``.
+    Texts without a letter go, and those for which the learned languages
+    together don't reach ``least``. The network must be trained with ``foreign``.
     """
-    return docs.filter(language_of(docs["text"], network, docs.sparkSession)["score"] >= least)
+    return docs.filter(language_of(docs["text"], network, docs.sparkSession)["known"] >= least)
