@@ -15,7 +15,7 @@ from eventmart.session import new_run_folder
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no known language; null and letterless texts go too."""
-    return language_id.in_known_language(docs, jobs.language_network(docs))
+    return language_id.in_known_language(docs, jobs.language_network(docs, foreign=True))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
