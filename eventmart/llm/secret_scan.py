@@ -22,10 +22,19 @@ KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|glpat-)"
 #: The name of a credential, up to the value that is assigned to it or quoted after it.
 NAMED = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential)\w{0,12}[\"']?\s{0,3}"
 
-#: A value of any form after a credential's name, a key with a known beginning, or a whole run of 16 or more key
-#: characters with a digit among them. The short look back comes first, as it rules out most places at little cost.
+#: The ends of a private key written as a block of lines.
+BLOCK_BEGIN, BLOCK_END = ("-----" + word + r" [A-Z ]{0,30}PRIVATE KEY-----" for word in ("BEGIN", "END"))
+
+#: What stands before a password inside an address, user included.
+ADDRESS = r"://[^\s/:@]{0,64}:"
+
+#: A private key block, a password inside an address, a value of any form after a credential's name, a key with a known
+#: beginning, or a whole run of 16 or more key characters with a digit among them. Short looks back come first, as they
+#: rule out most places at little cost.
 CANDIDATE = (
-    rf"(?<=[\"'`])(?<={NAMED}(?:[=:]>?|is)?\s{{0,3}}[\"'`])(?!\s*[=:]>?\s*[\"'`])(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`))"
+    rf"{BLOCK_BEGIN}[\s\S]{{1,20000}}?{BLOCK_END}"
+    rf"|(?<=:)(?<={ADDRESS})[^\s/@]++(?=@)"
+    rf"|(?<=[\"'`])(?<={NAMED}(?:[=:]>?|is)?\s{{0,3}}[\"'`])(?!\s*[=:]>?\s*[\"'`])(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`))"
     rf"|(?<=[=:>\"'`]\s{{0,3}})(?<={NAMED}[=:]>?\s{{0,3}}[\"'`]?)[^\s\"'`=:>][^\s\"'`]*+"
     rf"|(?<![A-Za-z0-9_+/-]){KEY_PREFIX}[A-Za-z0-9_+/-]{{12,}}+={{0,2}}"
     r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
@@ -53,7 +62,7 @@ TEST_PATH = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([
 
 FEATURES = (
     "length", "digits", "capitals", "transitions", "variety", "hexadecimal", "numeric", "key_prefix", "words",
-    "separators", "marks", "credential_before", "assigned", "harmless_before", "in_address", "test_path",
+    "separators", "marks", "credential_before", "assigned", "harmless_before", "in_address", "before_host", "test_path",
 )
 
 REMOVED = "[secret removed]"
@@ -104,7 +113,7 @@ def measured(found: DataFrame) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split(value, ""))) / length,
             "hexadecimal": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")),
             "numeric": flag(value.rlike("^[0-9_/+-]+$")),
-            "key_prefix": flag(value.rlike("^" + KEY_PREFIX)),
+            "key_prefix": flag(value.rlike(f"^(?:{KEY_PREFIX}|{BLOCK_BEGIN})")),
             "words": 1 - left / length,
             "separators": share("[_/+-]"),
             "marks": share("[^A-Za-z0-9_/+-]"),
@@ -112,6 +121,7 @@ def measured(found: DataFrame) -> DataFrame:
             "assigned": flag(before.rlike(r"[=:]\s*[\"'`]?$")),
             "harmless_before": flag(before.rlike(HARMLESS + r"\W{0,4}$")),
             "in_address": flag(before.rlike(r"(://|www\.)\S*$") | (F.col("after") == "@") | before.rlike(r"[.@/]$")),
+            "before_host": flag(before.rlike(ADDRESS + "$") & (F.col("after") == "@")),
             "test_path": flag(F.col("path").rlike(TEST_PATH)),
         }
     )
@@ -134,6 +144,8 @@ def starter_findings(spark: SparkSession, size: int = 2400) -> DataFrame:
     marked = F.concat(short, F.element_at(F.array(*map(F.lit, "!@#$%&*")), (F.col("id") % 7 + 1).cast("int")), F.substring(packed, 20, 4))
     plain = F.element_at(F.array(*map(F.lit, PLAIN)), (F.crc32(digest) % len(PLAIN) + 1).cast("int"))
 
+    word = F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.crc32(digest) % len(DICTIONARY) + 1).cast("int"))
+
     def line(*parts: str | Column) -> Column:
         return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
@@ -152,6 +164,10 @@ def starter_findings(spark: SparkSession, size: int = 2400) -> DataFrame:
         line('password = "', marked, '"'),
         line("password: ", marked, " follows"),
         line("DB_PASSWORD=", F.substring(packed, 3, 10)),
+        line("postgres://admin:", marked, "@db.example.org/orders"),
+        line("mysql://shop:", F.lower(short), "4", word, "@db.example.org:3306/orders"),
+        line("see redis://:", F.substring(packed, 3, 12), "@cache:6379 for it"),
+        line("-----BEGIN RSA PRIVATE KEY-----\n", packed, "\n", keys, "\n-----END RSA PRIVATE KEY-----"),
     ]
     harmless = [
         line("password: ", plain),
@@ -159,6 +175,9 @@ def starter_findings(spark: SparkSession, size: int = 2400) -> DataFrame:
         line("tokens: ", F.substring(number, 1, 4), " in all"),
         line("token_url: https://login.example.org/", plain),
         line("commit ", hexes, " fixes the build"),
+        line("postgres://user:", plain, "@localhost/test"),
+        line("some words ", hexes, " and more words"),
+        line("assets/", word, "/", word, "-", F.substring(hexes, 1, 10), ".min.css"),
         line("sha256:", F.substring(digest, 1, 64)),
         line("checksum = ", F.substring(hexes, 1, 32)),
         line("paid with card ", F.substring(number, 1, 16), " today"),
@@ -190,19 +209,25 @@ def judged(docs: DataFrame, model: PipelineModel, path: str = "source", least: f
     return scored.select("doc_id", "path", "finding", "value", "before", "score", (F.col("score") >= least).alias("secret"))
 
 
-def secret_findings(docs: DataFrame, model: PipelineModel, path: str = "source") -> DataFrame:
+def secret_findings(docs: DataFrame, model: PipelineModel, path: str = "source", key: str | None = None) -> DataFrame:
     """A report of all candidates that never repeats a secret.
 
     Returns doc_id, finding, length, value_sha256, preview (the first four
     characters), score and secret, one row for each candidate string. Null and
     empty texts have none; rows that repeat a doc_id are reported each.
+
+    Values of under 16 characters have no preview. Their digest would be as easy
+    to guess as they are, so it is null unless the caller gives a secret
+    ``key``, which is then put before every value that is hashed.
     """
+    long = F.length("value") >= 16
+    digest = F.sha2("value", 256) if key is None else F.sha2(F.concat(F.lit(key), "value"), 256)
     return judged(docs, model, path).select(
         "doc_id",
         "finding",
         F.length("value").alias("length"),
-        F.sha2("value", 256).alias("value_sha256"),
-        F.left("value", F.lit(4)).alias("preview"),
+        F.when(long | F.lit(key is not None), digest).alias("value_sha256"),
+        F.when(long, F.left("value", F.lit(4))).alias("preview"),
         "score",
         "secret",
     )
@@ -211,16 +236,18 @@ def secret_findings(docs: DataFrame, model: PipelineModel, path: str = "source")
 def without_secrets(docs: DataFrame, model: PipelineModel, path: str = "source") -> DataFrame:
     """``docs`` with every secret in a text replaced by a mark; all rows and columns stay.
 
-    Rows that share a doc_id, or lack one, share their secrets.
+    Only rows that are equal in doc_id and text share their secrets.
     """
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("owner", F.xxhash64("row.doc_id", "row.text"))
+    texts = rows.select(F.col("owner").alias("doc_id"), F.col("row.text").alias("text"), F.col("row")[path].alias(path))
     # A short value may be an ordinary word elsewhere, so it goes only after the characters it was found behind.
     length = F.length("value")
     kept = F.when(length < 16, F.col("before")).otherwise("")
     secret = F.struct((F.length(kept) > 0).alias("placed"), length.alias("size"), kept.alias("kept"), "value")
-    found = judged(docs, model, path).filter("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set(secret).alias("secrets"))
-    # Whole rows travel as one column, so that no name of theirs can clash.
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    rows = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("owner")), "left")
+    found = judged(texts, model, path).filter("secret").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set(secret).alias("secrets"))
+    rows = rows.join(found, "owner", "left")
     # Placed ones first, while what stands before them is whole; then longest first, as one secret may lie within another.
     clean = F.aggregate(
         F.sort_array("secrets", asc=False),

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.components import components
@@ -232,8 +232,13 @@ def near_duplicates(docs: DataFrame, width: int = 4, most: int = MOST_BITS) -> D
 def one_of_each_group(docs: DataFrame, width: int = 4, most: int = MOST_BITS) -> DataFrame:
     """``docs`` with the row of the smallest doc_id of every near-duplicate group, all columns kept.
 
-    Rows without an id stay, as nothing names them.
+    Rows without an id come after all others, and rows that share one are told
+    apart by their texts; only rows equal in both stay or go together.
     """
-    groups = near_duplicates(docs, width, most)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+    def row_id(doc_id: Column, text: Column) -> Column:
+        return F.struct(doc_id.isNull().alias("missing"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(text).alias("text"))
+
+    groups = near_duplicates(docs.select(row_id(docs["doc_id"], docs["text"]).alias("doc_id"), "text"), width, most)
+    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, row_id(docs["doc_id"], docs["text"]) == F.col("dropped"), "left_anti")

@@ -1,12 +1,13 @@
 """Exact and near deduplication and fingerprints against brute force."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tests.llm.rows import documents, empty, odd_documents, prose
+from tests.llm.rows import WORDS, documents, empty, odd_documents, prose
 
 from eventmart.llm import exact_dedup, simhash_dedup, sketches
 from eventmart.llm.components import components
@@ -144,3 +145,12 @@ def test_sketches_merge_and_estimate_containment():
     halves = [sketches.sketch(x) for x in (long[:20_000], long[20_000 - sketches.SHINGLE + 1 :])]
     assert (sketches.merged(*halves) == b).all()
     assert (sketches.read(sketches.written(a)) == a).all()
+
+
+def test_near_copies_go_by_row_not_by_id(spark):
+    """A clean text that shares its id with a near copy stays; of near copies without ids one stays."""
+    first, clean, last = (" ".join(random.Random(i).choices(WORDS, k=300)) for i in range(3))
+    texts = [first, first + " end", clean, last, last + " end"]
+    rows = [(i, t, "en", "a", 1, 1, "a", "b", "c") for i, t in zip([1, 2, 2, None, None], texts, strict=True)]
+    kept = [(r["doc_id"], r["text"]) for r in simhash_dedup.one_of_each_group(spark.createDataFrame(rows, documents(spark, []).schema)).collect()]
+    assert len(kept) == 3 and (1, texts[0]) in kept and (2, texts[2]) in kept
