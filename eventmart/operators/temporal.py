@@ -5,17 +5,28 @@ An event matches a version of the same key when ``valid_from <= time`` and
 takes the newer version. Events that match nothing are kept with NULL version
 columns.
 
-Physical strategy: every version is repeated for each day that it covers and
-that has events, and joined on key and day. An event is so compared with the
-few versions of its own day, however many its key has had. These rows are
-broadcast when their bytes are under a checked bound; above it, the join
-shuffles, and the few days of a key that hold many events are salted, so no
-single task receives a hot key's events.
+There are three ways to the same rows:
+
+- ``broadcast``: every version is repeated for each day that it covers and that
+  has events, and joined on key and day. An event is so compared with the few
+  versions of its own day, however many its key has had.
+- ``shuffle``: the same, but versions are repeated only for days on which their
+  own key has events, and the few days of a key that hold many events are
+  salted, so no single task receives a hot key's events.
+- ``carry``: events and versions of a key form one stream ordered by time, in
+  which the last version is carried forward to the events after it. The stream
+  is cut into hours, and each hour starts with the version the ones before it
+  left, so a hot key is spread over its hours. It compares nothing, but needs
+  versions of a key that don't overlap.
+
+By default versions are broadcast while their bytes are under a checked bound.
+Above it they are carried if the caller says that they don't overlap, and
+shuffled otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,16 +49,45 @@ def event_days(events: DataFrame, time: str = "event_time") -> list[int]:
     return sorted(r.day for r in days if r.day is not None)
 
 
-def _salted(events: DataFrame, spans: DataFrame, hot_events: int, salts: int) -> tuple[DataFrame, DataFrame]:
+def _salted(events: DataFrame, intervals: DataFrame, covered: Callable[[Column], Column], hot_events: int, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Events and versions on the days on which both exist, hot days dealt over salts."""
+    per_day = events.where(F.col("_day").isNotNull()).groupBy("_key", "_day").count()
+    # The calendar bounds the days of a key.
+    own_days = per_day.groupBy("_key").agg(F.collect_list("_day").alias("_days"))
+    spans = intervals.join(own_days, "_key").withColumn("_day", F.explode(covered(F.col("_days")))).drop("_days")
     # At most total / hot_events days of keys are hot, so their list is broadcast safely.
-    hot = events.groupBy("_key", "_day").count().where(F.col("count") > hot_events).select("_key", "_day", F.lit(True).alias("_hot"))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*events.columns), F.lit(salts))).otherwise(F.lit(0))
+    hot = per_day.where(F.col("count") > hot_events).select("_key", "_day", F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.floor(F.rand() * salts)).otherwise(F.lit(0))
     every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     on = ["_key", "_day"]
     events = events.join(F.broadcast(hot), on, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
     return events, spans.join(F.broadcast(hot), on, "left").withColumn("_salt", F.explode(every)).drop("_hot")
 
 
+def _carried(events: DataFrame, intervals: DataFrame, time: str) -> DataFrame:
+    """Events (with _key) and the last interval that began by their time, if it still holds."""
+    picks = [c for c in intervals.columns if c not in ("_key", "_from", "_to")]
+    # Of intervals that begin together, only the one that lasts is ever in force.
+    begun = intervals.where(F.col("_key").isNotNull() & (F.col("_to").isNull() | (F.col("_from") < F.col("_to"))))
+    begun = begun.select("_key", F.col("_from").alias("_at"), F.struct("_to", *picks).alias("_version"))
+    hour = F.floor(F.unix_seconds("_at") / 3600)
+    row = F.struct(*[F.col(c) for c in events.columns if c != "_key"])
+    stream = events.select("_key", F.col(time).alias("_at"), row.alias("_event")).unionByName(begun, allowMissingColumns=True)
+    stream = stream.withColumn("_hour", hour)
+    # What each hour of a key leaves to those after it.
+    left = stream.groupBy("_key", "_hour").agg(F.max_by("_version", F.when(F.col("_version").isNotNull(), F.col("_at"))).alias("_left"))
+    before = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    left = left.select("_key", "_hour", F.last("_left", ignorenulls=True).over(before).alias("_carried"))
+    # Versions come before events of the same instant.
+    so_far = Window.partitionBy("_key", "_hour").orderBy("_at", F.col("_event").isNotNull())
+    stream = stream.withColumn("_own", F.last("_version", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    stream, left = stream.where("_event IS NOT NULL").alias("s"), left.alias("l")
+    same = F.col("s._key").eqNullSafe(F.col("l._key")) & F.col("s._hour").eqNullSafe(F.col("l._hour"))
+    found = stream.join(left, same, "left").withColumn("_last", F.coalesce("_own", "_carried"))
+    holds = F.col("_last._to").isNull() | (F.col("s._at") < F.col("_last._to"))
+    return found.select("_event.*", *[F.when(holds & F.col("s._at").isNotNull(), F.col(f"_last.{c}")).alias(c) for c in picks])
+
+
 def _join_in_force(
     events: DataFrame,
     intervals: DataFrame,
@@ -55,25 +95,32 @@ def _join_in_force(
     time: str,
     strategy: str = "auto",
     days: Sequence[int] | None = None,
+    overlapping: bool = True,
     broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     hot_events: int = HOT_KEY_EVENTS,
     salts: int = SALTS,
 ) -> DataFrame:
     """Left join events to the intervals (_key, _from, _to and others) that hold their time."""
-    known = F.lit(list(event_days(events, time) if days is None else days)).cast("array<bigint>")
     first, last = day_number("_from"), day_number("_to")
-    covered = F.filter(known, lambda day: (day >= first) & (last.isNull() | (day <= last)))
+
+    def covered(days: Column) -> Column:
+        return F.filter(days, lambda day: (day >= first) & (last.isNull() | (day <= last)))
+
+    if strategy in ("auto", "broadcast"):
+        known = F.lit(list(event_days(events, time) if days is None else days)).cast("array<bigint>")
     if strategy == "auto":
-        size = F.octet_length(F.to_json(F.struct(*intervals.columns))) * F.size(covered).cast("long")
-        strategy = "broadcast" if (intervals.agg(F.sum(size)).first()[0] or 0) <= broadcast_max_bytes else "shuffle"
-    spans = intervals.withColumn("_day", F.explode(covered))
+        size = F.octet_length(F.to_json(F.struct(*intervals.columns))) * F.size(covered(known)).cast("long")
+        small = (intervals.agg(F.sum(size)).first()[0] or 0) <= broadcast_max_bytes
+        strategy = "broadcast" if small else "shuffle" if overlapping else "carry"
     columns = [*events.columns, *[c for c in intervals.columns if c not in ("_key", "_from", "_to")]]
+    if strategy == "carry":
+        return _carried(events.withColumn("_key", F.col(key)), intervals, time).select(*columns)
     events = events.withColumns({"_key": F.col(key), "_day": day_number(time)})
     on = ["_key", "_day"]
     if strategy == "broadcast":
-        spans = F.broadcast(spans)
+        spans = F.broadcast(intervals.withColumn("_day", F.explode(covered(known))))
     elif strategy == "shuffle":
-        events, spans = _salted(events, spans, hot_events, salts)
+        events, spans = _salted(events, intervals, covered, hot_events, salts)
         on.append("_salt")
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
@@ -100,8 +147,9 @@ def point_in_time_join(
     ``columns`` are taken from the version table, renamed if given as
     ``"name AS alias"``, and must not repeat a name of the events. ``plan`` may
     set how Spark joins, never what: ``strategy`` is ``"broadcast"``,
-    ``"shuffle"`` or ``"auto"`` (by ``broadcast_max_bytes``); ``days`` gives the
-    events' ``event_days`` where the caller can find them with less work;
+    ``"shuffle"``, ``"carry"`` or ``"auto"`` (by ``broadcast_max_bytes``); ``days``
+    gives the events' ``event_days`` where the caller can find them with less
+    work; ``overlapping`` is False where versions of a key never overlap;
     ``hot_events`` and ``salts`` rule the splitting of hot keys.
     """
     picks = [[part.strip() for part in c.split(" AS ")] for c in columns]
@@ -151,7 +199,7 @@ def join_coverage(
     """
     segments = coverage_segments(versions.distinct(), key)
     segments = segments.select(F.col(key).alias("_key"), F.col("seg_from").alias("_from"), F.col("seg_to").alias("_to"), "depth")
-    joined = _join_in_force(events.select(key, time), segments, key, time, **plan)
+    joined = _join_in_force(events.select(key, time), segments, key, time, **{"overlapping": False, **plan})
     return joined.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("depth").isNull()).alias("unmatched_events"),

@@ -76,9 +76,34 @@ def test_coverage_matches_brute_force(spark, ivs, pts):
     ev, ver, ver_rows, ev_rows = _frames(spark, ivs, pts)
     simple = [(v[1], v[2], v[3], v[0]) for v in ver_rows]
     counts = [len(brute.in_force(simple, p, t)) for p, t, _ in ev_rows]
-    for strategy in ("broadcast", "shuffle"):
+    for strategy in ("broadcast", "shuffle", "carry"):
         r = temporal.join_coverage(ev, ver, strategy=strategy, hot_events=2, salts=3).first()
         assert (r.total_events, r.unmatched_events) == (len(ev_rows), counts.count(0))
     assert r.total_events == len(ev_rows)
     assert r.unmatched_events == sum(1 for c in counts if c == 0)
     assert r.multi_matched_events == sum(1 for c in counts if c >= 2)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 99), st.booleans()), max_size=20, unique_by=lambda v: v[:2]), points)
+def test_carried_versions_equal_the_plain_join(spark, starts, pts):
+    """Versions that never overlap, with gaps where one ends early; events without a product or time stay unmatched."""
+    starts, ver = sorted(starts), []
+    for i, (p, a, gap) in enumerate(starts):
+        after = starts[i + 1][1] if i + 1 < len(starts) and starts[i + 1][0] == p else None
+        end = T(a + 0.5) if gap else None if after is None else T(after)
+        ver.append((i, p, T(a), end, None))
+    ver.append((99, 1, T(50), T(50), None))
+    ev = spark.createDataFrame([(p, T(t), i) for i, (p, t) in enumerate(pts)] + [(None, T(1), -1), (1, None, -2)], EV)
+    want = temporal.point_in_time_join(ev, spark.createDataFrame(ver, VER), strategy="broadcast")
+    got = temporal.point_in_time_join(ev, spark.createDataFrame(ver, VER), strategy="carry")
+    assert got.columns == want.columns and rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_hot_key_is_carried_by_the_hour(spark):
+    """One product with all events: they are spread over its hours, and versions reach across empty ones."""
+    ev = spark.range(20_000).selectExpr("1L AS product_id", "timestamp_seconds(1704067200 + id * 60) AS event_time", "id AS user_id")
+    ver = spark.createDataFrame([(i, 1, T(i * 50), T(i * 50 + 50), None) for i in range(6)], VER)
+    joined = temporal.point_in_time_join(ev, ver, overlapping=False, broadcast_max_bytes=0)
+    assert "windowspecdefinition(_key" in plan_text(joined) and "_hour" in plan_text(joined)
+    assert joined.where("product_sk = user_id div 3000").count() == 18_000 and joined.where("product_sk IS NULL").count() == 2_000
