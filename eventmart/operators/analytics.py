@@ -58,6 +58,14 @@ def daily_active_users(silver: DataFrame) -> DataFrame:
     )
 
 
+def money(price: str) -> Column:
+    """A price as an exact decimal of eight places, so that totals don't depend on the order of summing.
+
+    Prices of 10^20 or more are taken for errors and become NULL, which totals leave out.
+    """
+    return F.col(price).try_cast("decimal(28,8)")
+
+
 def approx_daily_active_users(silver: DataFrame, lg_k: int = 12) -> DataFrame:
     """Per day: HyperLogLog estimates of distinct users and sessions, exact events.
 
@@ -78,7 +86,7 @@ def approx_daily_active_users(silver: DataFrame, lg_k: int = 12) -> DataFrame:
 
 def session_summary(silver: DataFrame) -> DataFrame:
     """One row per (session, user): span, events, distinct products, purchases and their value."""
-    purchase_price = F.when(_is("purchase"), F.col("price").cast("decimal(20,4)"))
+    purchase_price = F.when(_is("purchase"), money("price"))
     return (
         silver.where(F.col("user_session").isNotNull())
         .groupBy("user_session", "user_id")
@@ -88,7 +96,7 @@ def session_summary(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("product_id").alias("products"),
             F.count_if(_is("purchase")).alias("purchases"),
-            F.sum(purchase_price).alias("_value"),
+            F.try_sum(purchase_price).alias("_value"),
         )
         .select(
             "user_session", "user_id", "session_start", "session_end",
@@ -167,7 +175,7 @@ def version_sales(versions: DataFrame, facts: DataFrame) -> DataFrame:
     per_version = facts.where(F.col("product_sk").isNotNull()).groupBy("product_sk").agg(
         F.count_if(_is("view")).alias("views"),
         F.count_if(_is("purchase")).alias("purchases"),
-        F.sum(F.when(_is("purchase"), F.col("price_at_event").cast("decimal(20,4)"))).alias("_rev"),
+        F.try_sum(F.when(_is("purchase"), money("price_at_event"))).alias("_rev"),
     )
     days = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(86_400_000_000.0)
     return versions.join(per_version, "product_sk", "left").select(
@@ -199,7 +207,7 @@ def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories:
         .groupBy("product_sk")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ver = versions.select("product_sk", "category_id", "brand", F.col("price").cast("decimal(18,6)").alias("_p"))
+    ver = versions.select("product_sk", "category_id", "brand", money("price").alias("_p"))
     l1 = category_names(categories).select("category_id", "category_l1")
     return (
         per_version.join(ver, "product_sk")
@@ -207,7 +215,7 @@ def revenue_by_category_brand(facts: DataFrame, versions: DataFrame, categories:
         .groupBy(F.coalesce(F.col("category_l1"), F.lit("unknown")).alias("category_l1"), "brand")
         .agg(
             F.sum("_n").cast("bigint").alias("purchases"),
-            F.round(F.coalesce(F.sum(F.col("_p") * F.col("_n")), F.lit(0)), 2).cast("double").alias("revenue"),
+            F.round(F.coalesce(F.try_sum(F.try_multiply("_p", "_n")), F.lit(0)), 2).cast("double").alias("revenue"),
         )
     )
 
@@ -377,7 +385,7 @@ def user_activity(silver: DataFrame, as_of=None) -> DataFrame:
         F.count_distinct("event_date").alias("active_days"),
         F.count_distinct("user_session").alias("sessions"),
         F.count_if(buy).alias("purchases"),
-        F.sum(F.when(buy, F.col("price").cast("decimal(20,4)"))).alias("_value"),
+        F.try_sum(F.when(buy, money("price"))).alias("_value"),
     )
     return per_user.select(
         "user_id", "first_event", "last_event",
@@ -415,10 +423,10 @@ def restated_days(first: DataFrame, late: DataFrame, arrived: str = "arrived_at"
     known = first.select(*columns, F.lit(True).alias("_known"), F.lit(None).cast("timestamp").alias("_arrived"))
     lines = known.unionByName(late.select(*columns, F.lit(False).alias("_known"), F.col(arrived).alias("_arrived")))
     rows = lines.transform(typed_events).groupBy(*columns).agg(F.bool_or("_known").alias("_known"), F.min("_arrived").alias("_arrived"))
-    known, bought, price = F.col("_known"), _is("purchase"), F.col("price").cast("decimal(24,6)")
+    known, bought, price = F.col("_known"), _is("purchase"), money("price")
 
     def revenue(of: Column) -> Column:
-        return F.coalesce(F.sum(F.when(of, price)), F.lit(0)).cast("double")
+        return F.coalesce(F.try_sum(F.when(of, price)), F.lit(0)).cast("double")
 
     return rows.groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count_if(known).alias("events_before"),

@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class GateFailure(Exception):
-    """A stage's quality gate failed; the stage did not publish."""
+    """A quality gate stopped a stage, so its table stayed as it was; names the table and the failed checks."""
+
+    def __init__(self, name: str, checks: Sequence[tuple[str, str, int, bool]]):
+        self.name, self.checks = name, list(checks)
+        failed = [f"{check} on {subject} (observed {seen})" for check, subject, seen, passed in checks if not passed]
+        super().__init__(f"{name}: {', '.join(failed) or 'a table it is built from was held back'}")
 
 
 RAW_COLUMNS = (
@@ -127,22 +132,20 @@ def approx_distinct(col: str, dtype: T.DataType, lg_k: int = 12):
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
 
 
-def profile(df: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Per column: type, NULL count and shares, approximate distinct values; plus table size.
+def profile_measures(schema: T.StructType, lg_k: int = 12) -> dict[str, Column]:
+    """The aggregates that a profile of a table with this schema needs."""
+    measures = {"_rows": F.count(F.lit(1))}
+    for i, field in enumerate(schema):
+        measures[f"_n{i}"] = F.count_if(F.col(field.name).isNull())
+        measures[f"_d{i}"] = approx_distinct(field.name, field.dataType, lg_k)
+    return measures
 
-    One scan for every column.
-    """
-    cols = df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(approx_distinct(c, types[c], lg_k).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    names = {c: t.simpleString() for c, t in types.items()}
-    stack = ", ".join(f"'{c}', '{names[c]}', _n{i}, _d{i}" for i, c in enumerate(cols))
-    long = wide.select(
-        F.expr(f"stack({len(cols)}, {stack}) as (column_name, data_type, null_count, approx_distinct)"),
+
+def profile_rows(measured: DataFrame, schema: T.StructType) -> DataFrame:
+    """The profile of a table with this schema from the one row of its ``profile_measures``."""
+    stack = ", ".join(f"'{f.name}', '{f.dataType.simpleString()}', _n{i}, _d{i}" for i, f in enumerate(schema))
+    long = measured.select(
+        F.expr(f"stack({len(schema)}, {stack}) as (column_name, data_type, null_count, approx_distinct)"),
         F.col("_rows").alias("row_count"),
     )
     null_pct = _pct(F.col("null_count"), F.col("row_count"))
@@ -152,10 +155,19 @@ def profile(df: DataFrame, lg_k: int = 12) -> DataFrame:
         F.when(F.col("row_count") > 0, F.round(100.0 - null_pct, 2)).otherwise(F.lit(0.0)).alias("non_null_pct"),
         F.col("approx_distinct").cast("bigint"),
         F.col("row_count").cast("bigint"),
-        F.lit(len(cols)).cast("int").alias("column_count"),
+        F.lit(len(schema)).cast("int").alias("column_count"),
     )
 
 
+def profile(df: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per column: type, NULL count and shares, approximate distinct values; plus table size.
+
+    One scan for every column.
+    """
+    measures = profile_measures(df.schema, lg_k)
+    return profile_rows(df.agg(*[c.alias(name) for name, c in measures.items()]), df.schema)
+
+
 def profile_sampled(df: DataFrame, threshold: int = 2_000_000, fraction: float = 0.05, seed: int = 42, lg_k: int = 12) -> DataFrame:
     """Profile, from a row sample when the table has more than ``threshold`` rows.
 

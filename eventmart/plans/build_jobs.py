@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import cleaning, dimensions, history
 from eventmart.plans import tables
 from eventmart.plans.sql_parts import RAW_NINE, SILVER_SQL, TYPED_SQL
-from eventmart.plans.warehouse import STAGES, Warehouse, fact_rows
+from eventmart.plans.warehouse import COLUMNS, STAGES, Warehouse, fact_rows
 from eventmart.session import new_run_folder, use_utc
 from eventmart.sources.catalog import publish_tables
 from eventmart.sources.files import read_table, write_table
@@ -28,24 +28,29 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(use_utc(spark), new_run_folder(spark, name), LOAD_DATE)
 
 
+def _built(spark: SparkSession, folder: str, name: str, *stages: str) -> Warehouse:
+    """A fresh warehouse with these stages built from the folder's raw lines; a gate that stops one is raised."""
+    wh = _warehouse(spark, name)
+    for stage in stages:
+        wh.run_stage(stage, tables.table(spark, folder, "raw_events"))
+    return wh
+
+
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw lines in bronze under the load date, after the name and row checks."""
-    wh = _warehouse(spark, "ingest_bronze")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze"])
+    wh = _built(spark, folder, "ingest_bronze", "bronze")
     return wh.read("bronze")
 
 
 def clean_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze to the gated, date-partitioned silver table."""
-    wh = _warehouse(spark, "clean_silver")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver"])
+    wh = _built(spark, folder, "clean_silver", "bronze", "silver")
     return wh.read("silver")
 
 
 def build_dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """The gated first-seen user dimension."""
-    wh = _warehouse(spark, "build_dim_users")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_users"])
+    wh = _built(spark, folder, "build_dim_users", "bronze", "silver", "dim_users")
     return wh.read("dim_users")
 
 
@@ -53,20 +58,18 @@ def build_dim_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category dimension; returned whether or not its key gate lets it publish."""
     wh = _warehouse(spark, "build_dim_categories")
     wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_categories"])
-    return read_table(spark, wh.written["dim_categories"])
+    return wh.input("dim_categories")
 
 
 def build_dim_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The gated type-2 product dimension."""
-    wh = _warehouse(spark, "build_dim_products_scd2")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_products_scd2"])
+    wh = _built(spark, folder, "build_dim_products_scd2", "bronze", "silver", "dim_products_scd2")
     return wh.read("dim_products_scd2")
 
 
 def build_fact_events(spark: SparkSession, folder: str) -> DataFrame:
     """The gated, date-partitioned fact table."""
-    wh = _warehouse(spark, "build_fact_events")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_products_scd2", "fact_events"])
+    wh = _built(spark, folder, "build_fact_events", "bronze", "silver", "dim_products_scd2", "fact_events")
     return wh.read("fact_events")
 
 
@@ -109,7 +112,7 @@ def gold_tables(spark: SparkSession, folder: str, root: str, names: Sequence[str
     Facts need the product versions, so ``names`` must hold those too.
     """
     write_table(tables.silver(spark, folder), f"{root}/silver", ["event_date"])
-    silver = read_table(spark, f"{root}/silver")
+    silver = read_table(spark, f"{root}/silver", if_empty=COLUMNS["silver"])
     paths = {name: f"{root}/{name}" for name in GOLD if name in names}
     if "dim_users" in paths:
         write_table(dimensions.first_seen(silver), paths["dim_users"])
@@ -123,6 +126,11 @@ def gold_tables(spark: SparkSession, folder: str, root: str, names: Sequence[str
     return paths
 
 
+def read_gold(spark: SparkSession, paths: Mapping[str, str], name: str) -> DataFrame:
+    """One of the ``gold_tables``, which may be empty."""
+    return read_table(spark, paths[name], if_empty=COLUMNS.get(name))
+
+
 def publish_gold(
     spark: SparkSession,
     folder: str,
@@ -139,13 +147,12 @@ def publish_gold(
     paths = gold_tables(spark, folder, root)
     database = database or "gold_" + root.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/catalog'")
-    return publish_tables(spark, paths, database, fmt, {"fact_events": ["event_date"]}, options)
+    return publish_tables(spark, paths, database, fmt, {"fact_events": ["event_date"]}, options, COLUMNS)
 
 
 def fact_date_range_scan(spark: SparkSession, folder: str, from_date: str = "2024-02-01", to_date: str = "2024-02-07") -> DataFrame:
     """Facts of an inclusive date range; the date filter prunes the fact table's partitions."""
-    wh = _warehouse(spark, "fact_date_range_scan")
-    wh.build(tables.table(spark, folder, "raw_events"), ["bronze", "silver", "dim_products_scd2", "fact_events"])
+    wh = _built(spark, folder, "fact_date_range_scan", "bronze", "silver", "dim_products_scd2", "fact_events")
     return date_range(wh.read("fact_events"), from_date, to_date)
 
 

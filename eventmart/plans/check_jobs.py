@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, quality
 from eventmart.plans import tables
-from eventmart.plans.build_jobs import gold_tables
+from eventmart.plans.build_jobs import gold_tables, read_gold
 from eventmart.plans.sql_parts import RAW_NINE, TYPED_SQL, typed_sql
 from eventmart.session import new_run_folder
-from eventmart.sources.files import read_table
 
 INPUTS = ("raw_events", "late_events", "product_history", "user_first_seen", "category_tree")
 
@@ -66,7 +65,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Orphans between the built gold tables: facts to users and versions, versions to categories."""
     paths = gold_tables(spark, folder, new_run_folder(spark, "check_foreign_keys"))
-    g = {n: read_table(spark, p) for n, p in paths.items()}
+    g = {n: read_gold(spark, paths, n) for n in paths}
     rels = (
         ("fact_user", g["fact_events"], "user_id", g["dim_users"], "user_id"),
         ("fact_product_version", g["fact_events"], "product_sk", g["dim_products_scd2"], "product_sk"),

@@ -13,6 +13,7 @@ table half-written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, history
 from eventmart.operators.quality import GateFailure, compare_columns, stage_report
-from eventmart.sources.files import read_table, write_table
-from eventmart.sources.versions import new_version, put_in_use, read_version
+from eventmart.sources.files import read_table, remove_written, write_table
 
 
 def land(spark: SparkSession, lines: DataFrame, bronze_path: str, load_date: dt.date | str) -> None:
@@ -62,22 +62,29 @@ def new_silver_rows(silver: DataFrame, lines: DataFrame) -> DataFrame:
     return cleaned.select(*silver.columns).subtract(existing.select(*silver.columns))
 
 
+def with_all_rows(checks: list, table: DataFrame, staged: DataFrame, date: str = "event_date") -> list:
+    """The checks of staged dates, their row count turned into that of the whole table once they are in place."""
+    rest = table.where(~F.col(date).isin(days_of(staged, date))).count()
+    return [(n, s, seen + rest, seen + rest >= 1) if n == "row_count" else (n, s, seen, passed) for n, s, seen, passed in checks]
+
+
 def merge_silver(spark: SparkSession, silver_path: str, lines: DataFrame, staging_path: str, gates=None) -> DataFrame:
     """Upsert ``lines`` into the date-partitioned silver table at ``silver_path``.
 
     Returns the rows that were new. Only the dates that gain rows are rewritten;
     merging the same lines again changes nothing. ``gates`` maps the staged
-    partitions to ``(check, subject, observed, passed)`` tuples; a failing one
-    raises ``GateFailure`` before the table is touched.
+    partitions to ``(check, subject, observed, passed)`` tuples, of which a row
+    count is extended to the whole table; a failing one raises ``GateFailure``
+    before the table is touched.
     """
-    silver = read_table(spark, silver_path)
+    silver = read_table(spark, silver_path, if_empty=cleaning.clean_events(lines).schema)
     fresh = new_silver_rows(silver, lines)
     write_table(fresh, f"{staging_path}/new", ["event_date"])
     fresh = read_table(spark, f"{staging_path}/new", silver.schema).select(*silver.columns)
     merged = on_days_of(silver, fresh).unionByName(fresh)
     write_table(merged, f"{staging_path}/dates", ["event_date"])
     staged = read_table(spark, f"{staging_path}/dates", silver.schema).select(*silver.columns)
-    checks = gates(staged) if gates else []
+    checks = with_all_rows(gates(staged), silver, staged) if gates else []
     if not all(c[3] for c in checks):
         raise GateFailure(silver_path, checks)
     write_table(staged, silver_path, ["event_date"], replace="partitions", cluster="as_is")
@@ -101,21 +108,23 @@ def gated_replace(
     partition_by: list[str] | None = None,
     enforce: bool = True,
 ) -> tuple[DataFrame, list]:
-    """Write ``df`` as a new version of the table at ``path``, run ``gates`` on it, then put it in use.
+    """Write ``df`` to a staged copy, run ``gates`` on it, then let it replace the table at ``path``.
 
-    ``gates`` maps the written version to ``(check, subject, observed, passed)``
+    ``gates`` maps the copy to ``(check, subject, observed, passed)``
     tuples; they are saved as JSON at ``report_path``. With ``enforce`` a failing
     gate raises ``GateFailure`` and the table stays as it was; without it the
-    table is replaced and the verdict only reported. ``read_version`` reads it.
+    table is replaced and the verdict only reported.
     """
-    version = new_version(path)
-    write_table(df, version, partition_by or [])
-    checks = gates(read_table(spark, version, df.schema))
+    staged = f"{path}-staged-{uuid.uuid4().hex[:12]}"
+    write_table(df, staged, partition_by or [])
+    rows = read_table(spark, staged, df.schema)
+    checks = gates(rows)
     stage_report(spark, path.rsplit("/", 1)[-1], checks).coalesce(1).write.mode("overwrite").json(report_path)
     if enforce and not all(c[3] for c in checks):
         raise GateFailure(path, checks)
-    put_in_use(spark, version)
-    return read_version(spark, path), checks
+    write_table(rows, path, partition_by or [], cluster="as_is")
+    remove_written(spark, staged)
+    return read_table(spark, path, df.schema), checks
 
 
 def backfill_silver(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.functions.keys import digest_key, utc_text
 from eventmart.operators import analytics, cleaning, dimensions
 from eventmart.plans import incremental, tables
-from eventmart.plans.warehouse import table_checks
-from eventmart.plans.build_jobs import gold_tables
+from eventmart.plans.warehouse import COLUMNS, table_checks
+from eventmart.plans.build_jobs import gold_tables, read_gold
 from eventmart.plans.history_jobs import VERSIONS_SQL
 from eventmart.plans.sql_parts import RAW_NINE, SILVER_ALL_SQL, SILVER_SQL, TYPED_SQL, silver_sql
 from eventmart.session import new_run_folder, use_utc
@@ -75,13 +75,13 @@ def event_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def _gold(spark: SparkSession, folder: str, name: str, *more: str):
     """Product versions, facts and ``more`` gold tables, and their paths."""
     paths = gold_tables(spark, folder, new_run_folder(spark, name), ["dim_products_scd2", "fact_events", *more])
-    return {n: read_table(spark, p) for n, p in paths.items()}, paths
+    return {n: read_gold(spark, paths, n) for n in paths}, paths
 
 
 def silver_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per event date: silver rows against fact rows, and facts without a version."""
     g, paths = _gold(spark, folder, "silver_fact_reconciliation")
-    silver = read_table(spark, paths["fact_events"].rsplit("/", 1)[0] + "/silver")
+    silver = read_table(spark, paths["fact_events"].rsplit("/", 1)[0] + "/silver", if_empty=COLUMNS["silver"])
     return analytics.silver_fact_reconciliation(silver, g["fact_events"])
 
 
@@ -103,7 +103,7 @@ def flat_events(spark: SparkSession, folder: str) -> DataFrame:
     flat = analytics.flat_events(g["fact_events"], g["dim_products_scd2"], g["dim_categories"], g["dim_users"])
     path = paths["fact_events"].rsplit("/", 1)[0] + "/flat_events"
     write_table(flat, path, ["event_date"])
-    return read_table(spark, path).select(*flat.columns)
+    return read_table(spark, path, flat.schema)
 
 
 def restated_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +213,7 @@ SELECT user_session, user_id, min(event_time) AS session_start, max(event_time)
        CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
        count(*) AS events, count(DISTINCT product_id) AS products,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
-       coalesce(CAST(sum(CAST(price AS DECIMAL(20, 4))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
+       coalesce(CAST(sum(CAST(price AS DECIMAL(28, 8))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
 FROM {_S} s WHERE user_session IS NOT NULL GROUP BY user_session, user_id
 """
 
@@ -335,7 +335,7 @@ SELECT user_id, min(event_time) AS first_event, max(event_time) AS last_event,
        CAST(floor((epoch((SELECT max(event_time) FROM s)) - epoch(max(event_time))) / 86400) AS BIGINT) AS recency_days,
        count(*) AS events, count(DISTINCT event_date) AS active_days, count(DISTINCT user_session) AS sessions,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
-       coalesce(CAST(sum(CAST(price AS DECIMAL(20, 4))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
+       coalesce(CAST(sum(CAST(price AS DECIMAL(28, 8))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS purchase_value
 FROM s GROUP BY user_id
 """
 
@@ -348,7 +348,7 @@ f AS (SELECT v.price AS vprice, v.category_id AS vcat, v.brand AS vbrand
 c AS (SELECT category_id, min(category_code) FILTER (WHERE category_code <> 'unknown') AS code
       FROM (SELECT DISTINCT category_id, category_code FROM s) d WHERE category_id IS NOT NULL GROUP BY category_id)
 SELECT coalesce(string_split(c.code, '.')[1], 'unknown') AS category_l1, f.vbrand AS brand, count(*) AS purchases,
-       coalesce(CAST(round(sum(CAST(f.vprice AS DECIMAL(18, 6))), 2) AS DOUBLE), 0) AS revenue
+       coalesce(CAST(round(sum(CAST(f.vprice AS DECIMAL(28, 8))), 2) AS DOUBLE), 0) AS revenue
 FROM f LEFT JOIN c ON f.vcat = c.category_id
 GROUP BY ALL
 """
@@ -369,7 +369,7 @@ LEFT JOIN u ON s.user_id = u.user_id
 """
 
 _FIGURES = """SELECT event_date, count(*) AS events, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
-       coalesce(CAST(sum(CAST(price AS DECIMAL(24, 6))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS revenue"""
+       coalesce(CAST(sum(CAST(price AS DECIMAL(28, 8))) FILTER (WHERE event_type = 'purchase') AS DOUBLE), 0) AS revenue"""
 
 _SAME_ROW = " AND ".join(f"b.{c} IS NOT DISTINCT FROM n.{c}" for c in [*RAW_NINE.split(", "), "event_date"])
 

@@ -2,48 +2,64 @@
 
 Layout under one root folder::
 
-    bronze/<version>/   raw text lines, partitioned by ingestion_date
-    silver/<version>/   cleaned events, partitioned by event_date
-    dim_users/ dim_categories/ dim_products_scd2/   likewise by version
-    fact_events/<version>/    partitioned by event_date
+    bronze/             raw text lines, partitioned by ingestion_date
+    silver/             cleaned events, partitioned by event_date
+    dim_users/ dim_categories/ dim_products_scd2/
+    fact_events/        partitioned by event_date
+    _staging/           copies that are written and checked before they replace a table
+    _stale_days/        dates whose facts must be built again
     _quality/<stage>/   the stage's latest check report (JSON)
     _profiles/<stage>/  column profiles (JSON, informational)
-    _audit/             append-only run records (Parquet)
-
-Every stage after bronze writes a new version of its table, runs its gates on
-that durable copy, saves its report, and only then puts the version in use, in
-one step. A failed gate or a killed run therefore leaves the published table as
-it was, unless the warehouse is told that this gate only warns.
-``Warehouse.read`` finds the version in use. Bronze checks column names and the
-row count on the input before landing it; a load replaces only its own date.
-Stages read their inputs from the published tables, so any stage can run on its
-own.
+    _started/ _audit/   append-only run records (Parquet)
+
+Every stage after bronze writes a staged copy, which counts rows and NULLs as it
+is written, runs its gates, saves its report, and only then replaces its table,
+whole or by the dates that changed. A failed gate leaves the table as it was,
+unless the warehouse is told that this gate only warns. Bronze checks column
+names and the row count on the input before landing it; a load replaces only its
+own date. Stages read their inputs from the tables, so any stage can run on its
+own, and one that is killed while it replaces its table is done again on resuming.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.keys import digest_key, utc_text
 from eventmart.operators import cleaning, dimensions, history, quality, temporal
 from eventmart.session import use_utc
-from eventmart.sources.files import path_exists, read_table, write_table
-from eventmart.sources.versions import new_version, put_in_use, read_version
+from eventmart.sources.files import path_exists, read_table, remove_written, write_table
 
 STAGES = ("bronze", "silver", "dim_users", "dim_categories", "dim_products_scd2", "fact_events")
 PARTITIONS = {"bronze": ["ingestion_date"], "silver": ["event_date"], "fact_events": ["event_date"]}
+# Columns of partitioned tables, which hold no file that tells them while they are empty.
+COLUMNS = {
+    "bronze": "event_time string, event_type string, product_id string, category_id string, category_code string, "
+    "brand string, price string, user_id string, user_session string, ingestion_date date",
+    "silver": "event_time timestamp, event_type string, product_id bigint, category_id bigint, category_code string, "
+    "brand string, price double, user_id bigint, user_session string, event_date date",
+    "fact_events": "event_id string, user_id bigint, product_sk bigint, event_time timestamp, event_type string, "
+    "price_at_event double, user_session string, event_date date",
+}
+# Tables that a stage builds from.
+INPUTS = {
+    "bronze": (), "silver": ("bronze",), "dim_users": ("silver",), "dim_categories": ("silver",),
+    "dim_products_scd2": ("silver",), "fact_events": ("silver", "dim_products_scd2"),
+}
 DIMENSION_KEYS = {"dim_users": "user_id", "dim_categories": "category_id", "dim_products_scd2": "product_sk"}
 # Every gate that can hold a table back, as ``warn_only`` names them.
 EVERY_GATE = tuple(f"{s}.{c}" for s in STAGES for c in ("schema", "row_count", "not_null", "primary_key"))
 
 RESULT_SCHEMA = "table_name string, row_count bigint, gate_passed boolean"
+STALE_SCHEMA = "event_date date, since timestamp"
 STARTED_SCHEMA = "job_name string, start_time timestamp, load_date date"
 AUDIT_SCHEMA = T.StructType(
     [
@@ -60,6 +76,9 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+Check = tuple[str, str, int, bool]
+
+
 @dataclass(frozen=True)
 class Layout:
     """Folder layout of one warehouse."""
@@ -75,6 +94,10 @@ class Layout:
     def profile(self, stage: str) -> str:
         return f"{self.root}/_profiles/{stage}"
 
+    @property
+    def stale_days(self) -> str:
+        return f"{self.root}/_stale_days"
+
     @property
     def audit(self) -> str:
         return f"{self.root}/_audit"
@@ -86,62 +109,64 @@ class Layout:
 
 @dataclass
 class StageOutcome:
-    """``passed`` tells whether every gate held, ``stopped`` whether one that failed kept the table as it was."""
+    """What a stage's gates said.
+
+    ``passed`` tells whether every gate held, ``stopped`` whether the table stays
+    as it was: because a gate failed, or because a table it is built from did.
+    """
 
     name: str
     rows: int
     passed: bool
     stopped: bool
+    checks: Sequence[Check]
 
 
 def fact_rows(silver: DataFrame, versions: DataFrame, strategy: str = "auto") -> DataFrame:
     """Fact rows: every silver event with its content id and the version in force at its time."""
     events = silver.withColumn("event_id", digest_key("user_id", "product_id", utc_text("event_time")))
-    joined = temporal.point_in_time_join(events, versions, columns=("product_sk",), strategy=strategy)
+    joined = temporal.point_in_time_join(events, versions, columns=("product_sk",), strategy=strategy, overlapping=False)
     return joined.select(
         "event_id", "user_id", "product_sk", "event_time", "event_type",
         F.col("price").alias("price_at_event"), "user_session", "event_date",
     )
 
 
-Check = tuple[str, str, int, bool]
+FACT_GATES = {"not_null": ("event_id", "user_id", "event_time"), "unmatched": "product_sk"}
+
 
+def check_measures(not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None) -> dict[str, Column]:
+    """The aggregates that a stage's gates need: row count, NULL counts, key check, coverage.
 
-def table_checks(df: DataFrame, not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None) -> list[Check]:
-    """A stage's gates from one aggregation: row count, NULL counts, key check, coverage."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)]
+    All but those of a key can be taken while the table is written.
+    """
+    measures = {"_rows": F.count(F.lit(1))} | {f"_null_{c}": F.count_if(F.col(c).isNull()) for c in not_null}
     if key:
-        aggs += [F.count_distinct(F.struct(key)).alias("k_distinct"), F.count_if(F.col(key).isNull()).alias("k_null")]
+        measures |= {"_distinct": F.count_distinct(F.struct(key)), "_null_key": F.count_if(F.col(key).isNull())}
     if unmatched:
-        aggs.append(F.count_if(F.col(unmatched).isNull()).alias("unmatched"))
-    r = df.agg(*aggs).first()
-    checks: list[Check] = [("row_count", "*", int(r.n), r.n >= 1)]
-    checks += [("not_null", c, int(r[f"null_{i}"]), r[f"null_{i}"] == 0) for i, c in enumerate(not_null)]
+        measures["_unmatched"] = F.count_if(F.col(unmatched).isNull())
+    return measures
+
+
+def checks_from(
+    measured: Mapping[str, Any], not_null: Sequence[str] = (), key: str | None = None, unmatched: str | None = None
+) -> list[Check]:
+    """A stage's gates from its ``check_measures``."""
+    rows = int(measured.get("_rows", 0))
+    checks: list[Check] = [("row_count", "*", rows, rows >= 1)]
+    checks += [("not_null", c, int(measured.get(f"_null_{c}", 0)), not measured.get(f"_null_{c}")) for c in not_null]
     if key:
-        observed = int(r.n) - int(r.k_distinct) + int(r.k_null)
+        observed = rows - int(measured["_distinct"]) + int(measured["_null_key"])
         checks.append(("primary_key", key, observed, observed == 0))
     if unmatched:
         # Facts without a version are reported, never a failure.
-        checks.append(("coverage", unmatched, int(r.unmatched), True))
+        checks.append(("coverage", unmatched, int(measured.get("_unmatched", 0)), True))
     return checks
 
 
-def fact_checks(facts: DataFrame) -> list[Check]:
-    """The gates of the fact table."""
-    return table_checks(facts, ["event_id", "user_id", "event_time"], unmatched="product_sk")
-
-
-def _profile_checks(profile_rows, not_null: Sequence[str]) -> list[Check]:
-    """Row-count and NULL gates read off a collected column profile (no extra scan)."""
-    by_col = {r.column_name: r for r in profile_rows}
-    n = int(profile_rows[0].row_count) if profile_rows else 0
-    checks: list[Check] = [("row_count", "*", n, n >= 1)]
-    for c in not_null:
-        if c not in by_col:
-            raise ValueError(f"column not in table: {c}")
-        checks.append(("not_null", c, int(by_col[c].null_count), by_col[c].null_count == 0))
-    return checks
+def table_checks(df: DataFrame, **gates) -> list[Check]:
+    """A stage's gates from one aggregation over a table; ``gates`` are those of ``check_measures``."""
+    return checks_from(df.agg(*[c.alias(n) for n, c in check_measures(**gates).items()]).first().asDict(), **gates)
 
 
 class Warehouse:
@@ -165,8 +190,8 @@ class Warehouse:
         self.load_date = str(load_date)
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.warn_only = frozenset(warn_only)
-        #: The versions that this run wrote last, published or not.
-        self.written: dict[str, str] = {}
+        #: Rows of tables that this run built but whose gates kept them from being put in place.
+        self.held_back: dict[str, DataFrame] = {}
 
     # -- bookkeeping -------------------------------------------------------
     def save_report(self, stage: str, checks: Sequence[Check]) -> DataFrame:
@@ -174,11 +199,10 @@ class Warehouse:
         report.coalesce(1).write.mode("overwrite").json(self.layout.report(stage))
         return report
 
-    def save_profile(self, stage: str, df: DataFrame) -> list:
-        """Profile ``df`` in one scan, save it, and return the collected rows."""
-        prof = quality.profile(df)
-        rows = prof.collect()
-        self.spark.createDataFrame(rows, prof.schema).coalesce(1).write.mode("overwrite").json(self.layout.profile(stage))
+    def save_profile(self, stage: str, profile: DataFrame) -> list:
+        """Save a column profile and return its rows."""
+        rows = profile.collect()
+        self.spark.createDataFrame(rows, profile.schema).coalesce(1).write.mode("overwrite").json(self.layout.profile(stage))
         return rows
 
     def record(self, stage: str, start: dt.datetime, status: str, rows: int, error: str | None) -> None:
@@ -202,6 +226,21 @@ class Warehouse:
         rows = read_table(self.spark, self.layout.started).where(own).groupBy("job_name").agg(F.max("start_time").alias("t"))
         return {r.job_name: r.t for r in rows.collect()}
 
+    def mark_stale(self, days: Collection[dt.date]) -> None:
+        """Note dates whose facts no longer fit silver or the product history, before those change."""
+        now = dt.datetime.now(dt.timezone.utc)
+        if days:
+            rows = self.spark.createDataFrame([(day, now) for day in days], STALE_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(self.layout.stale_days)
+
+    def stale_days(self) -> list[dt.date]:
+        """The dates noted since facts were last brought up to date, by whichever run."""
+        if not path_exists(self.spark, self.layout.stale_days):
+            return []
+        built = self.audit().where("job_name = 'fact_events' AND status = 'success'").agg(F.max("start_time").alias("built"))
+        days = read_table(self.spark, self.layout.stale_days).join(built, F.col("built").isNull() | (F.col("since") > F.col("built")))
+        return [r[0] for r in days.select("event_date").distinct().collect()]
+
     def audit(self) -> DataFrame | None:
         if not path_exists(self.spark, self.layout.audit):
             return None
@@ -209,64 +248,101 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table in use; bronze has the columns of all its deliveries."""
-        return read_version(self.spark, self.layout.table(name), merge_schema=name == "bronze")
+        return read_table(self.spark, self.layout.table(name), if_empty=COLUMNS.get(name), merge_schema=name == "bronze")
 
-    # -- generic staged stage ---------------------------------------------
+    def input(self, name: str) -> DataFrame:
+        """What later stages build from: the table, or what this run built for it if a gate held that back."""
+        return self.held_back[name] if name in self.held_back else self.read(name)
+
+    # -- replacing tables ----------------------------------------------------
     def judge(self, name: str, checks: Sequence[Check]) -> StageOutcome:
         """Save a stage's report and tell whether its table may be replaced."""
         self.save_report(name, checks)
         failed = [f"{name}.{c[0]}" for c in checks if not c[3]]
         rows = next(c[2] for c in checks if c[0] == "row_count")
-        return StageOutcome(name, rows, not failed, not self.warn_only.issuperset(failed))
-
-    def _staged(self, name: str, df: DataFrame, gates: Callable[[DataFrame], list[Check]]) -> StageOutcome:
-        """Write ``df`` as a new version, gate it, save the report, put it in use unless a gate stops it."""
-        version = self.written[name] = new_version(self.layout.table(name))
-        write_table(df, version, PARTITIONS.get(name, []))
-        out = self.judge(name, gates(read_table(self.spark, version, df.schema)))
-        if not out.stopped:
-            put_in_use(self.spark, version)
+        stopped = not self.warn_only.issuperset(failed) or any(i in self.held_back for i in INPUTS[name])
+        return StageOutcome(name, rows, not failed, stopped, checks)
+
+    def stage(self, name: str, df: DataFrame, measures: Mapping[str, Column] | None = None) -> tuple[str, DataFrame, dict[str, Any]]:
+        """Write rows for a table beside it; returns the copy's folder, the copy, and the measures taken while writing."""
+        path = f"{self.layout.root}/_staging/{uuid.uuid4().hex[:12]}/{name}"
+        seen = write_table(df, path, PARTITIONS.get(name, []), measures=measures)
+        return path, read_table(self.spark, path, df.schema), seen
+
+    def put_in_place(self, name: str, staged: str, rows: DataFrame, values: Collection | None = None) -> None:
+        """Let a staged copy replace the table, or only these values of its partition column, and delete the copy.
+
+        Spark's partition overwrite leaves alone what the copy has no rows for,
+        so a value that has none any more gets an empty file.
+        """
+        columns, path = PARTITIONS.get(name, []), self.layout.table(name)
+        if values is None:
+            write_table(rows, path, columns, cluster="as_is")
+        elif values:
+            write_table(rows, path, columns, "partitions", "as_is")
+            filled = {r[0] for r in rows.select(*columns).distinct().collect()}
+            for value in set(values) - filled:
+                write_table(rows.drop(*columns).limit(0), f"{path}/{columns[0]}={value}")
+        remove_written(self.spark, staged)
+
+    def replace(self, name: str, df: DataFrame, before: Callable[[DataFrame], None] = lambda rows: None, **gates) -> StageOutcome:
+        """Build a table from ``df``: stage it, judge it by ``gates``, and put it in place unless one stops it.
+
+        ``before`` is called with the staged rows right before they are put in place.
+        """
+        counted = check_measures(**gates)
+        staged, rows, seen = self.stage(name, df, None if gates.get("key") else counted)
+        checks = table_checks(rows, **gates) if gates.get("key") else checks_from(seen, **gates)
+        return self._settle(name, staged, rows, checks, before)
+
+    def _settle(self, name: str, staged: str, rows: DataFrame, checks: Sequence[Check], before: Callable[[DataFrame], None]) -> StageOutcome:
+        out = self.judge(name, checks)
+        self.held_back.pop(name, None)
+        if out.stopped:
+            self.held_back[name] = rows
+        else:
+            before(rows)
+            self.put_in_place(name, staged, rows)
         return out
 
     # -- stages ------------------------------------------------------------
     def bronze(self, raw: DataFrame) -> StageOutcome:
         """Check names and rows of the delivery, then land it under the load date."""
         missing, _ = quality.compare_columns(raw.columns)
-        if missing:
-            checks: list[Check] = [("schema", "*", len(missing), False), ("row_count", "*", 0, False)]
+        profile = self.save_profile("bronze", quality.profile(raw))
+        n = int(profile[0].row_count) if profile else 0
+        out = self.judge("bronze", [("schema", "*", len(missing), not missing), ("row_count", "*", n, n >= 1)])
+        landed = cleaning.stamp_ingestion(raw, self.load_date)
+        self.held_back.pop("bronze", None)
+        if out.stopped:
+            self.held_back["bronze"] = landed.withColumns({c: F.lit(None).cast("string") for c in missing})
         else:
-            prof = self.save_profile("bronze", raw)
-            n = int(prof[0].row_count) if prof else 0
-            checks = [("schema", "*", 0, True), ("row_count", "*", n, n >= 1)]
-        out = self.judge("bronze", checks)
-        if not out.stopped:
-            version = new_version(self.layout.table("bronze"))
-            write_table(cleaning.stamp_ingestion(raw, self.load_date), version, ["ingestion_date"], cluster="evenly")
-            put_in_use(self.spark, version, "ingestion_date", [self.load_date])
+            write_table(landed, self.layout.table("bronze"), ["ingestion_date"], "partitions", "evenly")
         return out
 
     def silver(self) -> StageOutcome:
-        df = cleaning.clean_events(self.read("bronze"))
-        return self._staged(
-            "silver", df, lambda t: _profile_checks(self.save_profile("silver", t), cleaning.REQUIRED)
-        )
-
-    def dimension(self, name: str, df: DataFrame) -> StageOutcome:
+        df = cleaning.clean_events(self.input("bronze"))
+        required = {"not_null": cleaning.REQUIRED}
+        staged, rows, seen = self.stage("silver", df, check_measures(**required) | quality.profile_measures(df.schema))
+        measured = self.spark.createDataFrame([tuple(seen.values())], ", ".join(f"`{name}` bigint" for name in seen))
+        self.save_profile("silver", quality.profile_rows(measured, df.schema))
+        return self._settle("silver", staged, rows, checks_from(seen, **required), lambda rows: None)
+
+    def dimension(self, name: str, df: DataFrame, before: Callable[[DataFrame], None] = lambda rows: None) -> StageOutcome:
         """Replace a dimension by ``df``, gated on its rows and its key."""
-        return self._staged(name, df, lambda t: table_checks(t, key=DIMENSION_KEYS[name]))
+        return self.replace(name, df, before, key=DIMENSION_KEYS[name])
 
     def dim_users(self) -> StageOutcome:
-        return self.dimension("dim_users", dimensions.first_seen(self.read("silver")))
+        return self.dimension("dim_users", dimensions.first_seen(self.input("silver")))
 
     def dim_categories(self) -> StageOutcome:
-        return self.dimension("dim_categories", dimensions.category_dimension(self.read("silver")))
+        return self.dimension("dim_categories", dimensions.category_dimension(self.input("silver")))
 
     def dim_products_scd2(self) -> StageOutcome:
-        return self.dimension("dim_products_scd2", history.scd2(self.read("silver")))
+        return self.dimension("dim_products_scd2", history.scd2(self.input("silver")))
 
     def fact_events(self) -> StageOutcome:
-        df = fact_rows(self.read("silver"), self.read("dim_products_scd2"))
-        return self._staged("fact_events", df, fact_checks)
+        return self.replace("fact_events", fact_rows(self.input("silver"), self.input("dim_products_scd2")), **FACT_GATES)
 
     # -- runs ----------------------------------------------------------------
     def recorded(self, name: str, work: Callable[[], StageOutcome]) -> StageOutcome:
@@ -279,8 +355,9 @@ class Warehouse:
             self.record(name, start, "failed", 0, f"{type(exc).__name__}: {exc}")
             raise
         if out.stopped:
-            self.record(name, start, "failed", 0, f"quality gate failed for {name}")
-            raise quality.GateFailure(name, out.rows)
+            failure = quality.GateFailure(name, out.checks)
+            self.record(name, start, "failed", 0, str(failure))
+            raise failure
         self.record(name, start, "success", out.rows, None if out.passed else f"quality gate warned for {name}")
         return out
 
@@ -299,8 +376,9 @@ class Warehouse:
         """Run ``stages`` in order; returns one row per stage that ran.
 
         With ``stop_on_failure`` the run ends at the first failed gate (its row
-        shows ``gate_passed`` false); otherwise every stage is evaluated and a
-        failing stage just does not publish. ``skip`` names stages already
+        shows ``gate_passed`` false); otherwise every stage is evaluated on what
+        the ones before it built, but neither a failing stage nor one built from
+        it replaces its table. ``skip`` names stages already
         complete, reported with their ``recorded`` row counts.
         """
         rows: list[tuple[str, int, bool]] = []
@@ -312,7 +390,8 @@ class Warehouse:
                 out = self.run_stage(name, raw)
                 rows.append((name, out.rows, out.passed))
             except quality.GateFailure as failure:
-                rows.append((name, failure.args[1] if len(failure.args) > 1 else 0, False))
+                count = next(c[2] for c in failure.checks if c[0] == "row_count")
+                rows.append((name, count, all(c[3] for c in failure.checks)))
                 if stop_on_failure:
                     break
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
@@ -349,7 +428,7 @@ def completed_stages(wh: Warehouse) -> dict[str, int]:
     Stages run in a fixed order, so a stage is complete only when it succeeded
     after every stage before it last succeeded; the first incomplete stage and
     all later ones must run again. A stage that began again after its last
-    record was killed before it put its table in use, so it is incomplete.
+    record was killed before its table was whole, so it is incomplete.
     """
     audit = wh.audit()
     if audit is None:
@@ -384,8 +463,7 @@ def resume_warehouse(
     """Finish an interrupted build so it ends with the tables an uninterrupted run produces.
 
     Completed stages are not redone. Ingestion is skipped when the raw input is
-    gone but bronze holds the load date. A stage that was killed is redone: its
-    partial version was never in use.
+    gone but bronze holds the load date. A stage that was killed is redone.
     """
     wh = Warehouse(spark, root, load_date)
     done = completed_stages(wh)

@@ -8,7 +8,6 @@ from eventmart.sources.files import (
     write_table,
 )
 from eventmart.sources.catalog import publish_tables
-from eventmart.sources.versions import new_version, put_in_use, read_version
 
 __all__ = [
     "csv_to_parquet",
@@ -17,7 +16,4 @@ __all__ = [
     "read_table",
     "write_table",
     "publish_tables",
-    "new_version",
-    "put_in_use",
-    "read_version",
 ]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.sources.files import path_exists
+from eventmart.sources.files import read_table
 
 
 def publish_tables(
@@ -18,21 +19,26 @@ def publish_tables(
     fmt: str = "parquet",
     partitions: Mapping[str, list[str]] | None = None,
     options: Mapping[str, str] | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace each catalog table ``database.name`` with the table at ``sources[name]``.
 
     The database is created if absent. Every column is kept (a partition column
     stays a column, and stays the partitioning). A source path that holds no
-    table is skipped. ``options`` go to the writer of format ``fmt``; without any,
+    table is skipped. ``columns`` gives the schemas of partitioned tables, which
+    have no file that tells them while they are empty. ``options`` go to the writer of format ``fmt``; without any,
     files are compressed with ZSTD. Returns one row per published table with its row count.
     """
     partitions = dict(partitions or {})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for name, path in sources.items():
-        if not path_exists(spark, path):
+        try:
+            df = read_table(spark, path, if_empty=(columns or {}).get(name))
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             continue
-        df = spark.read.parquet(path)
         writer = df.write.format(fmt).mode("overwrite").options(**(options or {"compression": "zstd"}))
         if partitions.get(name):
             writer = writer.partitionBy(*partitions[name])

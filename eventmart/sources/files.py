@@ -7,24 +7,39 @@ files per partition value instead of one per value it happens to hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.functions.parsing import CSV_NULL_TOKENS
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    if_empty: StructType | str | None = None,
+    merge_schema: bool = False,
+) -> DataFrame:
     """Read a Parquet file or directory, discovering partition columns.
 
     With ``schema`` the read needs no files, so an empty write reads back as
-    an empty table.
+    an empty table. A partitioned table without rows has no file that tells its
+    columns; ``if_empty`` gives them for that case only. ``merge_schema`` gives
+    the columns of all files, NULL where one lacks them.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    except AnalysisException as error:
+        if if_empty is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(if_empty).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -42,8 +57,9 @@ def write_table(
     partition_by: Sequence[str] = (),
     replace: str = "all",
     cluster: str = "by_value",
-) -> None:
-    """Write ``df`` as ZSTD Parquet.
+    measures: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
+    """Write ``df`` as ZSTD Parquet and return the ``measures``, named aggregates taken by the same job.
 
     ``replace='all'`` replaces the whole table; ``replace='partitions'`` replaces
     only the partition values present in ``df`` and keeps the others, which is
@@ -60,12 +76,23 @@ def write_table(
         writer_df = df.hint("rebalance", *partition_by)
     elif partition_by and cluster == "evenly":
         writer_df = df.hint("rebalance")
+    seen = Observation()
+    if measures:
+        # After the shuffle, so that a map task that runs again isn't counted twice.
+        writer_df = writer_df.observe(seen, *[c.alias(name) for name, c in measures.items()])
     writer = writer_df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         mode = "dynamic" if replace == "partitions" else "static"
         writer = writer.option("partitionOverwriteMode", mode)
     writer.parquet(path)
+    return seen.get if measures else {}
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder. Only for folders that the same run has written itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_csv_text(

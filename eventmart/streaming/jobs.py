@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.plans import incremental, tables
 from eventmart.plans.sql_parts import TYPED_SQL, silver_sql
+from eventmart.plans.warehouse import COLUMNS
 from eventmart.session import new_run_folder, use_utc
 from eventmart.sources.files import read_table, write_table
 from eventmart.streaming import streams
@@ -40,7 +41,7 @@ def stream_silver_dedup(spark: SparkSession, folder: str) -> DataFrame:
     streams.dedup_into_silver(
         late_stream(spark, folder), f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoint"
     ).awaitTermination()
-    return read_table(spark, f"{root}/silver").select(*SILVER_COLUMNS)
+    return read_table(spark, f"{root}/silver", if_empty=COLUMNS["silver"]).select(*SILVER_COLUMNS)
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     streams.upsert_into_silver(
         late_stream(spark, folder), f"{root}/silver", f"{root}/_staging", f"{root}/_checkpoint"
     ).awaitTermination()
-    return read_table(spark, f"{root}/silver").select(*SILVER_COLUMNS)
+    return read_table(spark, f"{root}/silver", if_empty=COLUMNS["silver"]).select(*SILVER_COLUMNS)
 
 
 def stream_fact_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def stream_first_seen_users(spark: SparkSession, folder: str) -> DataFrame:
     streams.first_seen_upsert(
         late_stream(spark, folder), f"{root}/users", f"{root}/_staging", f"{root}/_checkpoint"
     ).awaitTermination()
-    return read_table(spark, f"{root}/users").select("user_id", "first_event_date", "first_event_ts")
+    return read_table(spark, f"{root}/users", if_empty=streams.USER_COLUMNS).select("user_id", "first_event_date", "first_event_ts")
 
 
 def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:

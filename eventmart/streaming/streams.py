@@ -128,6 +128,7 @@ def enrich_with_versions(
 
 
 USER_BUCKETS = 64
+USER_COLUMNS = "user_id bigint, first_event_date date, first_event_ts timestamp, user_bucket int"
 
 
 def first_seen_upsert(lines: DataFrame, users_path: str, staging_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -154,7 +155,7 @@ def first_seen_upsert(lines: DataFrame, users_path: str, staging_root: str, chec
             )
         staging = f"{staging_root}/{batch_id}"
         write_table(firsts, staging, ["user_bucket"])
-        write_table(read_table(spark, staging), users_path, ["user_bucket"], replace="partitions")
+        write_table(read_table(spark, staging, firsts.schema), users_path, ["user_bucket"], replace="partitions")
 
     return _start(lines, checkpoint, once, foreachBatch=_each_batch(batch))
 
@@ -173,7 +174,7 @@ def maintain_history(lines: DataFrame, store: incremental.HistoryStore, checkpoi
         store.apply(df)
         bad = quality.history_invariants(store.history()).where(~F.col("passed")).count()
         if bad:
-            raise quality.GateFailure(f"history invariants fail for {bad} products after batch {batch_id}")
+            raise quality.GateFailure("dim_products_scd2", [("invariants", "product_id", bad, False)])
 
     return _start(lines, checkpoint, once, foreachBatch=_each_batch(batch))
 

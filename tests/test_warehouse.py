@@ -11,7 +11,6 @@ from eventmart.plans.build_jobs import publish_gold
 from eventmart.plans.warehouse import STAGES, Warehouse, resume_warehouse
 from eventmart.session import new_run_folder
 from eventmart.sources.files import write_table
-from eventmart.sources.versions import new_version
 from tests.conftest import data_dir
 from tests.plans import plan_text
 
@@ -90,11 +89,10 @@ def test_resume_redoes_a_stage_that_was_killed_in_its_second_run(spark, raw, sf0
     root = new_run_folder(spark, "wh-killed")
     wh = Warehouse(spark, root, "2024-04-01")
     wh.build(raw, ["bronze", "silver", "dim_users"])
-    # A second run of the same load date dies while it writes silver.
+    # A second run of the same load date dies while it replaces silver.
     wh.mark_start("silver", dt.datetime.now(dt.timezone.utc))
     part = spark.createDataFrame(wh.read("silver").limit(1000).collect(), wh.read("silver").schema)
-    write_table(part, new_version(wh.layout.table("silver")), ["event_date"])
-    assert wh.read("silver").count() == 29834
+    write_table(part, wh.layout.table("silver"), ["event_date"])
     out = {r.table_name: r.row_count for r in resume_warehouse(spark, f"{sf01}/raw_events.parquet", root, "2024-04-01").collect()}
     assert out["silver"] == wh.read("silver").count() == 29834
 
