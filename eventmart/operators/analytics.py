@@ -461,3 +461,32 @@ def bought_together(items: DataFrame) -> DataFrame:
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = (F.col("baskets").cast("double") * total / by_chance).alias("lift")
     return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift)
+
+
+def ordered_funnel(silver: DataFrame, limit: str = "30 minutes") -> DataFrame:
+    """Per product, how many journeys viewed it, then put it in the cart, then bought it, in this order and within ``limit``.
+
+    A journey is what one user did with one product in one session. Each carries
+    three times along its ordered events: its latest view, and the latest view
+    that a cart has followed. The latest view leaves the most time, so no other
+    need be remembered. Events of one instant count as in order.
+    """
+    journey = ["user_session", "user_id", "product_id"]
+    steps = silver.where(F.col("user_session").isNotNull() & F.col("event_type").isin("view", "cart", "purchase"))
+    steps = steps.select(*journey, "event_type", "event_time").distinct()
+    so_far = Window.partitionBy(*journey).orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_time = F.col("event_time") <= F.col("_view") + F.expr(f"INTERVAL {limit}")
+    steps = steps.withColumn("_view", F.max(F.when(_is("view"), F.col("event_time"))).over(so_far))
+    steps = steps.withColumn("_carted", F.max(F.when(_is("cart"), F.col("_view"))).over(so_far))
+    bought_in_time = F.col("event_time") <= F.col("_carted") + F.expr(f"INTERVAL {limit}")
+
+    def any_of(condition: Column) -> Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    journeys = steps.groupBy(*journey).agg(
+        any_of(_is("view")).alias("viewed"),
+        any_of(_is("cart") & in_time).alias("carted"),
+        any_of(_is("purchase") & bought_in_time).alias("purchased"),
+    )
+    counts = journeys.where("viewed").groupBy("product_id").agg(*[F.count_if(F.col(c)).alias(c) for c in ("viewed", "carted", "purchased")])
+    return counts.withColumn("conversion", F.col("purchased") / F.col("viewed"))

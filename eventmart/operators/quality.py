@@ -121,15 +121,20 @@ def _pct(n, rows):
 SKETCH_TYPES = (T.IntegerType, T.LongType)
 
 
-def approx_distinct(col: str, dtype: T.DataType, lg_k: int = 12):
-    """HyperLogLog estimate of distinct non-NULL values (DataSketches, ~1.6% error at lg_k 12).
+def distinct_sketch(col: str, dtype: T.DataType, lg_k: int = 12) -> Column:
+    """HyperLogLog sketch of a column's non-NULL values (DataSketches, ~1.6% error at lg_k 12).
 
-    The sketch is one compact binary buffer per group that merges across
-    tasks, so it stays cheap for many columns and very large tables. Sketches
-    skip empty text, so every text gets a character in front.
+    One compact binary buffer per group that merges across tasks, so it stays
+    cheap for many columns and very large tables. Sketches skip empty text, so
+    every text gets a character in front.
     """
     c = F.col(col) if isinstance(dtype, SKETCH_TYPES) else F.concat(F.lit("="), F.col(col).cast("string"))
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0))
+    return F.hll_sketch_agg(c, lg_k)
+
+
+def approx_distinct(col: str, dtype: T.DataType, lg_k: int = 12) -> Column:
+    """Estimated number of distinct non-NULL values of a column."""
+    return F.coalesce(F.hll_sketch_estimate(distinct_sketch(col, dtype, lg_k)), F.lit(0))
 
 
 def profile_measures(schema: T.StructType, lg_k: int = 12) -> dict[str, Column]:
@@ -168,6 +173,54 @@ def profile(df: DataFrame, lg_k: int = 12) -> DataFrame:
     return profile_rows(df.agg(*[c.alias(name) for name, c in measures.items()]), df.schema)
 
 
+#: Size of a quantile sketch. Its quantiles are off by less than half a percent of the rows.
+QUANTILE_K = 1600
+
+
+def daily_profiles(df: DataFrame, date: str = "event_date", lg_k: int = 12) -> DataFrame:
+    """One profile per day and column that adds up: counts, and sketches of distinct values and of amounts.
+
+    Returns the date, column_name, row_count, null_count, distinct_values and
+    amounts (a quantile sketch, for columns of doubles only).
+    """
+    fields = [f for f in df.schema if f.name != date]
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    parts = []
+    for i, field in enumerate(fields):
+        amounts = F.lit(None).cast("binary")
+        if isinstance(field.dataType, T.DoubleType):
+            aggs.append(F.kll_sketch_agg_double(field.name, QUANTILE_K).alias(f"_q{i}"))
+            amounts = F.when(F.col(f"_n{i}") < F.col("row_count"), F.col(f"_q{i}"))
+        aggs += [F.count_if(F.col(field.name).isNull()).alias(f"_n{i}"), distinct_sketch(field.name, field.dataType, lg_k).alias(f"_d{i}")]
+        parts.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
+                F.col(f"_d{i}").alias("distinct_values"), amounts.alias("amounts"),
+            )
+        )
+    wide = df.groupBy(date).agg(*aggs)
+    return wide.select(date, "row_count", F.explode(F.array(*parts)).alias("p")).select(
+        date, "p.column_name", "row_count", "p.null_count", "p.distinct_values", "p.amounts"
+    )
+
+
+def merged_profiles(profiles: DataFrame, period: Column) -> DataFrame:
+    """Profiles of longer periods from stored ``daily_profiles`` alone, whose events aren't read again.
+
+    Returns the period, column_name, row_count, null_count, approx_distinct (a
+    value seen on several days counts once), median and p95.
+    """
+    merged = profiles.groupBy(period, "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_count").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct_values")).alias("approx_distinct"),
+        F.count("amounts").alias("_days"),
+        F.kll_merge_agg_double("amounts").alias("_amounts"),
+    )
+    quantiles = [F.when(F.col("_days") > 0, F.kll_sketch_get_quantile_double("_amounts", F.lit(q))).alias(n) for n, q in (("median", 0.5), ("p95", 0.95))]
+    return merged.select(*[c for c in merged.columns if not c.startswith("_")], *quantiles)
+
+
 def profile_sampled(df: DataFrame, threshold: int = 2_000_000, fraction: float = 0.05, seed: int = 42, lg_k: int = 12) -> DataFrame:
     """Profile, from a row sample when the table has more than ``threshold`` rows.
 

@@ -9,7 +9,8 @@ from eventmart.operators import cleaning, quality
 from eventmart.plans import tables
 from eventmart.plans.build_jobs import gold_tables, read_gold
 from eventmart.plans.sql_parts import RAW_NINE, TYPED_SQL, typed_sql
-from eventmart.session import new_run_folder
+from eventmart.session import new_run_folder, use_utc
+from eventmart.sources.files import read_table, write_table
 
 INPUTS = ("raw_events", "late_events", "product_history", "user_first_seen", "category_tree")
 
@@ -88,6 +89,18 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return quality.profile(tables.table(spark, folder, "raw_events"))
 
 
+def renew_profiles(spark: SparkSession, path: str, silver: DataFrame) -> None:
+    """Store daily profiles of these silver rows; those of other days stay as they are."""
+    write_table(quality.daily_profiles(silver), path, ["event_date"], replace="partitions")
+
+
+def profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver profiled month by month, put together from stored daily profiles."""
+    path = new_run_folder(use_utc(spark), "profile_by_month") + "/daily_profiles"
+    renew_profiles(spark, path, tables.silver(spark, folder))
+    return quality.merged_profiles(read_table(spark, path), F.trunc("event_date", "month").alias("month"))
+
+
 def profile_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the raw lines, from a 5% sample above two million rows."""
     return quality.profile_sampled(tables.table(spark, folder, "raw_events"))

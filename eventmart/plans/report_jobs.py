@@ -165,6 +165,11 @@ def merge_dim_categories(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, sessions that viewed, carted and bought it in this order within half an hour."""
+    return analytics.ordered_funnel(tables.silver(spark, folder))
+
+
 def user_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Published users whose first event moves earlier or whose date is wrong."""
     published = tables.table(spark, folder, "user_first_seen")
@@ -395,3 +400,19 @@ SELECT product_a, product_b, baskets, ca.n AS baskets_a, cb.n AS baskets_b,
        CAST(baskets AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT user_session, user_id FROM i) b) / (ca.n * cb.n) AS lift
 FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
 """
+
+ORDERED_FUNNEL_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_SQL}) WHERE user_session IS NOT NULL),
+j AS (SELECT DISTINCT user_session, user_id, product_id FROM s WHERE event_type = 'view'),
+c AS (SELECT DISTINCT v.user_session, v.user_id, v.product_id, v.event_time AS t1, c.event_time AS t2
+      FROM s v JOIN s c USING (user_session, user_id, product_id)
+      WHERE v.event_type = 'view' AND c.event_type = 'cart' AND c.event_time BETWEEN v.event_time AND v.event_time + INTERVAL 30 MINUTE),
+p AS (SELECT DISTINCT user_session, user_id, product_id
+      FROM c JOIN s USING (user_session, user_id, product_id)
+      WHERE event_type = 'purchase' AND event_time BETWEEN t2 AND t1 + INTERVAL 30 MINUTE)
+SELECT product_id, count(*) AS viewed,
+       count(*) FILTER (WHERE (user_session, user_id, product_id) IN (SELECT (user_session, user_id, product_id) FROM c)) AS carted,
+       count(*) FILTER (WHERE (user_session, user_id, product_id) IN (SELECT (user_session, user_id, product_id) FROM p)) AS purchased,
+       purchased / viewed AS conversion
+FROM j GROUP BY product_id
+"""

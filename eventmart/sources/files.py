@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,31 +95,68 @@ def remove_written(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files after their header line, as text (``record``), read by many tasks.
+
+    Files are read as lines, in blocks that several tasks share. A line feed lies
+    inside a field if the number of quotes before it is odd. Each block counts
+    its own quotes, and sums over a file's blocks, of which there are few, tell
+    how each begins. Only records of several lines are put together again.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+    )
+    block, file = Window.partitionBy("file", "block").orderBy("line"), Window.partitionBy("file").orderBy("block")
+    earlier = F.sum("all").over(file.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("all")).select("file", "block", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    lines = lines.withColumns({"number": F.row_number().over(block), "after": F.sum("quotes").over(block)})
+    lines = lines.where("block > 0 OR number > 1").join(blocks, ["file", "block"])
+    after = F.col("earlier") + F.col("after")
+    lines = lines.withColumns({"begins": (after - F.col("quotes")) % 2 == 0, "ends": after % 2 == 0})
+    whole = lines.where("begins AND ends").select(F.col("value").alias("record"))
+    parts = lines.where("NOT (begins AND ends)").withColumn("first", F.when(F.col("begins"), F.col("line")))
+    # A record may have begun in an earlier block.
+    left = parts.groupBy("file", "block").agg(F.max("first").alias("last"))
+    carried = F.last("last", ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1))
+    left = left.select("file", "block", carried.alias("carried"))
+    parts = parts.withColumn("own", F.last("first", ignorenulls=True).over(block)).join(left, ["file", "block"])
+    joined = parts.groupBy("file", F.coalesce("own", "carried").alias("start")).agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
+    records = whole.unionByName(joined.select(F.array_join("lines.value", "\n").alias("record")))
+    return records.select(F.regexp_replace("record", "\r$", "").alias("record")).where(F.trim("record") != "")
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str,
     columns: Iterable[str] | None = None,
     null_tokens: Sequence[str] = CSV_NULL_TOKENS,
-    multi_line: bool = True,
+    split: bool = True,
 ) -> DataFrame:
     """Read headed CSV with every field as text; empty fields and null tokens become NULL.
 
-    The header decides the column names; ``columns``, when given, fixes them
-    and their order. Quoted fields may hold separators, quotes and newlines.
-    Where no field holds a newline, set ``multi_line`` to False: large files are
-    then split over many tasks, while otherwise one task reads each file.
+    The header, one line, decides the column names; ``columns``, when given, must
+    be those. Quoted fields may hold separators, doubled quotes and line feeds.
+    Large files are read by many tasks. That needs quotes to stand only around
+    fields and doubled within them; for other files set ``split`` to False, and
+    one task reads each.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-    )
-    if columns is not None:
+    options = {"escape": '"', "mode": "FAILFAST", "multiLine": "true"}
+    reader = spark.read.options(**options).option("header", True).option("inferSchema", False)
+    if split:
+        found = spark.read.option("header", True).option("escape", '"').csv(path).columns
+        if columns is not None and list(columns) != found:
+            raise ValueError(f"the header has columns {found}")
+        schema = ", ".join(f"`{c}` string" for c in found)
+        df = csv_records(spark, path).select(F.from_csv("record", F.lit(schema), options).alias("row")).select("row.*")
+    elif columns is not None:
         schema = ", ".join(f"`{c}` string" for c in columns)
-        reader = reader.schema(schema).option("enforceSchema", False)
-    df = reader.csv(path)
+        df = reader.schema(schema).option("enforceSchema", False).csv(path)
+    else:
+        df = reader.csv(path)
     tokens = F.array(*[F.lit(t) for t in null_tokens])
     return df.select(
         *[
@@ -137,9 +174,9 @@ def csv_to_parquet(
     parquet_path: str,
     columns: Iterable[str] | None = None,
     null_tokens: Sequence[str] = CSV_NULL_TOKENS,
-    multi_line: bool = True,
+    split: bool = True,
 ) -> DataFrame:
     """Convert headed CSV exports to ZSTD Parquet, every column as text; returns the written table."""
-    df = read_csv_text(spark, csv_path, columns, null_tokens, multi_line)
+    df = read_csv_text(spark, csv_path, columns, null_tokens, split)
     write_table(df, parquet_path)
     return read_table(spark, parquet_path)

@@ -45,6 +45,7 @@ CASES = [
     (report_jobs.flat_events, report_jobs.FLAT_EVENTS_SQL),
     (report_jobs.restated_days, report_jobs.RESTATED_DAYS_SQL),
     (report_jobs.bought_together, report_jobs.BOUGHT_TOGETHER_SQL),
+    (report_jobs.ordered_funnel, report_jobs.ORDERED_FUNNEL_SQL),
     (history_jobs.price_change_log, history_jobs.PRICE_CHANGE_LOG_SQL),
 ]
 
@@ -89,6 +90,21 @@ def test_profile_distinct_within_ten_percent(spark, sf01, duck):
         assert r.null_count == exact[1]
 
 
+def test_months_add_up_from_daily_profiles(spark, sf01, duck):
+    """Counts are exact, distinct values within a tenth, and quantiles within a percent of the rows."""
+    duck.sql(f"CREATE OR REPLACE TEMP TABLE silver AS {SILVER_SQL}")
+    rows = check_jobs.profile_by_month(spark, sf01).collect()
+    assert len(rows) == 9 * duck.sql("SELECT count(DISTINCT date_trunc('month', event_date)) FROM silver").fetchall()[0][0]
+    for r in rows:
+        c, month = r.column_name, f"FROM silver WHERE date_trunc('month', event_date) = DATE '{r.month}'"
+        n, nulls, distinct = duck.sql(f"SELECT count(*), count(*) - count({c}), count(DISTINCT {c}) {month}").fetchall()[0]
+        assert (r.row_count, r.null_count) == (n, nulls) and abs(r.approx_distinct - distinct) <= 0.1 * distinct
+        assert (r.median is None) == (r.p95 is None) == (c != "price")
+        for value, share in ((r.median, 0.5), (r.p95, 0.95)) if c == "price" else ():
+            below, above = duck.sql(f"SELECT avg((price < {value})::INT), avg((price > {value})::INT) {month} AND price IS NOT NULL").fetchall()[0]
+            assert below <= share + 0.01 and above <= 1 - share + 0.01
+
+
 def test_odd_tables_clean_like_sql(spark):
     import duckdb
 
