@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import components
 from eventmart.llm.storage import checkpointed
+from eventmart.operators.components import components
 
 #: Bits of each segment, lowest first.
 WIDTHS = (22, 21, 21)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import WORDS, documents, empty, odd_documents, prose
 
 from eventmart.llm import exact_dedup, simhash_dedup, sketches
-from eventmart.llm.components import components
+from eventmart.operators.components import components
 
 
 def test_chunks_join_to_the_text_and_survive_an_insertion():
