@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.storage import checkpointed
-from eventmart.llm.token_counts import in_pieces
 
 #: Lower-cased words consist of these letters, which are single bytes in Latin-1.
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
@@ -41,7 +40,7 @@ TILE = 4096
 RESIDENT, AT_HOME, REPLACED, SHORTENED = range(4)
 
 #: Distinct words a task counts before it passes them on.
-COUNTED = 400_000
+COUNTED = 100_000
 
 
 def word_counts(docs: DataFrame, shortest: int = 1) -> DataFrame:
@@ -56,8 +55,9 @@ def word_counts(docs: DataFrame, shortest: int = 1) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
         for batch in batches:
-            for run in in_pieces(batch["text"].fill_null("").to_pylist(), 1_000_000):
-                held.update(" ".join(run).encode("latin-1", "replace").translate(WORD_BYTES).split())
+            for at in range(0, len(batch), 200):
+                texts = batch["text"].slice(at, 200).fill_null("").to_pylist()
+                held.update(" ".join(texts).encode("latin-1", "replace").translate(WORD_BYTES).split())
                 if len(held) > COUNTED:
                     yield counts()
                     held.clear()
