@@ -42,8 +42,17 @@ def read_table(
         return spark.read.schema(if_empty).parquet(path)
 
 
+def _folder(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system of a path and the path as that system takes it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
+    files, folder = _folder(spark, path)
+    if not files.exists(folder):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
@@ -91,8 +100,8 @@ def write_table(
 
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a staging folder. Only for folders that the same run has written itself."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _folder(spark, path)
+    files.delete(folder, True)
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
