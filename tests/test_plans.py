@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import history, temporal
 from eventmart.plans import tables
+from eventmart.plans.warehouse import fact_rows
 from tests.plans import plan_text
 
 
@@ -31,3 +32,13 @@ def test_change_points_window_is_per_product_and_day_first(spark, sf01):
 def test_late_filter_pushed_to_scan(spark, sf01):
     late = tables.table(spark, sf01, "late_events").where(F.col("arrived_at") >= F.lit("2024-02-01").cast("timestamp"))
     assert "PushedFilters: [IsNotNull(arrived_at), GreaterThanOrEqual(arrived_at" in plan_text(late)
+
+
+def test_facts_move_every_event_once(spark, sf01):
+    """Events are dealt by time with the versions in force, and their long ids are made only afterwards."""
+    silver = tables.silver(spark, sf01).limit(1000).localCheckpoint()
+    versions = tables.table(spark, sf01, "product_history")
+    steps = plan_text(fact_rows(silver, versions, strategy="slice")).split("\n\n")
+    moved = [s for s in steps if ") Exchange" in s and "_event#" in s.split("Arguments")[0]]
+    assert len(moved) == 1 and "hashpartitioning(_slice" in moved[0]
+    assert not any("sha2" in s for s in steps[: steps.index(moved[0])])

@@ -107,3 +107,14 @@ def test_hot_key_is_carried_by_the_hour(spark):
     joined = temporal.point_in_time_join(ev, ver, overlapping=False, broadcast_max_bytes=0)
     assert "windowspecdefinition(_key" in plan_text(joined) and "_hour" in plan_text(joined)
     assert joined.where("product_sk = user_id div 3000").count() == 18_000 and joined.where("product_sk IS NULL").count() == 2_000
+
+
+def test_versions_reach_every_slice_of_time(spark):
+    """Dealt by slices, events find the version that a broadcast join finds: across days without events, at ends, and for missing values."""
+    ev = spark.range(3000).selectExpr(
+        "nullif(id % 4, 3) AS product_id", "timestamp_seconds(1704067200 + nullif(id % 700, 5) * 5000) AS event_time", "id AS user_id"
+    )
+    ver = spark.createDataFrame([(10 * p + i, p, T(i * 150), T(i * 150 + 150) if i < 5 else None, None) for p in (0, 1) for i in range(1, 6)], VER)
+    sliced, broadcast = (rows_of(temporal.point_in_time_join(ev, ver, strategy=s).collect()) for s in ("slice", "broadcast"))
+    assert sliced == broadcast and len(sliced) == 3000
+    assert len({r[-1] for r in sliced}) == 11
