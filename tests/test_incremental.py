@@ -1,14 +1,18 @@
 """Incremental jobs end where a full rebuild over every delivery ends."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from eventmart.operators import cleaning, history
-from eventmart.plans import build_jobs, history_jobs, merge_jobs, tables
+from eventmart.plans import build_jobs, history_jobs, incremental, merge_jobs, tables
 from eventmart.plans.warehouse import fact_rows
+from eventmart.session import new_run_folder
+from eventmart.sources.files import read_table, write_table
 from tests import brute
 from tests.conftest import assert_same, data_dir, rows_of
+from tests.plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +66,30 @@ def test_history_merge_matches_rule(spark, small):
 
 def test_backfill_by_day_equals_clean_silver(spark, duck, sf01):
     assert_same(merge_jobs.backfill_by_day(spark, sf01), duck, build_jobs.CLEAN_SILVER_SQL)
+
+
+def test_rows_left_are_moved_once(spark):
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    schema = "event_time timestamp, user_session string"
+    rows = spark.createDataFrame([(day[0], "a"), (day[0], "a"), (day[0], None), (day[1], "b")], schema)
+    left = incremental.rows_left(rows, spark.createDataFrame([(day[0], None), (day[2], "c")], schema))
+    plan = plan_text(left)
+    assert plan.count("hashpartitioning(") == 1 and "Join" not in plan
+    assert sorted(r.user_session for r in left.collect()) == ["a", "b"]
+
+
+def test_merge_keeps_sessions_together(spark):
+    """A merged date is written as it was read, ordered by session."""
+    root = new_run_folder(spark, "merge-order")
+    names = ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"]
+
+    def lines(*sessions):
+        rows = [("2024-01-01 00:00:00", "view", "1", "1", "a.b", "x", "1.5", "7", s) for s in sessions]
+        return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).coalesce(1)
+
+    write_table(cleaning.derive_date(cleaning.typed_events(lines("d", "b", "c", "a"))), f"{root}/silver", ["event_date"], cluster="as_is")
+    new = incremental.merge_silver(spark, f"{root}/silver", lines("b", "e"), f"{root}/_staging")
+    assert [r.user_session for r in new.collect()] == ["e"]
+    files = read_table(spark, f"{root}/silver").inputFiles()
+    orders = [[r.user_session for r in spark.read.parquet(f).collect()] for f in files]
+    assert sorted(s for o in orders for s in o) == ["a", "b", "c", "d", "e"] and all(o == sorted(o) for o in orders)
