@@ -32,6 +32,30 @@ def test_batch_replay_equals_full_rebuild(spark, small):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_history_log_keeps_only_what_later_lines_can_lie_next_to(spark):
+    """Prices of a product over 200 days, most of them repeated, and lines that arrive later between them."""
+    root, start = new_run_folder(spark, "history-log"), dt.datetime(2024, 1, 1)
+    names = ["event_time", "product_id", "category_id", "brand", "price", "user_id"]
+
+    def lines(prices):
+        rows = [(str(start + dt.timedelta(hours=h)), "7", "1", "x", str(price), "5") for h, price in prices]
+        return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+
+    first = lines([(24 * day, day // 50) for day in range(200)])
+    # Between two days, at the same instant with a higher price, before all others and after them.
+    batches = [lines([(24 * 20 + 5, 9), (24 * 70, 9)]), lines([(-5, 0), (24 * 300, 3), (24 * 120 + 1, 2)])]
+    store = incremental.HistoryStore(spark, root, buckets=2)
+    store.create(cleaning.typed_events(first), batches[0].unionByName(batches[1]))
+    assert read_table(spark, store.obs_path).count() < 20
+    so_far = first
+    for batch in batches:
+        so_far = so_far.unionByName(batch)
+        want = rows_of(history.scd2(cleaning.typed_events(so_far)).collect())
+        for _ in range(2):
+            store.apply(batch)
+            assert rows_of(store.history().select("product_sk", "product_id", "category_id", "brand", "price", "valid_from", "valid_to", "is_current").collect()) == want
+
+
 def test_refresh_rewrites_exactly_the_changed_dates(spark, small):
     got = merge_jobs.refresh_fact_partitions(spark, small)
     old = rows_of(tables.facts(spark, small).collect())
