@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.operators import cleaning, history
 from eventmart.plans import build_jobs, history_jobs, incremental, merge_jobs, tables
@@ -117,3 +118,16 @@ def test_merge_keeps_sessions_together(spark):
     files = read_table(spark, f"{root}/silver").inputFiles()
     orders = [[r.user_session for r in spark.read.parquet(f).collect()] for f in files]
     assert sorted(s for o in orders for s in o) == ["a", "b", "c", "d", "e"] and all(o == sorted(o) for o in orders)
+
+
+def test_a_forbidden_null_leaves_the_dates_of_a_table_as_they_were(spark):
+    path = new_run_folder(spark, "checked") + "/table"
+    rows = spark.sql("SELECT * FROM VALUES (1L, DATE'2024-01-01'), (2L, DATE'2024-01-02') AS t(user_id, event_date)")
+    write_table(rows, path, ["event_date"])
+    measures = {"_rows": F.count(F.lit(1))}
+    broken = rows.withColumn("user_id", F.expr("nullif(user_id, 2)"))
+    assert incremental.write_checked(broken, path, "event_date", measures, ["user_id"]) == ({"_rows": 2}, [])
+    assert sorted(r.user_id for r in read_table(spark, path).collect()) == [1, 2]
+    seen, days = incremental.write_checked(rows.where("user_id = 2").selectExpr("user_id + 1 AS user_id", "event_date"), path, "event_date", measures, ["user_id"])
+    assert seen == {"_rows": 1} and [str(d) for d in days] == ["2024-01-02"]
+    assert sorted(r.user_id for r in read_table(spark, path).collect()) == [1, 3]
