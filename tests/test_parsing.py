@@ -64,3 +64,16 @@ def test_surrogate_key_matches_xxh64_chain(spark):
     want = xxhash.xxh64_intdigest(b"2024-01-01 10:00:00", seed=seed)
     want = want - (1 << 64) if want >= (1 << 63) else want
     assert want == 555997366742052939
+
+
+def test_packed_hex_gives_back_any_text(spark):
+    from eventmart.functions.keys import UUID_TEXT, pack_hex, unpack_hex
+
+    uuid, digest = "205fc789-6dbb-d6d9-b0ae-df3917c439f4", "0a" * 32
+    texts = [uuid, uuid + "\n", uuid.upper(), uuid.replace("-", ""), uuid[:-1], digest, "sixteen letters!", "", " ", "é" * 8, "\0" * 17, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for groups, packed in ((UUID_TEXT, uuid), ((64,), digest)):
+        rows = df.select("t", pack_hex("t", groups).alias("p")).select("*", unpack_hex("p", groups).alias("back")).collect()
+        assert [r.back for r in rows] == texts
+        assert len({bytes(r.p) for r in rows if r.p is not None}) == len(texts) - 1
+        assert next(len(r.p) for r in rows if r.t == packed) == sum(groups) // 2
