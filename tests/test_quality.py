@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventmart.operators import quality
+from tests.plans import plan_text
 
 
 @pytest.fixture
@@ -114,3 +115,10 @@ def test_overlap_sweep_matches_pairs(spark, spans):
     r = quality.history_invariants(spark.createDataFrame(rows, H)).first()
     assert r.overlaps == want
     assert r.open_rows == sum(1 for x in rows if x[6] is None)
+
+
+def test_duplicates_of_several_texts_are_told_apart_and_held_as_digests(spark):
+    rows = [("a", "bc", 1), ("ab", "c", 1), ("", None, 1), (None, "", 1), (None, None, 1), ("a", "bc", 2), ("a", "bc", 1), (None, None, 1), ("-", "-", 1)]
+    got = quality.duplicates(spark.createDataFrame(rows, "x string, y string, n long"), ["x", "y", "n"])
+    assert got.first()[:3] == (9, 7, 2)
+    assert "sha2" in plan_text(got)
